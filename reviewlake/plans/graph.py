@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from reviewlake.operators import graph as g
 from reviewlake.operators.warehouse import explode_friends
 from reviewlake.session import new_database, new_work_dir
+from reviewlake.sinks.graph import export_graph, friend_graph_tables
 from reviewlake.sinks.tables import overwrite_table
+from reviewlake.sources.graph import load_graph
 from reviewlake.sources.files import read_raw
 
 
@@ -83,6 +85,25 @@ def friend_reciprocity(spark: SparkSession, source_dir: str) -> DataFrame:
                      F.count(F.when(F.col("n") == 1, 1)).alias("one_way_pairs"))
 
 
+def write_friend_graph(spark: SparkSession, source_dir: str, target: str) -> None:
+    """Export user nodes and FRIEND relationships for a graph store."""
+    export_graph(*friend_graph_tables(*friend_graph(spark, source_dir)), target)
+
+
+def export_friend_graph(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the friend graph and return the relationships as read back."""
+    target = new_work_dir(spark, "graph_export")
+    write_friend_graph(spark, source_dir, target)
+    rels = spark.read.option("header", True).csv(f"{target}/relationships")
+    return rels.select(F.col("src_key").alias("src_user_id"), F.col("dst_key").alias("dst_user_id"), "type")
+
+
+def load_friend_subgraph(spark: SparkSession, graph_dir: str) -> DataFrame:
+    """User-FRIEND-User relationships of an exported graph, as user-id pairs."""
+    pairs = load_graph(spark, graph_dir, "User", ["FRIEND"], "User")
+    return pairs.select(F.col("src_key").alias("src_user_id"), F.col("dst_key").alias("dst_user_id"))
+
+
 _VERTICES_SQL = "SELECT user_id, CAST(row_number() OVER (ORDER BY user_id) - 1 AS BIGINT) AS id FROM jl_user"
 
 _PAIRS_SQL = """SELECT user_id, friend_id FROM (SELECT user_id, unnest(friends) AS friend_id FROM jl_user)
@@ -136,3 +157,9 @@ WITH p AS (SELECT DISTINCT user_id, friend_id FROM ({_PAIRS_SQL})
 s AS (SELECT least(user_id, friend_id) AS a, greatest(user_id, friend_id) AS b, count(*) AS n FROM p GROUP BY 1, 2)
 SELECT count(*) FILTER (WHERE n = 2) AS mutual_pairs, count(*) FILTER (WHERE n = 1) AS one_way_pairs FROM s
 """
+
+EXPORT_FRIEND_GRAPH_SQL = f"""
+WITH p AS ({_PAIRS_SQL})
+SELECT p.friend_id AS src_user_id, p.user_id AS dst_user_id, 'FRIEND' AS type
+FROM p WHERE p.friend_id IN (SELECT user_id FROM jl_user)
+"""

@@ -59,7 +59,8 @@ def scan_json_array(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     A file holding one array cannot be split, so each file is read by one task;
     many files are read in parallel.
     """
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+    return (spark.read.schema(schema).option("multiLine", True).option("recursiveFileLookup", True)
+            .json(path))
 
 
 # Hive's default text-table conventions: fields end at \x01, NULL is written \N.
