@@ -112,28 +112,48 @@ def connected_components(vertex_ids: DataFrame, edges: DataFrame, work_dir: str,
     raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 
+def _fixpoint(state: DataFrame, step, work_dir: str, tag: str, max_rounds: int) -> DataFrame:
+    """Apply ``step`` to ``state`` (which carries a boolean ``changed``) until no row changes.
+
+    Every round is written to the shared checkpoint folder and read back: the
+    step reads the state twice, so an unwritten chain of rounds would double
+    the plan each round, and a lost executor recomputes at most one round.
+    """
+    spark = state.sparkSession
+    previous = f"{work_dir}/{tag}-0"
+    state = materialize(state, previous)
+    for i in range(1, max_rounds + 1):
+        current = f"{work_dir}/{tag}-{i}"
+        state = materialize(step(state), current)
+        remove_own_path(spark, previous)
+        previous = current
+        if state.filter("changed").isEmpty():
+            return state.drop("changed")
+    raise RuntimeError(f"{tag}: iteration did not settle within {max_rounds} rounds")
+
+
 def _propagate_min(labels: DataFrame, edges: DataFrame, work_dir: str, tag: str, max_rounds: int) -> DataFrame:
     """Spread the smallest label along directed ``(src, dst)`` edges until nothing changes.
 
     ``labels`` is ``(id, label)``; only vertices whose label changed in the
     last round send messages, so late rounds touch few rows.
     """
-    spark = labels.sparkSession
-    labels = materialize(labels.withColumn("changed", F.lit(True)), f"{work_dir}/{tag}-0")
-    for i in range(1, max_rounds + 1):
-        frontier = labels.filter("changed").select(F.col("id").alias("src"), "label")
+    def step(state: DataFrame) -> DataFrame:
+        frontier = state.filter("changed").select(F.col("id").alias("src"), "label")
         offers = (frontier.join(edges, "src").groupBy(F.col("dst").alias("id"))
                   .agg(F.min("label").alias("offer")))
-        updated = (labels.join(offers, "id", "left")
-                   .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed"))
-                   .fillna(False, subset=["changed"]))
-        path = f"{work_dir}/{tag}-{i}"
-        labels = materialize(updated, path)
-        remove_own_path(spark, f"{work_dir}/{tag}-{i - 1}")
-        if labels.filter("changed").isEmpty():
-            return labels.select("id", "label")
-    raise RuntimeError(f"label propagation did not settle within {max_rounds} rounds")
+        return (state.join(offers, "id", "left")
+                .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
+                        F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed")))
+    return _fixpoint(labels.withColumn("changed", F.lit(True)), step, work_dir, tag, max_rounds)
+
+
+def _trim(live: DataFrame, edges: DataFrame) -> DataFrame:
+    """Vertices with no incoming or no outgoing live edge: each is a strong component of its own."""
+    with_in = edges.select(F.col("dst").alias("id")).distinct()
+    with_out = edges.select(F.col("src").alias("id")).distinct()
+    on_cycle_candidates = live.join(with_in, "id", "left_semi").join(with_out, "id", "left_semi")
+    return live.join(on_cycle_candidates, "id", "left_anti")
 
 
 def strong_components(vertex_ids: DataFrame, edges: DataFrame, work_dir: str,
@@ -145,12 +165,20 @@ def strong_components(vertex_ids: DataFrame, edges: DataFrame, work_dir: str,
     exactly its own component inside that colour. Found components are
     removed and the rest is coloured again. Raises if it does not settle.
     """
-    spark = vertex_ids.sparkSession
     live_edges = materialize(edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct(),
                              f"{work_dir}/edges-0")
     live = materialize(vertex_ids.select("id"), f"{work_dir}/live-0")
     found = None
     for it in range(1, max_rounds + 1):
+        # Trim vertices that cannot lie on a cycle; they are their own components.
+        trimmed = materialize(_trim(live, live_edges).select("id", F.col("id").alias("component")),
+                              f"{work_dir}/trimmed-{it}")
+        found = trimmed if found is None else found.unionByName(trimmed)
+        live = materialize(live.join(trimmed, "id", "left_anti"), f"{work_dir}/untrimmed-{it}")
+        live_edges = materialize(
+            live_edges.join(trimmed.select(F.col("id").alias("src")), "src", "left_anti")
+            .join(trimmed.select(F.col("id").alias("dst")), "dst", "left_anti"),
+            f"{work_dir}/untrimmed-edges-{it}")
         colours = _propagate_min(live.select("id", F.col("id").alias("label")), live_edges, work_dir,
                                  f"fwd{it}", max_rounds)
         # Keep only edges inside one colour; components never cross colours.
@@ -163,7 +191,7 @@ def strong_components(vertex_ids: DataFrame, edges: DataFrame, work_dir: str,
         reached = _propagate_reach(seeds, coloured, work_dir, f"bwd{it}", max_rounds)
         done = reached.filter(F.col("root").isNotNull()).select("id", F.col("root").alias("component"))
         done = materialize(done, f"{work_dir}/done-{it}")
-        found = done if found is None else found.unionByName(done)
+        found = found.unionByName(done)
         live = materialize(live.join(done, "id", "left_anti"), f"{work_dir}/live-{it}")
         if live.isEmpty():
             return found
@@ -176,19 +204,13 @@ def strong_components(vertex_ids: DataFrame, edges: DataFrame, work_dir: str,
 
 def _propagate_reach(seeds: DataFrame, coloured: DataFrame, work_dir: str, tag: str, max_rounds: int) -> DataFrame:
     """Mark every vertex that reaches its colour's root, walking edges backwards within the colour."""
-    spark = seeds.sparkSession
-    state = materialize(seeds.withColumn("changed", F.col("root").isNotNull()), f"{work_dir}/{tag}-0")
     back = coloured.select(F.col("dst").alias("id"), F.col("src").alias("prev"), "colour")
-    for i in range(1, max_rounds + 1):
+
+    def step(state: DataFrame) -> DataFrame:
         frontier = state.filter("changed").select("id", "root")
         offers = (frontier.join(back, "id").filter(F.col("colour") == F.col("root"))
                   .select(F.col("prev").alias("id"), F.col("root").alias("offer")).distinct())
-        updated = (state.join(offers, "id", "left")
-                   .select("id", F.coalesce("root", "offer").alias("root"),
-                           (F.col("root").isNull() & F.col("offer").isNotNull()).alias("changed")))
-        labels = materialize(updated, f"{work_dir}/{tag}-{i}")
-        remove_own_path(spark, f"{work_dir}/{tag}-{i - 1}")
-        state = labels
-        if state.filter("changed").isEmpty():
-            return state.select("id", "root")
-    raise RuntimeError(f"backward search did not settle within {max_rounds} rounds")
+        return (state.join(offers, "id", "left")
+                .select("id", F.coalesce("root", "offer").alias("root"),
+                        (F.col("root").isNull() & F.col("offer").isNotNull()).alias("changed")))
+    return _fixpoint(seeds.withColumn("changed", F.col("root").isNotNull()), step, work_dir, tag, max_rounds)
