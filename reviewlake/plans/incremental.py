@@ -74,7 +74,9 @@ def merge_review_partitions(spark: SparkSession, delta: DataFrame, table: str) -
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+        # Cluster rows by partition so each partition gets few files; rebalance splits a huge month.
+        (staged.select(*spark.table(table).columns).hint("rebalance", "year", "month")
+         .write.insertInto(table, overwrite=True))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     # Partitions that were touched but received no rows: drop them (a short list of months).
@@ -99,6 +101,7 @@ def create_partitioned_reviews(base: DataFrame, table: str) -> None:
     """Create the review table partitioned by year and month from flattened reviews."""
     (base.select(*inc.REVIEW_COLUMNS)
      .transform(with_year_month)
+     .hint("rebalance", "year", "month")
      .write.format("parquet").partitionBy("year", "month").saveAsTable(table))
 
 
