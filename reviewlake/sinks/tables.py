@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlake.session import path_exists
+from reviewlake.session import path_exists, remove_own_path
 
 
 def write_parquet(df: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists",
@@ -146,6 +146,7 @@ def reload_snapshot(df: DataFrame, name: str) -> None:
         staged.write.format("parquet").saveAsTable(name)
     else:
         staged.write.format("parquet").option("path", location).mode("overwrite").saveAsTable(name)
+    remove_own_path(spark, staging)
 
 
 def table_location(spark: SparkSession, name: str) -> str:
