@@ -9,6 +9,9 @@ executor costs at most one round.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,8 +74,8 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     # m(x): the smallest of x and its neighbours; each larger neighbour of x is linked to m(x).
     m = e.groupBy(F.col("hi").alias("x")).agg(F.min("lo").alias("m"))
-    return (e.join(m, e["lo"] == m["x"], "left")
-            .select("hi", F.coalesce("m", "lo").alias("lo")).distinct())
+    # Duplicates are left in: the small-star step that follows aggregates them away.
+    return e.join(m, e["lo"] == m["x"], "left").select("hi", F.coalesce("m", "lo").alias("lo"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -90,25 +93,37 @@ def _is_star_forest(e: DataFrame) -> bool:
     return fanned.unionByName(chained).isEmpty()
 
 
+def _fingerprint(e: DataFrame) -> tuple:
+    """Edge count and an order-independent hash sum: one aggregation stage, no shuffle of rows."""
+    row = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+    return tuple(row)
+
+
 def connected_components(vertex_ids: DataFrame, edges: DataFrame, work_dir: str,
                          max_rounds: int = 100) -> DataFrame:
     """``(id, component)``: component = smallest vertex id reachable ignoring edge direction.
 
     Alternating large-star and small-star rounds (Kiveris et al., SoCC 2014)
     turn every component into a star around its minimum in O(log^2 n)
-    rounds. Raises when the stars do not settle within ``max_rounds``.
+    rounds. A round that leaves the edge set's fingerprint unchanged is
+    confirmed with an exact star-forest check. Raises when the stars do not
+    settle within ``max_rounds``.
     """
-    e = materialize(_undirected(edges), f"{work_dir}/round-0")
+    spark = vertex_ids.sparkSession
     previous = f"{work_dir}/round-0"
+    e = materialize(_undirected(edges), previous)
+    mark = _fingerprint(e)
     for i in range(1, max_rounds + 1):
         current = f"{work_dir}/round-{i}"
         e = materialize(_small_star(_large_star(e)), current)
-        remove_own_path(e.sparkSession, previous)
+        remove_own_path(spark, previous)
         previous = current
-        if _is_star_forest(e):
+        new_mark = _fingerprint(e)
+        if new_mark == mark and _is_star_forest(e):
             labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
             return (vertex_ids.select("id").join(labels, "id", "left")
                     .select("id", F.coalesce("component", "id").alias("component")))
+        mark = new_mark
     raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 
@@ -156,8 +171,8 @@ def _trim(live: DataFrame, edges: DataFrame) -> DataFrame:
     return live.join(on_cycle_candidates, "id", "left_anti")
 
 
-def strong_components(vertex_ids: DataFrame, edges: DataFrame, work_dir: str,
-                      max_rounds: int = 10_000) -> DataFrame:
+def strong_components_distributed(vertex_ids: DataFrame, edges: DataFrame, work_dir: str,
+                                  max_rounds: int = 10_000) -> DataFrame:
     """``(id, component)``: component = smallest vertex id of the strongly connected component.
 
     Forward-backward colouring (Orzan 2004): the smallest id that reaches a
@@ -214,3 +229,102 @@ def _propagate_reach(seeds: DataFrame, coloured: DataFrame, work_dir: str, tag:
                 .select("id", F.coalesce("root", "offer").alias("root"),
                         (F.col("root").isNull() & F.col("offer").isNotNull()).alias("changed")))
     return _fixpoint(seeds.withColumn("changed", F.col("root").isNotNull()), step, work_dir, tag, max_rounds)
+
+
+def _tarjan_min_labels(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Strong components of a set of whole weak components, labelled by their smallest vertex id.
+
+    Iterative Tarjan. Rows: ``a`` a vertex with ``b`` NULL, or an edge ``a -> b``.
+    """
+    vertices = pdf["a"].drop_duplicates().tolist()
+    adjacency: dict[int, list[int]] = {v: [] for v in vertices}
+    for a, b in pdf.loc[pdf["b"].notna(), ["a", "b"]].itertuples(index=False):
+        adjacency[int(a)].append(int(b))
+    index: dict[int, int] = {}
+    low: dict[int, int] = {}
+    on_stack: set[int] = set()
+    stack: list[int] = []
+    label: dict[int, int] = {}
+    counter = 0
+    for start in vertices:
+        if start in index:
+            continue
+        work = [(start, 0)]
+        while work:
+            v, i = work.pop()
+            if i == 0:
+                index[v] = low[v] = counter
+                counter += 1
+                stack.append(v)
+                on_stack.add(v)
+            recurse = False
+            out = adjacency[v]
+            while i < len(out):
+                w = out[i]
+                i += 1
+                if w not in index:
+                    work.append((v, i))
+                    work.append((w, 0))
+                    recurse = True
+                    break
+                if w in on_stack:
+                    low[v] = min(low[v], index[w])
+            if recurse:
+                continue
+            if low[v] == index[v]:
+                members = []
+                while True:
+                    w = stack.pop()
+                    on_stack.discard(w)
+                    members.append(w)
+                    if w == v:
+                        break
+                smallest = min(members)
+                for w in members:
+                    label[w] = smallest
+            if work:
+                parent = work[-1][0]
+                low[parent] = min(low[parent], low[v])
+    return pd.DataFrame({"id": list(label.keys()), "component": list(label.values())}, dtype="int64")
+
+
+def strong_components(vertex_ids: DataFrame, edges: DataFrame, work_dir: str,
+                      local_vertices: int = 200_000, local_edges: int = 2_000_000,
+                      max_rounds: int = 10_000) -> DataFrame:
+    """``(id, component)``: component = smallest vertex id of the strongly connected component.
+
+    A strong component never spans two weak components, so weak components
+    are found first (a few star-contraction rounds). A weak component without
+    edges is its own strong component. Weak components within
+    ``local_vertices`` vertices and ``local_edges`` edges are hashed into
+    buckets of about a quarter of that size and solved whole (Tarjan, in
+    ``applyInPandas``); the bounds cap what one task holds. Larger weak
+    components go through the distributed colouring.
+    """
+    edges = materialize(edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct(),
+                        f"{work_dir}/edges")
+    weak = materialize(connected_components(vertex_ids, edges, f"{work_dir}/weak"), f"{work_dir}/weak-labels")
+    tagged_edges = materialize(edges.join(weak.select(F.col("id").alias("src"), "component"), "src"),
+                               f"{work_dir}/tagged-edges")
+    v_counts = weak.groupBy("component").agg(F.count(F.lit(1)).alias("nv"))
+    e_counts = tagged_edges.groupBy("component").agg(F.count(F.lit(1)).alias("ne"))
+    sizes = materialize(v_counts.join(e_counts, "component", "left").fillna(0, subset=["ne"]), f"{work_dir}/sizes")
+    small = sizes.filter((F.col("nv") <= local_vertices) & (F.col("ne") <= local_edges))
+    # A weak component without edges is a single vertex: its own strong component.
+    alone = weak.join(small.filter(F.col("ne") == 0), "component", "left_semi").select("id", F.col("id").alias("component"))
+    linked = small.filter(F.col("ne") > 0)
+    # Disjoint components can share one Tarjan run; hash them into buckets of about local_vertices / 4.
+    linked_vertices = linked.agg(F.sum("nv")).first()[0] or 0
+    buckets = max(1, math.ceil(4 * linked_vertices / max(local_vertices, 1)))
+    bucket = F.pmod(F.xxhash64("component"), F.lit(buckets)).alias("bucket")
+    rows = (weak.join(linked, "component", "left_semi")
+            .select(bucket, F.col("id").alias("a"), F.lit(None).cast("long").alias("b"))
+            .unionByName(tagged_edges.join(linked, "component", "left_semi")
+                         .select(bucket, F.col("src").alias("a"), F.col("dst").alias("b"))))
+    local = alone.unionByName(rows.groupBy("bucket").applyInPandas(_tarjan_min_labels, "id long, component long"))
+    big_vertices = weak.join(small, "component", "left_anti").select("id")
+    if big_vertices.isEmpty():
+        return local
+    big_edges = tagged_edges.join(small, "component", "left_anti").select("src", "dst")
+    return local.unionByName(strong_components_distributed(big_vertices, big_edges, f"{work_dir}/large",
+                                                           max_rounds))

@@ -87,14 +87,16 @@ def _tarjan_min(n, edges):
     return comp
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_strong_components_match_tarjan(spark, tmp_path, seed):
+@pytest.mark.parametrize("seed,local_limit", [(1, 200_000), (2, 200_000), (1, 5), (3, 0)])
+def test_strong_components_match_tarjan(spark, tmp_path, seed, local_limit):
     import random
     from reviewlake.operators.graph import strong_components
     rnd = random.Random(seed)
     n = 80
     edges = [(i, (i + 1) % 20) for i in range(20)] + [(rnd.randrange(n), rnd.randrange(n)) for _ in range(110)]
+    edges += [(60 + i, 61 + i) for i in range(5)] + [(65, 60)]
     v = spark.createDataFrame([(i,) for i in range(n)], "id long")
     e = spark.createDataFrame(edges, "src long, dst long")
-    got = {r.id: r.component for r in strong_components(v, e, str(tmp_path)).collect()}
+    out = strong_components(v, e, str(tmp_path), local_vertices=local_limit, local_edges=10 * local_limit)
+    got = {r.id: r.component for r in out.collect()}
     assert got == _tarjan_min(n, edges)
