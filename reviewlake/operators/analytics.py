@@ -149,3 +149,21 @@ def community_review_summary(communities: DataFrame, latest: DataFrame) -> DataF
         F.coalesce(F.sum("reviews"), F.lit(0)).cast("long").alias("reviews"),
         F.sum("rated").alias("rated"), F.sum("stars_sum").alias("stars_sum"))
     return agg.select("community_id", "members", "reviews", _mean("stars_sum", "rated").alias("avg_stars"))
+
+
+def business_activity_summary(businesses: DataFrame, latest: DataFrame, tips: DataFrame,
+                              checkins: DataFrame) -> DataFrame:
+    """One row per business: latest-version reviews and their mean stars, tips and likes, check-ins.
+
+    Each fact table is reduced to one row per business before the joins, so
+    the joins are one-to-one however hot a business is.
+    """
+    r = review_stats(latest, "business_id")
+    t = tips.groupBy("business_id").agg(F.count(F.lit(1)).alias("tips"), F.sum("likes").alias("tip_likes"))
+    c = checkins.groupBy("business_id").agg(F.sum("checkins").alias("checkins"))
+    out = (businesses.select("business_id", "name", "city", "state")
+           .join(r, "business_id", "left").join(t, "business_id", "left").join(c, "business_id", "left"))
+    return out.select("business_id", "name", "city", "state",
+                      F.coalesce("reviews", F.lit(0)).alias("reviews"), _mean("stars_sum", "rated").alias("avg_stars"),
+                      F.coalesce("tips", F.lit(0)).alias("tips"), F.coalesce("tip_likes", F.lit(0)).alias("tip_likes"),
+                      F.coalesce("checkins", F.lit(0)).alias("checkins"))

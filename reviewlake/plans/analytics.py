@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.operators import analytics as an
-from reviewlake.operators.warehouse import warehouse_tips
+from reviewlake.operators.warehouse import explode_checkins, warehouse_tips
 from reviewlake.plans.graph import USER_COMMUNITIES_SQL, communities
+from reviewlake.plans.warehouse import EXPLODE_CHECKINS_SQL
 from reviewlake.plans.incremental import MERGE_REVIEWS_LATEST_SQL, latest_reviews
 from reviewlake.session import new_work_dir
 from reviewlake.sources.files import read_raw
@@ -151,3 +152,23 @@ s AS (SELECT c.community_id, count(*) AS reviews, avg(r.stars) AS avg_stars
 SELECT m.community_id, m.members, coalesce(s.reviews, 0) AS reviews, s.avg_stars
 FROM m LEFT JOIN s ON m.community_id = s.community_id
 """
+
+
+def business_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-business activity mart over reviews, tips and check-ins."""
+    return an.business_activity_summary(read_raw(spark, source_dir, "jl_business"), latest_reviews(spark, source_dir),
+                                        read_raw(spark, source_dir, "jl_tip"),
+                                        explode_checkins(read_raw(spark, source_dir, "jl_checkin")))
+
+
+BUSINESS_ACTIVITY_SUMMARY_SQL = f"""
+WITH r AS (SELECT business_id, count(*) AS reviews, avg(stars) AS avg_stars
+           FROM ({MERGE_REVIEWS_LATEST_SQL}) GROUP BY business_id),
+t AS (SELECT business_id, count(*) AS tips, sum(likes) AS tip_likes FROM jl_tip GROUP BY business_id),
+c AS (SELECT business_id, sum(checkins) AS checkins FROM ({EXPLODE_CHECKINS_SQL}) GROUP BY business_id)
+SELECT b.business_id, b.name, b.city, b.state, coalesce(r.reviews, 0) AS reviews, r.avg_stars,
+       coalesce(t.tips, 0) AS tips, CAST(coalesce(t.tip_likes, 0) AS BIGINT) AS tip_likes,
+       CAST(coalesce(c.checkins, 0) AS BIGINT) AS checkins
+FROM jl_business b LEFT JOIN r ON r.business_id = b.business_id LEFT JOIN t ON t.business_id = b.business_id
+LEFT JOIN c ON c.business_id = b.business_id
+"""

@@ -1,8 +1,6 @@
 import math
-import os
 from collections import defaultdict
 
-import duckdb
 import pytest
 
 from reviewlake.plans import analytics as AN
@@ -19,6 +17,7 @@ CASES = [
     (AN.weekly_open_hours, AN.WEEKLY_OPEN_HOURS_SQL),
     (AN.category_rating_summary, AN.CATEGORY_RATING_SUMMARY_SQL),
     (AN.review_reference_check, AN.REVIEW_REFERENCE_CHECK_SQL),
+    (AN.business_activity_summary, AN.BUSINESS_ACTIVITY_SUMMARY_SQL),
 ]
 
 

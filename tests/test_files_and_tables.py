@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from reviewlake.plans import compaction as cp
 from reviewlake.plans import incremental as inc
