@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlake.functions.calendar import int_slice
 from reviewlake.operators import incremental as inc
 from reviewlake.operators.warehouse import flatten_reviews
-from reviewlake.session import new_work_dir
+from reviewlake.session import new_work_dir, remove_own_path
 from reviewlake.sinks.tables import append_table, reload_snapshot
 from reviewlake.sources.files import read_raw
 
@@ -62,13 +63,19 @@ def merge_review_partitions(spark: SparkSession, delta: DataFrame, table: str) -
     touched = (delta.select("year", "month")
                .unionByName(current.join(keys, "review_id", "left_semi").select("year", "month"))
                .distinct())
-    affected = current.join(touched, current["year"].eqNullSafe(touched["year"])
-                            & current["month"].eqNullSafe(touched["month"]), "left_semi")
+    # One row per touched (year, month): a short list, applied as a static partition filter so
+    # the scan below reads only those partitions.
+    parts = [(r["year"], r["month"]) for r in touched.collect()]
+    if not parts:
+        return current
+    in_touched = F.lit(False)
+    for year, month in parts:
+        in_touched = in_touched | (F.col("year").eqNullSafe(F.lit(year)) & F.col("month").eqNullSafe(F.lit(month)))
+    affected = current.filter(in_touched)
     merged = with_year_month(inc.merge_by_key(affected, delta, "review_id",
                                          inc.review_version_rank(delta), inc.REVIEW_COLUMNS))
     staging = new_work_dir(spark, "review_merge")
     merged.write.mode("errorifexists").parquet(f"{staging}/rows")
-    touched.write.mode("errorifexists").parquet(f"{staging}/touched")
     staged = spark.read.parquet(f"{staging}/rows")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -78,15 +85,15 @@ def merge_review_partitions(spark: SparkSession, delta: DataFrame, table: str) -
          .write.insertInto(table, overwrite=True))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    # Partitions that were touched but received no rows: drop them (a short list of months).
-    touched_back = spark.read.parquet(f"{staging}/touched")
-    written = staged.select("year", "month").distinct()
-    emptied = touched_back.join(written, touched_back["year"].eqNullSafe(written["year"])
-                                & touched_back["month"].eqNullSafe(written["month"]), "left_anti")
-    for row in emptied.collect():
-        spec = ", ".join(f"{c} = {row[c]}" if row[c] is not None else f"{c} = '__HIVE_DEFAULT_PARTITION__'"
-                         for c in ("year", "month"))
+    # Partitions that were touched but received no rows: drop them.
+    written = {(r["year"], r["month"]) for r in staged.select("year", "month").distinct().collect()}
+    for year, month in parts:
+        if (year, month) in written:
+            continue
+        spec = ", ".join(f"{c} = {v}" if v is not None else f"{c} = '__HIVE_DEFAULT_PARTITION__'"
+                         for c, v in (("year", year), ("month", month)))
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+    remove_own_path(spark, staging)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
