@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reviewlake.operators import warehouse as wh
 from reviewlake.session import new_database, new_work_dir
 from reviewlake.sinks.tables import append_table
-from reviewlake.sources.files import read_raw
+from reviewlake.sources.files import dataset_path, read_raw
 
 
 def _database(spark: SparkSession, database: str | None, label: str) -> str:
@@ -235,6 +235,10 @@ def load_businesses(spark: SparkSession, input_dir: str, database: str) -> list[
     A repeated load keeps existing category ids and numbers only new names.
     """
     raw = read_raw(spark, input_dir, "jl_business")
+    # Four tables come from one scan; a JSON dump is parsed once and kept, Parquet is re-read by column.
+    is_json = dataset_path(spark, input_dir, "jl_business")[1] == "json"
+    if is_json:
+        raw = raw.persist()
     dim_name = f"`{database}`.categories"
     existing = spark.table(dim_name) if spark.catalog.tableExists(f"{database}.categories") else None
     new_names = wh.number_categories(raw, new_work_dir(spark, "categories"), existing)
@@ -242,6 +246,8 @@ def load_businesses(spark: SparkSession, input_dir: str, database: str) -> list[
     append_table(wh.category_bridge(raw, spark.table(dim_name)), f"`{database}`.business_category")
     append_table(wh.project_businesses(raw), f"`{database}`.business")
     append_table(wh.hours_by_weekday(raw), f"`{database}`.business_hour")
+    if is_json:
+        raw.unpersist()
     return ["categories", "business_category", "business", "business_hour"]
 
 
