@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.calendar import epoch_millis_to_date_text
+from reviewlake.functions.calendar import epoch_millis_to_date_text, strict_date
 from reviewlake.functions.geo import geo_point_text, valid_geo_point
 from reviewlake.functions.hours import parse_hours_text
-from reviewlake.functions.calendar import strict_date
 
 # Field kinds of the three search indexes (text, keyword, date, geo_point or a number kind).
 INDEX_MAPPINGS: dict[str, dict[str, str]] = {
@@ -76,9 +75,13 @@ def business_documents(business: DataFrame, category: DataFrame, hours: DataFram
                        geo_point_text("latitude", "longitude").alias("geo_location"))
 
 
-REVIEW_DOC_COLUMNS = ["id", "user_id", "stars", "review_date", "text", "useful", "funny", "cool",
-                      "business_id", "name", "neighborhood", "address", "city", "state", "postal_code",
-                      "geo_location", "categories", "biz_stars"]
+# Review-side fields of a review document with their types, then the business-side fields.
+REVIEW_FIELDS = [("id", "string"), ("user_id", "string"), ("stars", "bigint"), ("review_date", "string"),
+                 ("text", "string"), ("useful", "bigint"), ("funny", "bigint"), ("cool", "bigint"),
+                 ("business_id", "string")]
+BUSINESS_FIELDS = ["name", "neighborhood", "address", "city", "state", "postal_code", "geo_location",
+                   "categories", "biz_stars"]
+REVIEW_DOC_COLUMNS = [name for name, _ in REVIEW_FIELDS] + BUSINESS_FIELDS
 
 
 def review_documents(review: DataFrame, business_docs: DataFrame) -> DataFrame:
@@ -99,14 +102,8 @@ def review_documents(review: DataFrame, business_docs: DataFrame) -> DataFrame:
     matched = rev.join(biz, rev["business_id"] == biz["_bid"], "inner").drop("_bid")
     reviewed = review.select(F.col("business_id").alias("_bid")).distinct()
     unreviewed = biz.join(reviewed, "_bid", "left_anti").drop("_bid")
-    null_review = [F.lit(None).cast(t).alias(c) for c, t in
-                   [("id", "string"), ("user_id", "string"), ("stars", "bigint"), ("review_date", "string"),
-                    ("text", "string"), ("useful", "bigint"), ("funny", "bigint"), ("cool", "bigint"),
-                    ("business_id", "string")]]
-    lonely = unreviewed.select(*null_review, *[c for c in REVIEW_DOC_COLUMNS if c not in
-                                               {"id", "user_id", "stars", "review_date", "text", "useful",
-                                                "funny", "cool", "business_id"}])
-    return matched.select(*REVIEW_DOC_COLUMNS).unionByName(lonely.select(*REVIEW_DOC_COLUMNS))
+    lonely = unreviewed.select(*[F.lit(None).cast(t).alias(c) for c, t in REVIEW_FIELDS], *BUSINESS_FIELDS)
+    return matched.select(*REVIEW_DOC_COLUMNS).unionByName(lonely)
 
 
 def user_documents(user: DataFrame) -> DataFrame:
