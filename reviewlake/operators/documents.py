@@ -112,19 +112,30 @@ def user_documents(user: DataFrame) -> DataFrame:
     return user.select(*cols, epoch_millis_to_date_text("member_since").alias("create_date"))
 
 
-def review_rejection_reason(docs: DataFrame) -> DataFrame:
-    """Add ``reason`` (first failed index check, else NULL) and ``accepted`` to review documents.
+def conform_to_mapping(docs: DataFrame, index: str, id_col: str = "id") -> DataFrame:
+    """Add ``reason`` (first failed check, else NULL) and ``accepted`` for documents of ``index``.
 
-    Checks follow the review index mapping: the id is the document key,
-    ``review_date`` is a ``yyyy-MM-dd`` date and ``geo_location`` a geo point.
+    Checks follow the index mapping: the document key must be present and
+    non-empty (``missing_id``), ``date`` fields must be real ``yyyy-MM-dd``
+    dates (``bad_date``) and ``geo_point`` fields ``<lat>, <lon>`` within range
+    (``bad_geo``).
     """
-    reason = (F.when(F.col("id").isNull() | (F.col("id") == ""), F.lit("missing_id"))
-              .when(F.col("review_date").isNotNull() & strict_date("review_date").isNull(), F.lit("bad_date"))
-              .when(F.col("geo_location").isNotNull() & ~valid_geo_point(F.col("geo_location")),
-                    F.lit("bad_geo")))
+    mapping = INDEX_MAPPINGS[index]
+    reason = F.when(F.col(id_col).isNull() | (F.col(id_col) == ""), F.lit("missing_id"))
+    for field, kind in mapping.items():
+        if kind.startswith("date") and field in docs.columns:
+            reason = reason.when(F.col(field).isNotNull() & strict_date(F.col(field)).isNull(), F.lit("bad_date"))
+    for field, kind in mapping.items():
+        if kind == "geo_point" and field in docs.columns:
+            reason = reason.when(F.col(field).isNotNull() & ~valid_geo_point(F.col(field)), F.lit("bad_geo"))
     return docs.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
 
+def review_rejection_reason(docs: DataFrame) -> DataFrame:
+    """Review documents checked against the review index mapping (see ``conform_to_mapping``)."""
+    return conform_to_mapping(docs, "reviews")
+
+
 def split_conformed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted documents, rejected documents with their reason)."""
     checked = review_rejection_reason(docs)

@@ -25,6 +25,22 @@ def land_business(raw: DataFrame) -> DataFrame:
         F.col("stars").cast("float").alias("stars"), F.col("latitude").cast("float").alias("latitude"))
 
 
+# Business fields picked from an untyped JSON record, with their landing types, in landing order.
+LANDING_BUSINESS_FIELDS = [("business_id", "string"), ("full_address", "string"), ("open", "boolean"),
+                           ("categories", "array<string>"), ("city", "string"), ("review_count", "int"),
+                           ("name", "string"), ("neighborhoods", "array<string>"), ("longitude", "float"),
+                           ("state", "string"), ("stars", "float"), ("latitude", "float")]
+
+
+def extract_typed_fields(trees: DataFrame, fields: list[tuple[str, str]] = LANDING_BUSINESS_FIELDS,
+                         doc_col: str = "doc") -> DataFrame:
+    """Pick top-level fields out of untyped JSON trees (variants), cast to the given types.
+
+    A field that is absent or cannot be cast is NULL; the record is kept.
+    """
+    return trees.select(*[F.try_variant_get(F.col(doc_col), f"$.{name}", dtype).alias(name) for name, dtype in fields])
+
+
 def land_reviews(raw: DataFrame) -> DataFrame:
     return raw.select("review_id", "user_id", "business_id", F.col("stars").try_cast("tinyint").alias("stars"),
                       "text", "date", "type", counters_as_text_map("votes", ["cool", "funny", "useful"]).alias("votes"))

@@ -11,7 +11,7 @@ from reviewlake import schemas
 from reviewlake.operators import landing as ld
 from reviewlake.session import new_database
 from reviewlake.sinks.tables import append_table, expose_external_table
-from reviewlake.sources.files import dataset_path, read_raw, scan_delimited, scan_json_array
+from reviewlake.sources.files import dataset_path, read_raw, scan_delimited, scan_json_array, scan_json_inferred
 
 
 def land_business_typed(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
@@ -123,7 +123,7 @@ def infer_raw_schema(spark: SparkSession, json_dir: str, schema_path: str) -> Da
     be reviewed as a table. ``read_with_saved_schema`` reads later deliveries
     with the saved schema, without another inference pass.
     """
-    schema = spark.read.json(json_dir).schema
+    schema = scan_json_inferred(spark, json_dir).schema
     spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("errorifexists").text(schema_path)
     rows = list(_field_rows(schema, ""))
     return spark.createDataFrame(rows, "path string, data_type string, nullable boolean")

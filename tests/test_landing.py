@@ -40,3 +40,24 @@ def test_delimited_round_trip_keeps_nulls_and_empties(spark, tmp_path):
     back = sorted(tuple(r) for r in scan_delimited(spark, str(tmp_path / "t"), schemas.RAW_PHOTO).collect())
     assert back == sorted(rows[:3], key=lambda r: r[0])
     assert sorted(r.photo_id for r in rejects.collect()) == ["p4", "p5"]
+
+
+def test_typed_fields_from_untyped_json_lines(spark, dataset, tmp_path):
+    from pyspark.sql import functions as F
+    from reviewlake.operators.landing import extract_typed_fields, land_business
+    from reviewlake.sources.files import read_raw, scan_json_dynamic
+    raw = read_raw(spark, dataset, "jl_business")
+    raw.drop("attributes").write.json(str(tmp_path / "business"))
+    trees = scan_json_dynamic(spark, str(tmp_path / "business"))
+    got = sorted(map(repr, extract_typed_fields(trees).collect()))
+    exp = sorted(map(repr, land_business(raw).collect()))
+    assert got == exp
+
+
+def test_conform_to_mapping_reasons(spark):
+    from reviewlake.operators.documents import conform_to_mapping
+    # Made-up user documents: a good one, an empty id, an impossible date.
+    docs = spark.createDataFrame([("u1", "2015-03-01"), ("", "2015-03-01"), ("u3", "2015-02-30")],
+                                 "id string, create_date string")
+    got = {r.id: (r.accepted, r.reason) for r in conform_to_mapping(docs, "users").collect()}
+    assert got == {"u1": (True, None), "": (False, "missing_id"), "u3": (False, "bad_date")}
