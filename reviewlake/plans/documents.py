@@ -245,9 +245,10 @@ def build_search_index(spark: SparkSession, source_dir: str, target: str,
     businesses = _biz_docs(spark, staged_dir)
     accepted, rejected = docs.split_conformed(_review_docs(spark, staged_dir))
     bulk = f"{target.rstrip('/')}/bulk"
-    write_search_bulk(users, "users", bulk, batch=batch)
-    write_search_bulk(businesses, "businesses", bulk, batch=batch)
-    write_search_bulk(accepted, "reviews", bulk, batch=batch)
+    # The three indexes are independent: their bulk files are written by concurrent jobs.
+    sets = [(users, "users"), (businesses, "businesses"), (accepted, "reviews")]
+    with ThreadPoolExecutor(max_workers=len(sets)) as pool:
+        list(pool.map(lambda s: write_search_bulk(s[0], s[1], bulk, batch=batch), sets))
     return read_search_bulk(spark, bulk), rejected
 
 
