@@ -88,3 +88,14 @@ def test_snapshot_reload_widens_schema_and_keeps_location(spark):
     assert out.columns == ["business_id", "stars", "neighborhoods"]
     assert sorted(map(tuple, out.collect())) == [("b1", 4.5, ["n"]), ("b2", 3.0, None)]
     assert spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").first()[1] == location
+
+
+def test_compaction_with_byte_offsets(spark, tmp_path):
+    root = tmp_path / "src"
+    root.mkdir()
+    # Made-up lines with a CRLF ending and a multi-byte character.
+    (root / "f.csv").write_bytes("a,1\r\nbé,2\n\nc,3".encode())
+    out = tmp_path / "out"
+    cp.compact_text_files(spark, str(root), str(out), offsets=True)
+    got = sorted(r.value for r in spark.read.text(str(out)).collect())
+    assert got == sorted(["0\ta,1", "5\tbé,2", "11\t", "12\tc,3"])
