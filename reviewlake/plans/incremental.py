@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions.calendar import int_slice
@@ -48,56 +50,67 @@ def append_reviews(spark: SparkSession, delta: DataFrame, table: str) -> DataFra
     return spark.table(table)
 
 
-def merge_review_partitions(spark: SparkSession, delta: DataFrame, table: str) -> DataFrame:
-    """Merge flattened reviews into ``table``, partitioned by year and month, by review id.
-
-    Only partitions the delta touches are rewritten: those its rows land in
-    and those currently holding its review ids. The merged rows of those
-    partitions are staged first (the table is read while it is rewritten),
-    then written with dynamic partition overwrite; a touched partition left
-    without rows is dropped, so no review id stays in an old partition.
+def merge_partitions(spark: SparkSession, delta: DataFrame, table: str, key: str, columns: list[str],
+                     rank: Column, with_partitions: Callable[[DataFrame], DataFrame],
+                     partition_cols: list[str]) -> DataFrame:
+    """Merge ``delta`` into a partitioned ``table`` by ``key``, rewriting only the partitions it touches.
+
+    Touched partitions are those the delta's rows land in and those currently
+    holding its keys. Their rows and the delta are merged (any delta row beats
+    any stored row, then ``rank``), ``with_partitions`` recomputes each
+    winner's partition values, and the result replaces exactly those
+    partitions (dynamic partition overwrite, staged first because the table is
+    read while it is rewritten). A touched partition left without rows is
+    dropped, so no key stays behind in an old partition. The touched list has
+    one row per partition and is applied as a static partition filter, so the
+    scan reads only those partitions.
     """
     current = spark.table(table)
-    delta = with_year_month(delta.select(*inc.REVIEW_COLUMNS))
-    keys = delta.select("review_id").distinct()
-    touched = (delta.select("year", "month")
-               .unionByName(current.join(keys, "review_id", "left_semi").select("year", "month"))
+    delta = with_partitions(delta.select(*columns))
+    keys = delta.select(key).distinct()
+    touched = (delta.select(*partition_cols)
+               .unionByName(current.join(keys, key, "left_semi").select(*partition_cols))
                .distinct())
-    # One row per touched (year, month): a short list, applied as a static partition filter so
-    # the scan below reads only those partitions.
-    parts = [(r["year"], r["month"]) for r in touched.collect()]
+    parts = [tuple(r) for r in touched.collect()]
     if not parts:
         return current
     in_touched = F.lit(False)
-    for year, month in parts:
-        in_touched = in_touched | (F.col("year").eqNullSafe(F.lit(year)) & F.col("month").eqNullSafe(F.lit(month)))
+    for values in parts:
+        match = F.lit(True)
+        for c, v in zip(partition_cols, values):
+            match = match & F.col(c).eqNullSafe(F.lit(v))
+        in_touched = in_touched | match
     affected = current.filter(in_touched)
-    merged = with_year_month(inc.merge_by_key(affected, delta, "review_id",
-                                         inc.review_version_rank(delta), inc.REVIEW_COLUMNS))
-    staging = new_work_dir(spark, "review_merge")
+    merged = with_partitions(inc.merge_by_key(affected, delta, key, rank, columns))
+    staging = new_work_dir(spark, "partition_merge")
     merged.write.mode("errorifexists").parquet(f"{staging}/rows")
     staged = spark.read.parquet(f"{staging}/rows")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        # Cluster rows by partition so each partition gets few files; rebalance splits a huge month.
-        (staged.select(*spark.table(table).columns).hint("rebalance", "year", "month")
+        # Cluster rows by partition so each partition gets few files; rebalance splits a huge one.
+        (staged.select(*spark.table(table).columns).hint("rebalance", *partition_cols)
          .write.insertInto(table, overwrite=True))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    # Partitions that were touched but received no rows: drop them.
-    written = {(r["year"], r["month"]) for r in staged.select("year", "month").distinct().collect()}
-    for year, month in parts:
-        if (year, month) in written:
+    written = {tuple(r) for r in staged.select(*partition_cols).distinct().collect()}
+    for values in parts:
+        if values in written:
             continue
         spec = ", ".join(f"{c} = {v}" if v is not None else f"{c} = '__HIVE_DEFAULT_PARTITION__'"
-                         for c, v in (("year", year), ("month", month)))
+                         for c, v in zip(partition_cols, values))
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
     remove_own_path(spark, staging)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
+def merge_review_partitions(spark: SparkSession, delta: DataFrame, table: str) -> DataFrame:
+    """Merge flattened reviews into the review table partitioned by year and month, by review id."""
+    return merge_partitions(spark, delta, table, "review_id", inc.REVIEW_COLUMNS, inc.review_version_rank(delta),
+                            with_year_month, ["year", "month"])
+
+
 def with_year_month(df: DataFrame) -> DataFrame:
     """Partition columns year and month cut from characters 1-4 and 6-7 of the date text."""
     return df.withColumns({"year": int_slice("date", 1, 4), "month": int_slice("date", 6, 2)})
