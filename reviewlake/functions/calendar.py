@@ -49,13 +49,17 @@ def weekday_name(day: Column) -> Column:
     return F.date_format(day, "EEEE")
 
 
-def calendar_columns(date: str | Column) -> dict[str, Column]:
+def calendar_columns(date: str | Column, compat: bool = False) -> dict[str, Column]:
     """year, month, day, month_name, dayofweek and ISO weekofyear of a date text.
 
     year/month/day come from fixed character positions; dayofweek and
-    weekofyear only for a valid ``yyyy-MM-dd`` date.
+    weekofyear only for a valid ``yyyy-MM-dd`` date. With ``compat`` the
+    month name and week follow the legacy warehouse (see
+    ``legacy_calendar_columns``).
     """
     parts = date_parts(date)
+    if compat:
+        return {**parts, **legacy_calendar_columns(date)}
     valid = strict_date(date)
     return {
         **parts,

@@ -60,3 +60,8 @@ def sample_by_key(df: DataFrame, fraction: float, seed: int, key: list[str]) ->
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key])
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
     return df.filter(u < F.lit(fraction))
+
+
+def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Bernoulli sample without replacement; cheaper than ``sample_by_key`` but tied to the partitioning."""
+    return df.sample(withReplacement=False, fraction=fraction, seed=seed)

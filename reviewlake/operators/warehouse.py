@@ -136,9 +136,9 @@ def fans_and_friends(user: DataFrame, user_friends: DataFrame) -> DataFrame:
     return user.select("user_id", "fans").join(counts, "user_id", "inner")
 
 
-def with_calendar(df: DataFrame, date_col: str = "date") -> DataFrame:
+def with_calendar(df: DataFrame, date_col: str = "date", compat: bool = False) -> DataFrame:
     """Add year, month, day, month_name, dayofweek and weekofyear from a date text."""
-    return df.withColumns(calendar_columns(date_col))
+    return df.withColumns(calendar_columns(date_col, compat))
 
 
 def with_date_parts(df: DataFrame, date_col: str = "date") -> DataFrame:
@@ -146,14 +146,14 @@ def with_date_parts(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.withColumns(date_parts(date_col))
 
 
-def warehouse_reviews(raw: DataFrame) -> DataFrame:
+def warehouse_reviews(raw: DataFrame, compat: bool = False) -> DataFrame:
     """The 15-column review table: flattened votes plus calendar columns."""
-    return with_calendar(flatten_reviews(raw))
+    return with_calendar(flatten_reviews(raw), compat=compat)
 
 
-def warehouse_tips(raw: DataFrame) -> DataFrame:
+def warehouse_tips(raw: DataFrame, compat: bool = False) -> DataFrame:
     """The 11-column tip table with calendar columns."""
-    return with_calendar(project_tips(raw))
+    return with_calendar(project_tips(raw), compat=compat)
 
 
 def explode_checkins(raw: DataFrame) -> DataFrame:

@@ -59,3 +59,12 @@ def test_user_import_keeps_votes_apart(spark):
     assert (out.useful, out.funny, out.cool) == (3, 2, 1)
     assert (out.compliment_cool, out.compliment_funny, out.compliment_hot) == (10, 20, 30)
     assert out.compliment_cute is None
+
+
+def test_compat_calendar_matches_legacy_columns(spark, dataset):
+    from reviewlake.operators.warehouse import warehouse_reviews
+    from reviewlake.sources.files import read_raw
+    raw = read_raw(spark, dataset, "jl_review")
+    compat = warehouse_reviews(raw, compat=True).select("review_id", "date", "month_name", "dayofweek", "weekofyear")
+    legacy = W.review_calendar_compat(spark, dataset)
+    assert sorted(map(tuple, compat.collect()), key=repr) == sorted(map(tuple, legacy.collect()), key=repr)
