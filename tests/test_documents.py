@@ -65,3 +65,15 @@ def test_geo_text_plain_notation(spark):
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     got = [r[0] for r in df.select(plain_double_text(F.col("x"))).collect()]
     assert got == ["0.0005", "-0.00012", "10000000.0", "123456789.5", "-115.0", "36.1699412", "0.0"]
+
+
+def test_epoch_dates_ignore_session_time_zone(spark, dataset):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for tz in ["UTC", "America/Los_Angeles", "Asia/Tokyo"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append(sorted(map(tuple, D.user_documents(spark, dataset).select("id", "create_date").collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
