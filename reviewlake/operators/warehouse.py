@@ -182,3 +182,17 @@ def checkin_heatmap(checkins: DataFrame) -> DataFrame:
     # At most 168 rows on either side.
     return (grid.join(F.broadcast(totals), ["weekday", "hour"], "left")
             .select("weekday", "hour", F.coalesce("checkins", F.lit(0)).cast("long").alias("checkins")))
+
+
+def checkin_peak_hours(checkins: DataFrame) -> DataFrame:
+    """Busiest (weekday, hour) of each business, with that cell's and the week's check-ins.
+
+    Ties go to the earliest weekday, then hour. A business has at most 168
+    cells, so the per-business aggregation is bounded however busy it is.
+    """
+    cells = checkins.select("business_id", "weekday", "hour", "checkins")
+    best = F.max(F.struct(F.col("checkins"), (-F.col("weekday")).alias("w"), (-F.col("hour")).alias("h")))
+    agg = cells.groupBy("business_id").agg(best.alias("_best"), F.sum("checkins").alias("week_checkins"))
+    return agg.select("business_id", (-F.col("_best.w")).cast("int").alias("peak_weekday"),
+                      (-F.col("_best.h")).cast("int").alias("peak_hour"),
+                      F.col("_best.checkins").alias("peak_checkins"), "week_checkins")

@@ -163,6 +163,20 @@ FROM grid g LEFT JOIN c ON g.weekday = c.weekday AND g.hour = c.hour
 GROUP BY g.weekday, g.hour
 """
 
+def checkin_peak_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Busiest hour of the week per business, from the sparse check-in maps."""
+    return wh.checkin_peak_hours(wh.explode_checkins(read_raw(spark, source_dir, "jl_checkin")))
+
+
+CHECKIN_PEAK_HOURS_SQL = f"""
+WITH c AS ({EXPLODE_CHECKINS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY checkins DESC, weekday, hour) AS rn,
+             sum(checkins) OVER (PARTITION BY business_id) AS week_checkins FROM c)
+SELECT business_id, weekday AS peak_weekday, hour AS peak_hour, checkins AS peak_checkins,
+       CAST(week_checkins AS BIGINT) AS week_checkins
+FROM r WHERE rn = 1
+"""
+
 # --- review and tip tables ---------------------------------------------------------------
 
 _CALENDAR_SQL = """

@@ -15,6 +15,7 @@ CASES = [
     (W.fans_and_friends, W.FANS_AND_FRIENDS_SQL),
     (W.explode_checkins, W.EXPLODE_CHECKINS_SQL),
     (W.checkin_heatmap, W.CHECKIN_HEATMAP_SQL),
+    (W.checkin_peak_hours, W.CHECKIN_PEAK_HOURS_SQL),
     (W.review_date_parts_view, W.REVIEW_DATE_PARTS_VIEW_SQL),
     (W.review_calendar_compat, W.REVIEW_CALENDAR_COMPAT_SQL),
     (W.import_businesses, W.IMPORT_BUSINESSES_SQL),
