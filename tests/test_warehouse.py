@@ -69,3 +69,12 @@ def test_compat_calendar_matches_legacy_columns(spark, dataset):
     compat = warehouse_reviews(raw, compat=True).select("review_id", "date", "month_name", "dayofweek", "weekofyear")
     legacy = W.review_calendar_compat(spark, dataset)
     assert sorted(map(tuple, compat.collect()), key=repr) == sorted(map(tuple, legacy.collect()), key=repr)
+
+
+def test_command_line_import(spark, dataset, capsys):
+    from reviewlake.__main__ import main
+    from reviewlake.session import new_database
+    db = new_database(spark, "cli")
+    assert main(["import", "Tip", dataset, db]) == 0
+    out = capsys.readouterr().out.strip().split("\n")
+    assert out == [f"tip\t{spark.table(f'{db}.tip').count()}"]
