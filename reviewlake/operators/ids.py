@@ -22,9 +22,9 @@ def dense_ids(df: DataFrame, order_by: list[str], id_col: str, work_dir: str,
     ``df`` should be unique on ``order_by``; ties get distinct ids in an
     arbitrary order. Strings compare by UTF-8 bytes, i.e. by code point.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order_by)
+    # Without an explicit count, adaptive execution may merge adjacent range partitions; order is kept.
+    by_range = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
+    ranged = (by_range
               .sortWithinPartitions(*order_by)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
