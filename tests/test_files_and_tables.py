@@ -99,3 +99,16 @@ def test_compaction_with_byte_offsets(spark, tmp_path):
     cp.compact_text_files(spark, str(root), str(out), offsets=True)
     got = sorted(r.value for r in spark.read.text(str(out)).collect())
     assert got == sorted(["0\ta,1", "5\tbé,2", "11\t", "12\tc,3"])
+
+
+def test_publish_external_table_and_scan(spark, tmp_path):
+    import uuid
+    from reviewlake.sinks.tables import publish_external_table, write_parquet
+    from reviewlake.sources.files import scan_parquet, scan_table
+    df = spark.createDataFrame([(i, f"c{i % 3}") for i in range(30)], "id int, city string")
+    db = f"ext_{uuid.uuid4().hex[:8]}"
+    publish_external_table(df, db, "business", str(tmp_path / "business"))
+    assert sorted(map(tuple, scan_table(spark, "business", db).collect())) == sorted(map(tuple, df.collect()))
+    write_parquet(df, str(tmp_path / "two"), files=2)
+    assert len([f for f in os.listdir(tmp_path / "two") if f.endswith(".parquet")]) == 2
+    assert scan_parquet(spark, str(tmp_path / "two")).count() == 30
