@@ -87,10 +87,15 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when every edge joins a node to its component minimum (one edge per non-root node)."""
-    fanned = e.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hi")
-    chained = e.select(F.col("lo").alias("hi")).join(e.select("hi").distinct(), "hi", "left_semi")
-    return fanned.unionByName(chained).isEmpty()
+    """True when every edge joins a node to its component minimum (one edge per non-root node).
+
+    One aggregation over node roles: a node may be the larger end of at most
+    one edge and may not be both a larger and a smaller end.
+    """
+    roles = (e.select(F.col("hi").alias("node"), F.lit(1).alias("as_hi"), F.lit(0).alias("as_lo"))
+             .unionByName(e.select(F.col("lo").alias("node"), F.lit(0).alias("as_hi"), F.lit(1).alias("as_lo"))))
+    counts = roles.groupBy("node").agg(F.sum("as_hi").alias("h"), F.sum("as_lo").alias("l"))
+    return counts.filter((F.col("h") > 1) | ((F.col("h") >= 1) & (F.col("l") >= 1))).isEmpty()
 
 
 def _fingerprint(e: DataFrame) -> tuple:
