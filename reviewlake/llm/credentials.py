@@ -51,10 +51,11 @@ def _matches(text: Column, kind: str) -> Column:
 
 
 def candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
-    """(row, doc_id, repository, owner, found) for every row; ``row`` tells repeated rows apart once written."""
+    """(row, doc_id, text_hash, repository, owner, found); ``row`` tells repeated rows apart once written."""
     text = F.coalesce("text", F.lit(""))
     return docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.col(repository).cast("string").alias("repository"),
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"),
+        F.col(repository).cast("string").alias("repository"),
         F.col(owner).cast("string").alias("owner"),
         F.array_sort(F.concat(*(_matches(text, kind) for kind in KINDS))).alias("found"))
 
@@ -69,7 +70,7 @@ def ownership(found: DataFrame) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
-    """(row, doc_id, spans: array of start, rank in KINDS, end, secret, repositories, owners) for every row.
+    """(doc_id, text_hash, spans) for every row; spans have start, rank in KINDS, end, secret, repositories and owners.
 
     Spans of the base kinds always stay; a bare identifier stays only if a single owner has it. Positions count
     characters from 0, the end being exclusive. Null and empty texts have no spans; repeated rows stay repeated.
@@ -83,7 +84,20 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
              .agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end", "secret", "repositories", "owners")))
                   .alias("spans")))
     empty = F.array().cast(spans.schema["spans"].dataType)
-    return found.select("row", "doc_id").join(spans, "row", "left").withColumn("spans", F.coalesce("spans", empty))
+    return found.select("row", "doc_id", "text_hash").join(spans, "row", "left").select(
+        "doc_id", "text_hash", F.coalesce("spans", empty).alias("spans"))
+
+
+def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
+    """The text with every span replaced; spans that overlap are replaced together."""
+    def step(state: Column, span: Column) -> Column:
+        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        return F.when(span["start"] < state["at"], F.struct(
+            F.greatest(state["at"], span["end"]).alias("at"), state["text"].alias("text"))).otherwise(
+            F.struct(span["end"].alias("at"), F.concat(state["text"], before, F.lit(mask)).alias("text")))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    return F.aggregate(spans, start, step, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
 
 
 def _written(spans: Column) -> Column:

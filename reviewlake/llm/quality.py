@@ -85,11 +85,11 @@ def measure(docs: DataFrame) -> DataFrame:
                         _repeated_words(words).alias("n_repeat_words"), _common_counts(words).alias("common"))
 
     return docs.select(
-        "doc_id", F.col("lang").alias("language"), let(words_of(text), counts).alias("w"),
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.col("lang").alias("language"), let(words_of(text), counts).alias("w"),
         (F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         _character_counts(text).alias("characters"),
-    ).select("doc_id", "language", "w.*", "n_symbols", "n_dup_lines", "characters")
+    ).select("doc_id", "text_hash", "language", "w.*", "n_symbols", "n_dup_lines", "characters")
 
 
 def references(measured: DataFrame) -> dict[str, list[list[float]]]:
@@ -140,7 +140,8 @@ def judge(docs: DataFrame) -> DataFrame:
         (F.col("n_words") < LEAST_WORDS_TO_COMPARE) | (F.col("word_distance") <= MOST_WORD_DISTANCE))
     return (measured.withColumn("character_distance", nearest("characters")).withColumn("word_distance", nearest("common"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    failed.alias("base_failed"), (~failed & near).alias("kept"), "character_distance", "word_distance"))
+                    failed.alias("base_failed"), (~failed & near).alias("kept"), "character_distance", "word_distance",
+                    "text_hash"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
