@@ -7,7 +7,8 @@ agree in a band of four such registers meet in a bucket. Two steps then find all
 1. Each class is compared with one hub, the smallest id it meets in any bucket. This joins most copies.
 2. Buckets that still hold several components compare only classes of different ones, in blocks of bounded size.
    The sketches estimate the similarity, corrected for registers that are equal by chance; distances to a shared
-   hub rule out more pairs, as Jaccard distance obeys the triangle inequality.
+   hub rule out more pairs, as Jaccard distance obeys the triangle inequality. A larger sketch, made only for
+   classes that met another, settles most of the rest.
 
 Whatever passes is confirmed on full sets. At a similarity of 0.75, five pairs in a million share no band.
 """
@@ -35,6 +36,9 @@ MANTISSA_BITS = 10
 LINKED = 75
 #: An estimate may fall short by this much: four standard deviations at the similarity of a link.
 SLACK = 4 * (0.75 * 0.25 / REGISTERS) ** 0.5
+#: Registers of one byte each that classes with a bucket get in addition: they tell 0.70 from 0.75.
+FINE = 1024
+FINE_SLACK = 4 * (0.75 * 0.25 / FINE) ** 0.5
 #: Classes of a bucket that are compared with as many others in one go.
 BLOCK = 1000
 
@@ -45,6 +49,8 @@ _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _PLACES = _random.integers(1, 2**63, SHINGLE, dtype=np.uint64) | np.uint64(1)
 _FACTORS = _random.integers(1, 2**32, REGISTERS, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _random.integers(0, 2**32, REGISTERS, dtype=np.uint32)
+_FINE_FACTORS = _random.integers(1, 2**32, FINE, dtype=np.uint32) | np.uint32(1)
+_FINE_SHIFTS = _random.integers(0, 2**32, FINE, dtype=np.uint32)
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _IS_BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
@@ -77,11 +83,21 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(_mix(runs))
 
 
-def registers(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of compressed minima for each set; none of the sets is empty."""
+def minima(sets: list[np.ndarray], factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+    """The least value of each hash function (columns) over each set (rows); none of the sets is empty."""
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     starts = np.cumsum([0, *(len(s) for s in sets[:-1])])
-    least = np.stack([np.minimum.reduceat(values * a + b, starts) for a, b in zip(_FACTORS, _SHIFTS, strict=True)], 1)
+    return np.stack([np.minimum.reduceat(values * a + b, starts) for a, b in zip(factors, shifts, strict=True)], 1)
+
+
+def fine_registers(sets: list[np.ndarray]) -> np.ndarray:
+    """One byte of each of many minima; different minima share it once in 256 times."""
+    return ((minima(sets, _FINE_FACTORS, _FINE_SHIFTS) * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
+
+
+def registers(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of compressed minima for each set; none of the sets is empty."""
+    least = minima(sets, _FACTORS, _SHIFTS)
     part, length = np.frexp(np.maximum(least, 1).astype(np.float64))
     mantissa = ((part * 2 - 1) * (1 << MANTISSA_BITS)).astype(np.uint16)
     return ((32 - length).astype(np.uint16) << np.uint16(MANTISSA_BITS)) | mantissa
@@ -130,11 +146,14 @@ def _full_sets(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                sets = [shingles(text.as_py() or "").tobytes() for text in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0).cast(pa.int64()), pa.array(sets, pa.binary())],
-                                                 names=["id", "hashes"])
+                sets = [shingles(text.as_py() or "") for text in part.column(1)]
+                some = [s if len(s) else np.zeros(1, np.uint64) for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).cast(pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
+                     pa.array([r.tobytes() for r in fine_registers(some)], pa.binary())],
+                    names=["id", "hashes", "fine"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "id long, hashes binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "id long, hashes binary, fine binary")
 
 
 def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -153,7 +172,7 @@ def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 names=["id", "other", "shared", "united"])
 
     right = sets.select(F.col("id").alias("other"), F.col("hashes").alias("other_hashes"))
-    both = pairs.join(sets, "id").join(right, "other").select("id", "other", "hashes", "other_hashes")
+    both = pairs.join(sets.select("id", "hashes"), "id").join(right, "other").select("id", "other", "hashes", "other_hashes")
     return both.mapInArrow(run, "id long, other long, shared long, united long")
 
 
@@ -179,19 +198,20 @@ def _blocks(members: DataFrame) -> DataFrame:
     among_others = F.when(own, F.array().cast("array<struct<with_main:boolean,i:bigint,j:bigint>>")).otherwise(
         F.transform(every, lambda k: F.struct(F.lit(False).alias("with_main"), F.least(k, block).alias("i"),
                                               F.greatest(k, block).alias("j"))))
-    return sized.select("key", "band", "id", "component", "hub", "distance", "n_shingles", "registers",
+    return sized.select("key", "band", "id", "component", "hub", "distance", "n_shingles", "registers", "fine",
                         own.alias("own"), F.explode(F.concat(with_main, among_others)).alias("group"))
 
 
 def _likely_pairs(blocks: DataFrame) -> DataFrame:
     """(id, other) of different components whose corrected estimate allows a link, once for all their buckets."""
-    names = ["key", "group", "band", "id", "component", "hub", "distance", "n_shingles", "registers", "own"]
+    names = ["key", "group", "band", "id", "component", "hub", "distance", "n_shingles", "registers", "fine", "own"]
 
     def compare(rows: list[tuple]) -> Iterator[tuple[int, int]]:
-        _, group, band, ids, parts, hubs, far, sizes, found, own = map(list, zip(*rows, strict=True))
+        _, group, band, ids, parts, hubs, far, sizes, found, fine, own = map(list, zip(*rows, strict=True))
         with_main = group[0]["with_main"]
         ids, parts, hubs, far, sizes, own = map(np.array, (ids, parts, hubs, far, sizes, own))
         found = np.frombuffer(b"".join(found), np.uint16).reshape(len(ids), REGISTERS)
+        fine = np.frombuffer(b"".join(fine), np.uint8).reshape(len(ids), FINE)
         left = np.flatnonzero(~own)
         right = np.flatnonzero(own) if with_main else left
         for at in range(0, len(left), 64):
@@ -210,8 +230,10 @@ def _likely_pairs(blocks: DataFrame) -> DataFrame:
             a, b = some[a], right[b]
             agree = (found[a] == found[b]).reshape(-1, BANDS, ROWS).all(2)
             first = agree.argmax(1) == band[0]
-            yield from zip(np.minimum(ids[a], ids[b])[first].tolist(), np.maximum(ids[a], ids[b])[first].tolist(),
-                           strict=True)
+            a, b = a[first], b[first]
+            closer = ((fine[a] == fine[b]).mean(1) - 1 / 256) / (1 - 1 / 256) >= LINKED / 100 - FINE_SLACK
+            a, b = ids[a[closer]], ids[b[closer]]
+            yield from zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist(), strict=True)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def groups() -> Iterator[list[tuple]]:
@@ -270,7 +292,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     placed = (joined.join(first.withColumnRenamed("other", "hub"), "id")
               .join(measured.select("id", (1 - F.col("shared") / F.col("united")).alias("distance")), "id", "left")
-              .join(heads.select("id", "n_shingles", "registers"), "id").fillna({"distance": 0.0}))
+              .join(heads.select("id", "n_shingles", "registers"), "id").join(sets.select("id", "fine"), "id").fillna({"distance": 0.0}))
     likely = _likely_pairs(_blocks(buckets.select("key", "band", "id").join(placed, "id")))
     more = (materialize(_similarities(likely, sets), f"{folder}/other_links").filter(_is_link())
             .join(joined, "id").withColumnRenamed("component", "src")
