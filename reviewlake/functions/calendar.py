@@ -20,8 +20,9 @@ def _col(c: str | Column) -> Column:
 
 
 def int_slice(date: str | Column, start: int, length: int) -> Column:
-    """Characters ``start..start+length-1`` (1-based) of the text as an int, NULL if not an integer."""
-    return F.substring(_col(date), start, length).try_cast("int")
+    """Characters ``start..start+length-1`` (1-based) of the text as an int, NULL unless all are digits."""
+    piece = F.substring(_col(date), start, length)
+    return F.when(piece.rlike(r"^[0-9]+\z"), piece.try_cast("int"))
 
 
 def date_parts(date: str | Column) -> dict[str, Column]:
@@ -32,7 +33,7 @@ def date_parts(date: str | Column) -> dict[str, Column]:
 def strict_date(date: str | Column) -> Column:
     """The date when the text is exactly ``yyyy-MM-dd`` and a real calendar day, else NULL."""
     text = _col(date)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                   F.try_to_date(text, "yyyy-MM-dd"))
 
 

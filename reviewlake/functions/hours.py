@@ -16,7 +16,7 @@ def parse_hours_text(hours: str | Column) -> dict[str, Column]:
     text = F.col(hours) if isinstance(hours, str) else hours
     bar = F.instr(text, "|")
     has_bar = bar > 0
-    rest = F.regexp_replace(F.substring(text, bar + 1, 1 << 30), r"-$", "")
+    rest = F.regexp_replace(F.substring(text, bar + 1, 1 << 30), r"-\z", "")
     pieces = F.split(rest, "-", -1)
     return {
         "day": F.when(has_bar, F.substring_index(text, "|", 1)),
@@ -27,7 +27,7 @@ def parse_hours_text(hours: str | Column) -> dict[str, Column]:
 
 def clock_minutes(text: Column) -> Column:
     """Minutes after midnight of ``H:MM`` / ``HH:MM`` (hour 0-23, minute 0-59), else NULL."""
-    ok = text.rlike(r"^([01]?[0-9]|2[0-3]):[0-5][0-9]$")
+    ok = text.rlike(r"^([01]?[0-9]|2[0-3]):[0-5][0-9]\z")
     hour = F.substring_index(text, ":", 1).try_cast("int")
     minute = F.substring_index(text, ":", -1).try_cast("int")
     return F.when(ok, hour * 60 + minute)

@@ -26,29 +26,26 @@ def review_version_rank(df: DataFrame) -> Column:
                     F.col("user_id"), F.col("business_id"), F.col("cool"), F.col("funny"), F.col("useful"))
 
 
-def latest_by_key(df: DataFrame, key: str, rank: Column, columns: list[str]) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``rank``.
+def latest_reviews(reviews: DataFrame) -> DataFrame:
+    """Each review id once, in its latest version (see ``review_version_rank``).
 
-    A single ``max`` over a struct is a partial aggregate: each task reduces
-    its own rows per key before the shuffle.
+    A single ``max`` is a partial aggregate: each task reduces its own rows
+    per key before the shuffle. The ranking holds every column, so the result
+    is taken from it and each text travels once.
     """
-    best = df.groupBy(key).agg(F.max(F.struct(rank.alias("_rank"), *[F.col(c) for c in columns if c != key]))
-                               .alias("_best"))
-    return best.select(key, *[F.col("_best").getField(c).alias(c) for c in columns if c != key]) \
-        .select(*columns)
-
-
-def latest_reviews(reviews: DataFrame) -> DataFrame:
-    """Each review id once, in its latest version (see ``review_version_rank``)."""
-    return latest_by_key(reviews, "review_id", review_version_rank(reviews), REVIEW_COLUMNS)
+    best = reviews.groupBy("review_id").agg(F.max(review_version_rank(reviews)).alias("best"))
+    return best.select("review_id", "best.*").select(*REVIEW_COLUMNS)
 
 
 def merge_by_key(base: DataFrame, delta: DataFrame, key: str, rank: Column, columns: list[str]) -> DataFrame:
-    """Upsert ``delta`` into ``base`` by ``key``: any delta row beats any base row, then ``rank`` decides."""
+    """Upsert ``delta`` into ``base`` by ``key``: any delta row beats any base row, then ``rank`` decides.
+
+    ``rank`` is a struct that holds every column but the key.
+    """
     tagged = (base.select(*columns).withColumn("_side", F.lit(0))
               .unionByName(delta.select(*columns).withColumn("_side", F.lit(1))))
-    ranked_rank = F.struct(F.col("_side"), rank)
-    return latest_by_key(tagged, key, ranked_rank, columns)
+    best = tagged.groupBy(key).agg(F.max(F.struct(F.col("_side"), rank.alias("row"))).alias("best"))
+    return best.select(key, "best.row.*").select(*columns)
 
 
 def sample_by_key(df: DataFrame, fraction: float, seed: int, key: list[str]) -> DataFrame:

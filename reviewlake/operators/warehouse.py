@@ -163,10 +163,10 @@ def explode_checkins(raw: DataFrame) -> DataFrame:
     decimal digits; other entries are skipped. Counts of one cell add up.
     """
     entries = raw.select("business_id", F.explode("checkin_info").alias("k", "v"))
-    hour = F.regexp_extract("k", r"^([0-9]+)-([0-9]+)$", 1).try_cast("int")
-    day = F.regexp_extract("k", r"^([0-9]+)-([0-9]+)$", 2).try_cast("int")
-    count = F.when(F.col("v").rlike(r"^[0-9]+$"), F.col("v").try_cast("long"))
-    valid = (F.col("k").rlike(r"^[0-9]+-[0-9]+$") & hour.between(0, 23) & day.between(0, 6)
+    hour = F.regexp_extract("k", r"^([0-9]+)-([0-9]+)\z", 1).try_cast("int")
+    day = F.regexp_extract("k", r"^([0-9]+)-([0-9]+)\z", 2).try_cast("int")
+    count = F.when(F.col("v").rlike(r"^[0-9]+\z"), F.col("v").try_cast("long"))
+    valid = (F.col("k").rlike(r"^[0-9]+-[0-9]+\z") & hour.between(0, 23) & day.between(0, 6)
              & count.isNotNull())
     return (entries.filter(valid)
             .groupBy("business_id", hour.alias("hour"), day.alias("weekday"))

@@ -180,10 +180,10 @@ FROM r WHERE rn = 1
 # --- review and tip tables ---------------------------------------------------------------
 
 _CALENDAR_SQL = """
-TRY_CAST(substr(date, 1, 4) AS INTEGER) AS year,
-TRY_CAST(substr(date, 6, 2) AS INTEGER) AS month,
-TRY_CAST(substr(date, 9, 2) AS INTEGER) AS day,
-CASE TRY_CAST(substr(date, 6, 2) AS INTEGER)
+TRY_CAST(regexp_extract(substr(date, 1, 4), '^[0-9]+$') AS INTEGER) AS year,
+TRY_CAST(regexp_extract(substr(date, 6, 2), '^[0-9]+$') AS INTEGER) AS month,
+TRY_CAST(regexp_extract(substr(date, 9, 2), '^[0-9]+$') AS INTEGER) AS day,
+CASE TRY_CAST(regexp_extract(substr(date, 6, 2), '^[0-9]+$') AS INTEGER)
   WHEN 1 THEN 'January' WHEN 2 THEN 'February' WHEN 3 THEN 'March' WHEN 4 THEN 'April'
   WHEN 5 THEN 'May' WHEN 6 THEN 'June' WHEN 7 THEN 'July' WHEN 8 THEN 'August'
   WHEN 9 THEN 'September' WHEN 10 THEN 'October' WHEN 11 THEN 'November'
@@ -198,17 +198,17 @@ def review_date_parts_view(spark: SparkSession, source_dir: str, database: str |
     db = _database(spark, database, "reviews")
     append_table(wh.flatten_reviews(read_raw(spark, source_dir, "jl_review")), f"`{db}`.review_flat")
     spark.sql(f"""CREATE OR REPLACE VIEW `{db}`.v_review AS
-        SELECT *, try_cast(substring(date, 1, 4) AS INT) AS year,
-               try_cast(substring(date, 6, 2) AS INT) AS month,
-               try_cast(substring(date, 9, 2) AS INT) AS day
+        SELECT *, try_cast(regexp_extract(substring(date, 1, 4), r'^[0-9]+\\z', 0) AS INT) AS year,
+               try_cast(regexp_extract(substring(date, 6, 2), r'^[0-9]+\\z', 0) AS INT) AS month,
+               try_cast(regexp_extract(substring(date, 9, 2), r'^[0-9]+\\z', 0) AS INT) AS day
         FROM `{db}`.review_flat""")
     return spark.table(f"`{db}`.v_review")
 
 
 REVIEW_DATE_PARTS_VIEW_SQL = """
 SELECT review_id, user_id, business_id, stars, text, date, votes.cool AS cool, votes.funny AS funny,
-       votes.useful AS useful, TRY_CAST(substr(date, 1, 4) AS INTEGER) AS year,
-       TRY_CAST(substr(date, 6, 2) AS INTEGER) AS month, TRY_CAST(substr(date, 9, 2) AS INTEGER) AS day
+       votes.useful AS useful, TRY_CAST(regexp_extract(substr(date, 1, 4), '^[0-9]+$') AS INTEGER) AS year,
+       TRY_CAST(regexp_extract(substr(date, 6, 2), '^[0-9]+$') AS INTEGER) AS month, TRY_CAST(regexp_extract(substr(date, 9, 2), '^[0-9]+$') AS INTEGER) AS day
 FROM jl_review
 """
 
@@ -221,7 +221,7 @@ def review_calendar_compat(spark: SparkSession, source_dir: str) -> DataFrame:
 
 REVIEW_CALENDAR_COMPAT_SQL = """
 SELECT review_id, date,
-  CASE TRY_CAST(substr(date, 6, 2) AS INTEGER)
+  CASE TRY_CAST(regexp_extract(substr(date, 6, 2), '^[0-9]+$') AS INTEGER)
     WHEN 1 THEN 'January' WHEN 2 THEN 'Febuary' WHEN 3 THEN 'March' WHEN 4 THEN 'April'
     WHEN 5 THEN 'May' WHEN 6 THEN 'June' WHEN 7 THEN 'July' WHEN 8 THEN 'August'
     WHEN 9 THEN 'September' WHEN 10 THEN 'October' WHEN 11 THEN 'November'
