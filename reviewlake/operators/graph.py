@@ -9,9 +9,8 @@ executor costs at most one round.
 
 from __future__ import annotations
 
-import math
+import itertools
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,23 +38,28 @@ def friend_edges(users: DataFrame, vertices: DataFrame) -> DataFrame:
     return pairs.join(by_friend, "friend_id").join(by_owner, "user_id").select("src", "dst")
 
 
-def graph_size(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def friend_entries(users: DataFrame) -> DataFrame:
+    """``(user_id, friend_id)``: the friend-list entries that name a user, repeats included."""
+    known = users.select(F.col("user_id").alias("friend_id"))
+    return explode_friends(users).join(known, "friend_id", "left_semi").select("user_id", "friend_id")
+
+
+def graph_size(users: DataFrame) -> DataFrame:
     """One row: vertex and edge counts, from one aggregation over both inputs."""
-    marks = (vertices.select(F.lit(1).alias("v"), F.lit(0).alias("e"))
-             .unionByName(edges.select(F.lit(0).alias("v"), F.lit(1).alias("e"))))
-    return marks.agg(F.sum("v").cast("long").alias("num_vertices"), F.sum("e").cast("long").alias("num_edges")) \
-        .select(F.coalesce("num_vertices", F.lit(0)).alias("num_vertices"),
-                F.coalesce("num_edges", F.lit(0)).alias("num_edges"))
+    marks = (users.select(F.lit(1).alias("v"), F.lit(0).alias("e"))
+             .unionByName(friend_entries(users).select(F.lit(0).alias("v"), F.lit(1).alias("e"))))
+    return marks.agg(F.coalesce(F.sum("v"), F.lit(0)).cast("long").alias("num_vertices"),
+                     F.coalesce(F.sum("e"), F.lit(0)).cast("long").alias("num_edges"))
 
 
-def out_degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    degree = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
-    return degree.join(vertices, "id").select("user_id", "out_degree")
+def out_degrees(users: DataFrame) -> DataFrame:
+    """How many list entries name each user; users in no list are left out."""
+    return friend_entries(users).groupBy(F.col("friend_id").alias("user_id")).agg(F.count(F.lit(1)).alias("out_degree"))
 
 
-def in_degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    degree = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
-    return degree.join(vertices, "id").select("user_id", "in_degree")
+def in_degrees(users: DataFrame) -> DataFrame:
+    """How many entries of each user's list name users; users without one are left out."""
+    return friend_entries(users).groupBy("user_id").agg(F.count(F.lit(1)).alias("in_degree"))
 
 
 def top_in_degree(in_deg: DataFrame, k: int = 20) -> DataFrame:
@@ -176,29 +180,36 @@ def _trim(live: DataFrame, edges: DataFrame) -> DataFrame:
     return live.join(on_cycle_candidates, "id", "left_anti")
 
 
-def strong_components_distributed(vertex_ids: DataFrame, edges: DataFrame, work_dir: str,
+def strong_components(vertex_ids: DataFrame, edges: DataFrame, work_dir: str,
                                   max_rounds: int = 10_000) -> DataFrame:
     """``(id, component)``: component = smallest vertex id of the strongly connected component.
 
     Forward-backward colouring (Orzan 2004): the smallest id that reaches a
     vertex is its colour; the vertex whose id equals a colour reaches back to
     exactly its own component inside that colour. Found components are
-    removed and the rest is coloured again. Raises if it does not settle.
+    removed and the rest is coloured again. Before each colouring, vertices
+    that cannot lie on a cycle are trimmed until none is left. The method is
+    the same for every size. Raises if it does not settle.
     """
     live_edges = materialize(edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct(),
                              f"{work_dir}/edges-0")
     live = materialize(vertex_ids.select("id"), f"{work_dir}/live-0")
     found = None
     for it in range(1, max_rounds + 1):
-        # Trim vertices that cannot lie on a cycle; they are their own components.
-        trimmed = materialize(_trim(live, live_edges).select("id", F.col("id").alias("component")),
-                              f"{work_dir}/trimmed-{it}")
-        found = trimmed if found is None else found.unionByName(trimmed)
-        live = materialize(live.join(trimmed, "id", "left_anti"), f"{work_dir}/untrimmed-{it}")
-        live_edges = materialize(
-            live_edges.join(trimmed.select(F.col("id").alias("src")), "src", "left_anti")
-            .join(trimmed.select(F.col("id").alias("dst")), "dst", "left_anti"),
-            f"{work_dir}/untrimmed-edges-{it}")
+        for turn in itertools.count():
+            # Vertices that cannot lie on a cycle are their own components; without them others may follow.
+            trimmed = materialize(_trim(live, live_edges).select("id", F.col("id").alias("component")),
+                                  f"{work_dir}/trimmed-{it}-{turn}")
+            found = trimmed if found is None else found.unionByName(trimmed)
+            if trimmed.isEmpty():
+                break
+            live = materialize(live.join(trimmed, "id", "left_anti"), f"{work_dir}/untrimmed-{it}-{turn}")
+            live_edges = materialize(
+                live_edges.join(trimmed.select(F.col("id").alias("src")), "src", "left_anti")
+                .join(trimmed.select(F.col("id").alias("dst")), "dst", "left_anti"),
+                f"{work_dir}/untrimmed-edges-{it}-{turn}")
+        if live.isEmpty():
+            return found
         colours = _propagate_min(live.select("id", F.col("id").alias("label")), live_edges, work_dir,
                                  f"fwd{it}", max_rounds)
         # Keep only edges inside one colour; components never cross colours.
@@ -234,102 +245,3 @@ def _propagate_reach(seeds: DataFrame, coloured: DataFrame, work_dir: str, tag:
                 .select("id", F.coalesce("root", "offer").alias("root"),
                         (F.col("root").isNull() & F.col("offer").isNotNull()).alias("changed")))
     return _fixpoint(seeds.withColumn("changed", F.col("root").isNotNull()), step, work_dir, tag, max_rounds)
-
-
-def _tarjan_min_labels(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Strong components of a set of whole weak components, labelled by their smallest vertex id.
-
-    Iterative Tarjan. Rows: ``a`` a vertex with ``b`` NULL, or an edge ``a -> b``.
-    """
-    vertices = pdf["a"].drop_duplicates().tolist()
-    adjacency: dict[int, list[int]] = {v: [] for v in vertices}
-    for a, b in pdf.loc[pdf["b"].notna(), ["a", "b"]].itertuples(index=False):
-        adjacency[int(a)].append(int(b))
-    index: dict[int, int] = {}
-    low: dict[int, int] = {}
-    on_stack: set[int] = set()
-    stack: list[int] = []
-    label: dict[int, int] = {}
-    counter = 0
-    for start in vertices:
-        if start in index:
-            continue
-        work = [(start, 0)]
-        while work:
-            v, i = work.pop()
-            if i == 0:
-                index[v] = low[v] = counter
-                counter += 1
-                stack.append(v)
-                on_stack.add(v)
-            recurse = False
-            out = adjacency[v]
-            while i < len(out):
-                w = out[i]
-                i += 1
-                if w not in index:
-                    work.append((v, i))
-                    work.append((w, 0))
-                    recurse = True
-                    break
-                if w in on_stack:
-                    low[v] = min(low[v], index[w])
-            if recurse:
-                continue
-            if low[v] == index[v]:
-                members = []
-                while True:
-                    w = stack.pop()
-                    on_stack.discard(w)
-                    members.append(w)
-                    if w == v:
-                        break
-                smallest = min(members)
-                for w in members:
-                    label[w] = smallest
-            if work:
-                parent = work[-1][0]
-                low[parent] = min(low[parent], low[v])
-    return pd.DataFrame({"id": list(label.keys()), "component": list(label.values())}, dtype="int64")
-
-
-def strong_components(vertex_ids: DataFrame, edges: DataFrame, work_dir: str,
-                      local_vertices: int = 200_000, local_edges: int = 2_000_000,
-                      max_rounds: int = 10_000) -> DataFrame:
-    """``(id, component)``: component = smallest vertex id of the strongly connected component.
-
-    A strong component never spans two weak components, so weak components
-    are found first (a few star-contraction rounds). A weak component without
-    edges is its own strong component. Weak components within
-    ``local_vertices`` vertices and ``local_edges`` edges are hashed into
-    buckets of about a quarter of that size and solved whole (Tarjan, in
-    ``applyInPandas``); the bounds cap what one task holds. Larger weak
-    components go through the distributed colouring.
-    """
-    edges = materialize(edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct(),
-                        f"{work_dir}/edges")
-    weak = materialize(connected_components(vertex_ids, edges, f"{work_dir}/weak"), f"{work_dir}/weak-labels")
-    tagged_edges = materialize(edges.join(weak.select(F.col("id").alias("src"), "component"), "src"),
-                               f"{work_dir}/tagged-edges")
-    v_counts = weak.groupBy("component").agg(F.count(F.lit(1)).alias("nv"))
-    e_counts = tagged_edges.groupBy("component").agg(F.count(F.lit(1)).alias("ne"))
-    sizes = materialize(v_counts.join(e_counts, "component", "left").fillna(0, subset=["ne"]), f"{work_dir}/sizes")
-    small = sizes.filter((F.col("nv") <= local_vertices) & (F.col("ne") <= local_edges))
-    # A weak component without edges is a single vertex: its own strong component.
-    alone = weak.join(small.filter(F.col("ne") == 0), "component", "left_semi").select("id", F.col("id").alias("component"))
-    linked = small.filter(F.col("ne") > 0)
-    # Disjoint components can share one Tarjan run; hash them into buckets of about local_vertices / 4.
-    linked_vertices = linked.agg(F.sum("nv")).first()[0] or 0
-    buckets = max(1, math.ceil(4 * linked_vertices / max(local_vertices, 1)))
-    bucket = F.pmod(F.xxhash64("component"), F.lit(buckets)).alias("bucket")
-    rows = (weak.join(linked, "component", "left_semi")
-            .select(bucket, F.col("id").alias("a"), F.lit(None).cast("long").alias("b"))
-            .unionByName(tagged_edges.join(linked, "component", "left_semi")
-                         .select(bucket, F.col("src").alias("a"), F.col("dst").alias("b"))))
-    local = alone.unionByName(rows.groupBy("bucket").applyInPandas(_tarjan_min_labels, "id long, component long"))
-    big_vertices = weak.join(small, "component", "left_anti").select("id")
-    if big_vertices.isEmpty():
-        return local
-    big_edges = tagged_edges.join(small, "component", "left_anti").select("src", "dst")
-    return local.unionByName(strong_components_distributed(big_vertices, big_edges, f"{work_dir}/large",
-                                                           max_rounds))

@@ -35,20 +35,19 @@ def friend_graph_edges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def graph_size(spark: SparkSession, source_dir: str) -> DataFrame:
-    vertices, edges = friend_graph(spark, source_dir)
-    return g.graph_size(vertices, edges)
+    return g.graph_size(_users(spark, source_dir))
 
 
 def out_degrees(spark: SparkSession, source_dir: str) -> DataFrame:
-    return g.out_degrees(*friend_graph(spark, source_dir))
+    return g.out_degrees(_users(spark, source_dir))
 
 
 def in_degrees(spark: SparkSession, source_dir: str) -> DataFrame:
-    return g.in_degrees(*friend_graph(spark, source_dir))
+    return g.in_degrees(_users(spark, source_dir))
 
 
 def top_in_degree(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
-    return g.top_in_degree(g.in_degrees(*friend_graph(spark, source_dir)), k)
+    return g.top_in_degree(g.in_degrees(_users(spark, source_dir)), k)
 
 
 def communities(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:

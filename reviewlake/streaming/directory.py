@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlake.operators.compaction import file_lines
-from reviewlake.sources.filetree import qualified
+from reviewlake.sources.filetree import is_visible, list_files, qualified
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # How long the source remembers a path. Files are compared by modification
-# time, so a redelivery within this window is recognised as already read.
-DEFAULT_MAX_FILE_AGE = "3650d"
+# time, so a redelivery within this window is recognised as already read, and
+# older files are skipped. Two centuries reach back before 1970: no file is too old.
+DEFAULT_MAX_FILE_AGE = "73000d"
 
 ROLL_BYTES = 134_217_728
 ROLL_SECONDS = 3600
@@ -30,14 +31,31 @@ ROLL_SECONDS = 3600
 
 def stream_files(spark: SparkSession, watch_dir: str, max_bytes_per_trigger: int | None = None,
                  max_file_age: str = DEFAULT_MAX_FILE_AGE) -> DataFrame:
-    """Streaming ``(path, content, length)`` of new files below ``watch_dir``; path relative to it."""
+    """Streaming ``(path, content, length)`` of new files below ``watch_dir``; path relative to it.
+
+    Files whose own names start with ``_`` or ``.`` are skipped. Spark's file
+    source cannot see some others; ``unseen_files`` reports them.
+    """
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", True).option("maxFileAge", max_file_age))
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     base = qualified(spark, watch_dir)
-    return reader.load(watch_dir).select(F.expr(f"substring(path, {len(base) + 2})").alias("path"),
-                                         "content", "length")
+    files = reader.load(watch_dir).select(F.expr(f"substring(path, {len(base) + 2})").alias("path"),
+                                          "content", "length")
+    return files.filter(is_visible(F.col("path")))
+
+
+def unseen_files(spark: SparkSession, watch_dir: str) -> DataFrame:
+    """``(path, size)`` of files that should be ingested but that Spark's file source hides.
+
+    It hides folders whose names start with ``_`` or ``.`` (unless they look
+    like partitions, ``_a=b``) and files still named ``._COPYING_``. Whoever
+    runs a stream should rename what this returns.
+    """
+    path = F.col("path")
+    hidden = path.rlike(r"(^|/)(\.|_[^/=]*/)") | path.endswith("._COPYING_")
+    return list_files(spark, watch_dir).filter(is_visible(path) & hidden)
 
 
 def _trigger(writer, trigger: dict | None, default_seconds: int | None = None):
@@ -70,14 +88,15 @@ def read_ingested_lines(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def start_compaction(spark: SparkSession, watch_dir: str, out_dir: str, checkpoint: str,
-                     roll_bytes: int = ROLL_BYTES, roll_seconds: int = ROLL_SECONDS,
+                     roll_bytes: int = ROLL_BYTES, roll_seconds: int = ROLL_SECONDS, poll_seconds: int = 60,
                      trigger: dict | None = None) -> StreamingQuery:
     """Write newly arrived lines as plain text files of at most about ``roll_bytes`` each.
 
-    A micro-batch runs every ``roll_seconds``, so no file stays open longer
-    than that; inside a batch the lines are split into
-    ``ceil(batch bytes / roll_bytes)`` files. File size, never an event
-    count, decides the split.
+    A micro-batch takes at most ``roll_bytes`` of new files and starts as soon
+    as there are any, so output rolls by size when much arrives; its lines are
+    split into ``ceil(batch bytes / roll_bytes)`` files. The folder is looked
+    at every ``poll_seconds``, which may not exceed ``roll_seconds``: no line
+    waits longer than that.
     """
     def write_batch(files: DataFrame, batch_id: int) -> None:
         files.persist()
@@ -90,13 +109,13 @@ def start_compaction(spark: SparkSession, watch_dir: str, out_dir: str, checkpoi
         finally:
             files.unpersist()
 
-    writer = stream_files(spark, watch_dir).writeStream.foreachBatch(write_batch) \
+    writer = stream_files(spark, watch_dir, max_bytes_per_trigger=roll_bytes).writeStream.foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger, roll_seconds).start()
+    return _trigger(writer, trigger, min(poll_seconds, roll_seconds)).start()
 
 
 def read_compacted(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.text(out_dir).select("value")
+    return spark.read.text(out_dir, lineSep="\n").select("value")
 
 
 def cell_key(path: F.Column, line_no: F.Column) -> F.Column:

@@ -87,8 +87,8 @@ def _tarjan_min(n, edges):
     return comp
 
 
-@pytest.mark.parametrize("seed,local_limit", [(1, 200_000), (2, 200_000), (1, 5), (3, 0)])
-def test_strong_components_match_tarjan(spark, tmp_path, seed, local_limit):
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_strong_components_match_tarjan(spark, tmp_path, seed):
     import random
     from reviewlake.operators.graph import strong_components
     rnd = random.Random(seed)
@@ -97,6 +97,6 @@ def test_strong_components_match_tarjan(spark, tmp_path, seed, local_limit):
     edges += [(60 + i, 61 + i) for i in range(5)] + [(65, 60)]
     v = spark.createDataFrame([(i,) for i in range(n)], "id long")
     e = spark.createDataFrame(edges, "src long, dst long")
-    out = strong_components(v, e, str(tmp_path), local_vertices=local_limit, local_edges=10 * local_limit)
+    out = strong_components(v, e, str(tmp_path))
     got = {r.id: r.component for r in out.collect()}
     assert got == _tarjan_min(n, edges)
