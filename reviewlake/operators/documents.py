@@ -112,6 +112,17 @@ def user_documents(user: DataFrame) -> DataFrame:
     return user.select(*cols, epoch_millis_to_date_text("member_since").alias("create_date"))
 
 
+# Column types of the mapping's number and boolean kinds.
+INDEX_TYPES = {"float": "float", "integer": "int", "long": "bigint", "boolean": "boolean"}
+
+
+def cast_to_mapping(docs: DataFrame, index: str) -> DataFrame:
+    """Number and boolean fields in the types that ``index`` holds them in; NULL where a value does not fit."""
+    kinds = INDEX_MAPPINGS[index]
+    return docs.select(*[F.col(c).try_cast(INDEX_TYPES[kinds[c]]).alias(c) if kinds.get(c) in INDEX_TYPES else F.col(c)
+                         for c in docs.columns])
+
+
 def conform_to_mapping(docs: DataFrame, index: str, id_col: str = "id") -> DataFrame:
     """Add ``reason`` (first failed check, else NULL) and ``accepted`` for documents of ``index``.
 

@@ -105,9 +105,12 @@ FROM db_user
 """
 
 
-def conform_review_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    checked = docs.review_rejection_reason(_review_docs(spark, source_dir))
-    return checked.select("id", "name", "accepted", "reason")
+def conform_review_documents(spark: SparkSession, source_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """The verdict on every review document; whole rejected documents are written to ``rejects_path``."""
+    reviews = _review_docs(spark, source_dir)
+    _accepted, rejected = docs.split_conformed(reviews)
+    rejected.write.mode("errorifexists").parquet(rejects_path or new_work_dir(spark, "rejected_reviews"))
+    return docs.review_rejection_reason(reviews).select("id", "name", "accepted", "reason")
 
 
 CONFORM_REVIEW_DOCUMENTS_SQL = f"""
@@ -237,7 +240,8 @@ def build_search_index(spark: SparkSession, source_dir: str, target: str,
                        batch: int = 50_000) -> tuple[DataFrame, DataFrame]:
     """Stage the relational tables, build the three document sets and write bulk files.
 
-    Returns (the indexes' content read back from the bulk files, rejected review documents).
+    Returns (the indexes' content read back from the bulk files, rejected review documents
+    read back from ``<target>/rejected_reviews``).
     """
     staged_dir = f"{target.rstrip('/')}/staging"
     stage_tables(spark, source_dir, staged_dir)
@@ -245,11 +249,16 @@ def build_search_index(spark: SparkSession, source_dir: str, target: str,
     businesses = _biz_docs(spark, staged_dir)
     accepted, rejected = docs.split_conformed(_review_docs(spark, staged_dir))
     bulk = f"{target.rstrip('/')}/bulk"
-    # The three indexes are independent: their bulk files are written by concurrent jobs.
+    rejects = f"{target.rstrip('/')}/rejected_reviews"
+    # The three indexes and the rejects are independent: concurrent jobs write them.
     sets = [(users, "users"), (businesses, "businesses"), (accepted, "reviews")]
-    with ThreadPoolExecutor(max_workers=len(sets)) as pool:
-        list(pool.map(lambda s: write_search_bulk(s[0], s[1], bulk, batch=batch), sets))
-    return read_search_bulk(spark, bulk), rejected
+    with ThreadPoolExecutor(max_workers=len(sets) + 1) as pool:
+        written = [pool.submit(write_search_bulk, docs.cast_to_mapping(found, index), index, bulk, batch=batch)
+                   for found, index in sets]
+        written.append(pool.submit(rejected.write.mode("errorifexists").parquet, rejects))
+        for job in written:
+            job.result()
+    return read_search_bulk(spark, bulk), spark.read.parquet(rejects)
 
 
 def index_search_documents(spark: SparkSession, source_dir: str) -> DataFrame:

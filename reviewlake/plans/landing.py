@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from reviewlake import schemas
 from reviewlake.operators import landing as ld
-from reviewlake.session import new_database
+from reviewlake.session import materialize, new_database
 from reviewlake.sinks.tables import append_table, expose_external_table
 from reviewlake.sources.files import dataset_path, read_raw, scan_delimited, scan_json_array, scan_json_inferred
 
@@ -100,17 +100,18 @@ FROM jl_user
 # --- photos: JSON arrays to a Hive-style delimited table ------------------------------------
 
 
-def land_photos(spark: SparkSession, array_dir: str, table_dir: str) -> tuple[DataFrame, DataFrame]:
+def land_photos(spark: SparkSession, array_dir: str, table_dir: str, rejects_dir: str) -> tuple[DataFrame, DataFrame]:
     """Read photo files holding one JSON array each and land them as a ``\\x01``-delimited table.
 
-    Returns (photo rows read back through the declared photo schema, rejected
-    rows whose caption or label holds a separator or line break).
+    Rows whose caption or label holds a separator or line break are written to
+    ``rejects_dir`` instead. Returns (photo rows read back through the declared
+    photo schema, rejected rows read back).
     """
     photos = scan_json_array(spark, array_dir, schemas.RAW_PHOTO)
     safe, rejects = ld.split_delimited_safe(photos, ["photo_id", "business_id", "caption", "label"])
     ld.to_delimited_lines(safe.select("photo_id", "business_id", "caption", "label")) \
         .write.mode("errorifexists").text(table_dir)
-    return scan_delimited(spark, table_dir, schemas.RAW_PHOTO), rejects
+    return scan_delimited(spark, table_dir, schemas.RAW_PHOTO), materialize(rejects, rejects_dir)
 
 
 # --- schema inference -------------------------------------------------------------------------

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Every action line of a bulk file starts like this.
+ACTION_START = '{"index":{"_index":'
+
 
 def write_documents(docs: DataFrame, path: str, id_col: str = "_id", doc_col: str = "doc") -> None:
     """Save ``(id, doc json)`` rows as JSON lines, one document per line, keyed by ``_id``.
@@ -43,18 +46,16 @@ def write_search_bulk(docs: DataFrame, index: str, target: str, id_col: str = "i
 def read_search_bulk(spark: SparkSession, path: str) -> DataFrame:
     """Apply bulk files as an index would: ``(index_name, doc_id, doc)``, a later action per id wins.
 
-    Each bulk file is read whole (files are bounded by the batch size) so that
-    action and document lines pair up by position.
+    The start of an action line separates the records, so each record holds one
+    action with its document and a large file can be read in several tasks.
+    Quotes inside text values are escaped and cannot look like that start.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
-        F.input_file_name().alias("file"), F.col("value"))
-    lines = files.select("file", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line"))
-    actions = lines.filter(F.col("pos") % 2 == 0).select(
-        "file", (F.col("pos") / 2).cast("long").alias("n"),
-        F.get_json_object("line", "$.index._index").alias("index_name"),
-        F.get_json_object("line", "$.index._id").alias("doc_id"))
-    bodies = lines.filter(F.col("pos") % 2 == 1).select(
-        "file", ((F.col("pos") - 1) / 2).cast("long").alias("n"), F.col("line").alias("doc"))
-    pairs = actions.join(bodies, ["file", "n"])
-    return (pairs.groupBy("index_name", "doc_id")
-            .agg(F.max_by("doc", F.struct("file", "n")).alias("doc")))
+    records = (spark.read.option("recursiveFileLookup", "true").text(path, lineSep=ACTION_START)
+               .select("value", F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
+                                         F.monotonically_increasing_id()).alias("place"))
+               .filter(F.col("value") != ""))
+    action = F.concat(F.lit(ACTION_START), F.substring_index("value", "\n", 1))
+    return (records.select(F.get_json_object(action, "$.index._index").alias("index_name"),
+                           F.get_json_object(action, "$.index._id").alias("doc_id"),
+                           F.split("value", "\n")[1].alias("doc"), "place")
+            .groupBy("index_name", "doc_id").agg(F.max_by("doc", "place").alias("doc")))
