@@ -70,6 +70,43 @@ def top_in_degree(in_deg: DataFrame, k: int = 20) -> DataFrame:
                       .alias("line"))
 
 
+def pagerank(users: DataFrame, work_dir: str, damping: float = 0.85, steps: int = 5, tolerance: float = 1e-3,
+             max_rounds: int = 200) -> DataFrame:
+    """``(user_id, pagerank)``: every friend passes ``damping`` of its rank on, shared among the lists naming it.
+
+    A user's rank is ``1 - damping`` plus what its friends pass on, so ranks are
+    not rescaled. Ranks start at their least value and only rise. Each round
+    takes ``steps`` steps and is written to the shared folder; the last is the
+    one in which no rank rose by more than ``tolerance`` of itself. Raises when
+    ranks do not settle within ``max_rounds``.
+    """
+    spark = users.sparkSession
+    entries = materialize(friend_entries(users).groupBy(F.col("friend_id").alias("src"), F.col("user_id").alias("dst"))
+                          .agg(F.count(F.lit(1)).alias("n")), f"{work_dir}/entries")
+    named = entries.groupBy("src").agg(F.sum("n").alias("lists"))
+    edges = materialize(entries.join(named, "src")
+                        .select("src", "dst", (F.lit(damping) * F.col("n") / F.col("lists")).alias("share")),
+                        f"{work_dir}/edges")
+    least = users.select("user_id", F.lit(1 - damping).alias("pagerank"))
+    previous = f"{work_dir}/ranks-0"
+    ranks = materialize(least, previous)
+    for i in range(1, max_rounds + 1):
+        new = ranks
+        for _ in range(steps):
+            passed = edges.join(new.withColumnRenamed("user_id", "src"), "src").select(
+                F.col("dst").alias("user_id"), (F.col("share") * F.col("pagerank")).alias("pagerank"))
+            new = least.unionByName(passed).groupBy("user_id").agg(F.sum("pagerank").alias("pagerank"))
+        current = f"{work_dir}/ranks-{i}"
+        new = materialize(new, current)
+        settled = (new.join(ranks.withColumnRenamed("pagerank", "before"), "user_id")
+                   .filter(F.col("pagerank") - F.col("before") > tolerance * F.col("pagerank")).isEmpty())
+        remove_own_path(spark, previous)
+        if settled:
+            return new
+        ranks, previous = new, current
+    raise RuntimeError(f"ranks did not settle within {max_rounds} rounds")
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     return (edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
             .filter(F.col("hi") != F.col("lo")).distinct())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.operators import analytics as an
+from reviewlake.operators import recommendations
 from reviewlake.operators.warehouse import explode_checkins, warehouse_tips
 from reviewlake.plans.graph import USER_COMMUNITIES_SQL, communities
 from reviewlake.plans.warehouse import EXPLODE_CHECKINS_SQL
@@ -154,6 +155,27 @@ FROM m LEFT JOIN s ON m.community_id = s.community_id
 """
 
 
+def recommend_from_friends(spark: SparkSession, source_dir: str, k: int = 10, min_stars: int = 4) -> DataFrame:
+    """The businesses that most of each user's friends liked and the user has not reviewed."""
+    return recommendations.recommend_from_friends(
+        read_raw(spark, source_dir, "jl_user"), latest_reviews(spark, source_dir),
+        read_raw(spark, source_dir, "jl_business"), k, min_stars)
+
+
+RECOMMEND_FROM_FRIENDS_SQL = f"""
+WITH r AS ({MERGE_REVIEWS_LATEST_SQL}),
+f AS (SELECT DISTINCT user_id, friend_id FROM (SELECT user_id, unnest(friends) AS friend_id FROM jl_user)
+      WHERE user_id <> friend_id AND friend_id IN (SELECT user_id FROM jl_user)),
+l AS (SELECT DISTINCT user_id, business_id FROM r
+      WHERE stars >= 4 AND business_id IN (SELECT business_id FROM jl_business)),
+c AS (SELECT f.user_id, l.business_id, count(*) AS friends FROM f JOIN l ON l.user_id = f.friend_id GROUP BY 1, 2),
+n AS (SELECT c.* FROM c ANTI JOIN r ON r.user_id = c.user_id AND r.business_id = c.business_id),
+o AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY friends DESC, business_id) AS INTEGER) AS rank FROM n)
+SELECT o.user_id, o.rank, o.business_id, b.name, o.friends
+FROM o JOIN jl_business b ON b.business_id = o.business_id WHERE o.rank <= 10
+"""
+
+
 def business_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-business activity mart over reviews, tips and check-ins."""
     return an.business_activity_summary(read_raw(spark, source_dir, "jl_business"), latest_reviews(spark, source_dir),

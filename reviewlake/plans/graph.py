@@ -50,6 +50,11 @@ def top_in_degree(spark: SparkSession, source_dir: str, k: int = 20) -> DataFram
     return g.top_in_degree(g.in_degrees(_users(spark, source_dir)), k)
 
 
+def user_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of every user in the friend graph."""
+    return g.pagerank(_users(spark, source_dir), new_work_dir(spark, "pagerank"))
+
+
 def communities(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """``(user_id, community_id)`` for every user."""
     vertices, edges = friend_graph(spark, source_dir, work_dir)

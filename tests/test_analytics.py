@@ -18,6 +18,7 @@ CASES = [
     (AN.category_rating_summary, AN.CATEGORY_RATING_SUMMARY_SQL),
     (AN.review_reference_check, AN.REVIEW_REFERENCE_CHECK_SQL),
     (AN.business_activity_summary, AN.BUSINESS_ACTIVITY_SUMMARY_SQL),
+    (AN.recommend_from_friends, AN.RECOMMEND_FROM_FRIENDS_SQL),
 ]
 
 
