@@ -37,8 +37,11 @@ def extract_typed_fields(trees: DataFrame, fields: list[tuple[str, str]] = LANDI
     """Pick top-level fields out of untyped JSON trees (variants), cast to the given types.
 
     A field that is absent or cannot be cast is NULL; the record is kept.
+    A float is the one nearest to the number read as a double.
     """
-    return trees.select(*[F.try_variant_get(F.col(doc_col), f"$.{name}", dtype).alias(name) for name, dtype in fields])
+    return trees.select(*[
+        F.try_variant_get(F.col(doc_col), f"$.{name}", "double" if dtype == "float" else dtype).cast(dtype).alias(name)
+        for name, dtype in fields])
 
 
 def land_reviews(raw: DataFrame) -> DataFrame:

@@ -5,13 +5,16 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake import schemas
+from reviewlake.functions.json import parse_object
 from reviewlake.operators import landing as ld
 from reviewlake.session import materialize, new_database
 from reviewlake.sinks.tables import append_table, expose_external_table
-from reviewlake.sources.files import dataset_path, read_raw, scan_delimited, scan_json_array, scan_json_inferred
+from reviewlake.sources.files import (dataset_path, read_raw, scan_delimited, scan_json_array, scan_json_dynamic,
+                                      scan_json_inferred)
 
 
 def land_business_typed(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
@@ -21,6 +24,20 @@ def land_business_typed(spark: SparkSession, source_dir: str, database: str | No
     return spark.table(f"`{db}`.business")
 
 
+def land_untyped_businesses(spark: SparkSession, json_dir: str, rejects_dir: str,
+                            database: str | None = None) -> DataFrame:
+    """Append businesses picked from untyped JSON lines to ``business`` in the landing database.
+
+    A field that is absent or does not fit its type is NULL. Lines that are not
+    exactly one JSON object are written to ``rejects_dir`` as given.
+    """
+    db = database or new_database(spark, "landing")
+    records = scan_json_dynamic(spark, json_dir).withColumn("doc", parse_object(F.col("value")))
+    append_table(ld.extract_typed_fields(records.filter(F.col("doc").isNotNull())), f"`{db}`.business")
+    records.filter(F.col("doc").isNull()).select("value").write.mode("errorifexists").text(rejects_dir)
+    return spark.table(f"`{db}`.business")
+
+
 def _expose(spark: SparkSession, source_dir: str, entity: str, name: str, database: str | None) -> DataFrame:
     """External table over the raw location (nothing copied) plus the landing view with the narrow types.
 
