@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.calendar import int_slice
 from reviewlake.operators import incremental as inc
 from reviewlake.operators.warehouse import flatten_reviews
-from reviewlake.session import new_work_dir, remove_own_path
+from reviewlake.session import materialize, new_work_dir, remove_own_path
 from reviewlake.sinks.tables import append_table, reload_snapshot
 from reviewlake.sources.files import read_raw
 
@@ -66,13 +66,16 @@ def merge_partitions(spark: SparkSession, delta: DataFrame, table: str, key: str
     scan reads only those partitions.
     """
     current = spark.table(table)
-    delta = with_partitions(delta.select(*columns))
+    staging = new_work_dir(spark, "partition_merge")
+    # The delta is read three times: for its keys, its partitions and the merge.
+    delta = materialize(with_partitions(delta.select(*columns)), f"{staging}/delta")
     keys = delta.select(key).distinct()
     touched = (delta.select(*partition_cols)
                .unionByName(current.join(keys, key, "left_semi").select(*partition_cols))
                .distinct())
     parts = [tuple(r) for r in touched.collect()]
     if not parts:
+        remove_own_path(spark, staging)
         return current
     in_touched = F.lit(False)
     for values in parts:
@@ -82,9 +85,7 @@ def merge_partitions(spark: SparkSession, delta: DataFrame, table: str, key: str
         in_touched = in_touched | match
     affected = current.filter(in_touched)
     merged = with_partitions(inc.merge_by_key(affected, delta, key, rank, columns))
-    staging = new_work_dir(spark, "partition_merge")
-    merged.write.mode("errorifexists").parquet(f"{staging}/rows")
-    staged = spark.read.parquet(f"{staging}/rows")
+    staged = materialize(merged, f"{staging}/rows")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

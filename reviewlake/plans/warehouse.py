@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.operators import warehouse as wh
 from reviewlake.session import new_database, new_work_dir
-from reviewlake.sinks.tables import append_table
+from reviewlake.sinks.tables import append_table, open_database
 from reviewlake.sources.files import dataset_path, read_raw
 
 
@@ -296,15 +296,14 @@ IMPORTERS: dict[str, Callable[[SparkSession, str, str], list[str]]] = {
 def run_import(spark: SparkSession, kind: str, input_dir: str, database: str) -> DataFrame:
     """Run the import named by ``kind`` (case and surrounding blanks ignored) into ``database``.
 
-    Returns one row per table written with the number of rows it holds. An
+    The database lives in the warehouse folder, where later processes find its
+    tables again. Returns one row per table written with the number of rows it holds. An
     unknown kind raises before anything is written.
     """
     key = (kind or "").strip().lower()
     if key not in IMPORTERS:
         raise ValueError(f"unknown import kind {kind!r}; expected one of {sorted(IMPORTERS)}")
-    if not spark.catalog.databaseExists(database):
-        location = new_work_dir(spark, database + ".db")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    open_database(spark, database)
     tables = IMPORTERS[key](spark, input_dir, database)
     return _count_report(spark, database, tables)
 

@@ -91,6 +91,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right below ``path``; none if it does not exist."""
+    fs, hpath = _hadoop_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()) if fs.exists(hpath) else []
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     fs, hpath = _hadoop_path(spark, path)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlake.session import path_exists, remove_own_path
+from reviewlake.session import list_folders, path_exists, remove_own_path
 
 
 def write_parquet(df: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists",
@@ -126,29 +126,55 @@ def expose_external_table(spark: SparkSession, database: str, name: str, path: s
 def reload_snapshot(df: DataFrame, name: str) -> None:
     """Replace table ``name`` by a complete snapshot, adopting the snapshot's (wider) schema.
 
-    The table keeps its location. The new snapshot is written to a staging
-    folder next to the table first, because the snapshot may be derived from
-    the table being replaced.
+    The table keeps its location. The new snapshot is written beside the
+    table first, because it may be derived from the table being replaced. A
+    managed table is then swapped by renaming, so a complete table exists at
+    every moment: under ``name``, or after a crash between the two renames as
+    ``<name>_previous`` and ``<name>_next``. An external table's snapshot
+    stays in its staging folder until it is in place.
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
         save_managed_table(df, name)
         return
+    if _table_provider(spark, name) == "managed":
+        following, previous = (_with_suffix(name, suffix) for suffix in ("_next", "_previous"))
+        save_managed_table(df, following)
+        spark.sql(f"ALTER TABLE {name} RENAME TO {previous}")
+        spark.sql(f"ALTER TABLE {following} RENAME TO {name}")
+        spark.sql(f"DROP TABLE {previous}")
+        return
     location = table_location(spark, name)
     staging = location.rstrip("/") + "__staging"
     if path_exists(spark, staging):
         raise RuntimeError(f"staging folder {staging} already exists")
     df.write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
-    provider = _table_provider(spark, name)
     spark.sql(f"DROP TABLE {name}")
-    if provider == "managed":
-        staged.write.format("parquet").saveAsTable(name)
-    else:
-        staged.write.format("parquet").option("path", location).mode("overwrite").saveAsTable(name)
+    staged.write.format("parquet").option("path", location).mode("overwrite").saveAsTable(name)
     remove_own_path(spark, staging)
 
 
+def _with_suffix(name: str, suffix: str) -> str:
+    """``name``, which may be quoted, with a suffix on its last part."""
+    return f"{name[:-1]}{suffix}`" if name.endswith("`") else name + suffix
+
+
+def open_database(spark: SparkSession, database: str) -> None:
+    """Create ``database`` in the warehouse folder, or find it there again.
+
+    Without a metastore a new process starts with an empty catalog, although
+    the tables of earlier ones still lie in the database's folder. Every
+    folder there whose writing was completed is registered as a Parquet table.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    location = spark.sql(f"DESCRIBE DATABASE `{database}`").filter("info_name = 'Location'").first()["info_value"]
+    for folder in list_folders(spark, location):
+        name = f"`{database}`.`{folder}`"
+        if path_exists(spark, f"{location}/{folder}/_SUCCESS") and not table_exists(spark, name):
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}/{folder}'")
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
     for r in rows:

@@ -47,7 +47,9 @@ def test_pack_and_unpack_round_trip_refuses_escapes(spark, tmp_path):
     restored, refused = cp.unpack_files(spark, archive.select("path", "content").unionByName(bad), str(target))
     assert {r.path for r in restored.collect()} == set(packed)
     assert {r.path for r in refused.collect()} == {"../outside.txt", "/abs.txt", "", "a/../../b"}
-    assert sorted(os.listdir(tmp_path / "restore")) == ["inside"]
+    assert sorted(os.listdir(tmp_path / "restore")) == ["inside", "inside_refused"]
+    written = spark.read.parquet(str(tmp_path / "restore" / "inside_refused"))
+    assert sorted(map(tuple, written.collect())) == [("", 1), ("../outside.txt", 1), ("/abs.txt", 1), ("a/../../b", 1)]
 
 
 def _review(rid, date, stars):
