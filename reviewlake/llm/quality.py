@@ -25,12 +25,14 @@ COMMON_WORDS = {
 CHARACTERS = [r"\p{Ll}+", r"\p{Lu}+", r"\p{N}+", r"\s+"]
 #: Fewer words say nothing certain about repetition or make-up.
 LEAST_WORDS = 50
-#: Words are fewer than characters, so their histogram is steady only in longer texts.
-LEAST_WORDS_TO_COMPARE = 200
+#: Words are fewer than characters, so their histogram is steady only from so many words on.
+STEADY_WORDS = 200
 #: Largest distances of a kept text. They run from 0 (equal) to 1 (nothing in common). Ordinary prose stays below
-#: 0.23 by characters and 0.19 by words.
+#: 0.23 by characters and 0.19 by words. In texts of fewer than ``STEADY_WORDS``, chance adds to the distance by words,
+#: so its limit rises evenly to the second value at ``LEAST_WORDS``.
 MOST_CHARACTER_DISTANCE = 0.28
 MOST_WORD_DISTANCE = 0.21
+MOST_SHORT_WORD_DISTANCE = 0.285
 
 
 def _repeated_words(words: Column) -> Column:
@@ -118,6 +120,11 @@ def distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
+def _most_word_distance(n_words: Column) -> Column:
+    missing = F.greatest(STEADY_WORDS - n_words, F.lit(0)) / (STEADY_WORDS - LEAST_WORDS)
+    return MOST_WORD_DISTANCE + (MOST_SHORT_WORD_DISTANCE - MOST_WORD_DISTANCE) * missing
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """Counts, distances and verdict of every document.
 
@@ -137,7 +144,7 @@ def judge(docs: DataFrame) -> DataFrame:
 
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     near = (F.col("character_distance") <= MOST_CHARACTER_DISTANCE) & (
-        (F.col("n_words") < LEAST_WORDS_TO_COMPARE) | (F.col("word_distance") <= MOST_WORD_DISTANCE))
+        F.col("word_distance") <= _most_word_distance(F.col("n_words")))
     return (measured.withColumn("character_distance", nearest("characters")).withColumn("word_distance", nearest("common"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), (~failed & near).alias("kept"), "character_distance", "word_distance",

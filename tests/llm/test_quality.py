@@ -49,6 +49,20 @@ def test_labelled_texts(spark):
     assert shares[1] > 0.995 and shares.get(0, 0) < 0.6
 
 
+def test_short_tables_are_not_kept(spark):
+    r = random.Random(9)
+
+    def word():
+        return "".join(r.choices("aeiounrst", k=6))
+
+    prose = [" ".join(r.choice(["the", "of", "and", "to", "in"]) if r.random() < 0.2 else word() for _ in range(n))
+             for n in [60, 90, 150, 400] * 10]
+    tables = [" | ".join(word() for _ in range(n)) for n in (30, 50, 90)]
+    kept = {x.doc_id: x.kept for x in quality.judge(documents(spark, prose + tables)).collect()}
+    assert [kept[i] for i in range(len(prose), len(kept))] == [False] * 3
+    assert all(kept[i] for i in range(len(prose)))
+
+
 def test_unknown_languages_and_empty_table(spark):
     text = " ".join(f"word{i}" for i in range(60))
     assert quality.judge(documents(spark, [text], lang=[None])).first().kept
