@@ -1,8 +1,9 @@
 """Secrets in texts, told apart from examples by who else has them.
 
-A key that many owners hold was copied from some manual. A key that a single owner holds looks live. Candidates are
-found in each text, their hashes are counted over the whole corpus by distinct repositories and owners, and the
-counts go back to the documents. Everything runs inside Spark; texts are read once and never shuffled.
+A key that many owners hold was copied from some manual. A key that a single owner holds looks live, also if others
+have copies of the document it stands in. Candidates are found in each text, their hashes are counted over the whole
+corpus by distinct repositories and owners, and the counts go back to the documents. Copies are told by samples of
+their words. Everything runs inside Spark; texts are read once and never shuffled.
 """
 
 from __future__ import annotations
@@ -10,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.llm.expressions import let, words_of
 from reviewlake.llm.texts import read_documents
 from reviewlake.session import materialize, new_work_dir
 
 #: Kind -> (pattern, group with the secret, its least length), in the order in which spans that start together are listed.
-#: The last kind is reported only if a single owner has it, as any long identifier looks like it.
+#: The last kind is not reported if it is an example, as any long identifier looks like it.
 KINDS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
@@ -22,8 +24,12 @@ KINDS = {
     "bare": (r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])(?=[^A-Z]{0,40}[A-Z])(?=[^a-z]{0,40}[a-z])[A-Za-z0-9_-]{24,}", 0, 24),
 }
 BASE = ("assign", "access", "hex")
-#: A candidate of so many owners is an example.
+#: A candidate that so many owners have in documents of their own is an example.
 COPIED_OWNERS = 3
+#: Distinct words that are kept of a text, those of the lowest hashes. Two texts that share half of them are copies.
+SAMPLED_WORDS = 64
+#: Texts of fewer distinct words may be alike by chance, so they are nobody's copies.
+LEAST_WORDS = 5
 
 _FOUND = "array<struct<start:int,rank:int,end:int,secret:binary>>"
 
@@ -50,38 +56,78 @@ def _matches(text: Column, kind: str) -> Column:
         F.array().cast(_FOUND))
 
 
+def _sample(text: Column) -> Column:
+    """Hashes of some of the text's words, the same ones in every copy; none for a very short text."""
+    hashes = F.array_sort(F.array_distinct(F.transform(words_of(text), lambda w: F.xxhash64(w))))
+    return let(hashes, lambda x: F.when(F.size(x) >= LEAST_WORDS, F.slice(x, 1, SAMPLED_WORDS)).otherwise(
+        F.array().cast("array<long>")))
+
+
+def _are_copies(sample: Column, other: Column) -> Column:
+    lowest = F.slice(F.array_sort(F.array_union(sample, other)), 1, SAMPLED_WORDS)
+    shared = F.size(F.array_intersect(lowest, F.array_intersect(sample, other)))
+    return (shared > 0) & (2 * shared >= F.size(lowest))
+
+
 def candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
-    """(row, doc_id, text_hash, repository, owner, found); ``row`` tells repeated rows apart once written."""
+    """(row, doc_id, text_hash, repository, owner, found, sample); ``row`` tells repeated rows apart once written.
+
+    ``sample`` is null for texts without candidates.
+    """
     text = F.coalesce("text", F.lit(""))
+    found = F.array_sort(F.concat(*(_matches(text, kind) for kind in KINDS)))
     return docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"),
         F.col(repository).cast("string").alias("repository"),
         F.col(owner).cast("string").alias("owner"),
-        F.array_sort(F.concat(*(_matches(text, kind) for kind in KINDS))).alias("found"))
+        let(found, lambda x: F.struct(x.alias("found"), F.when(F.size(x) > 0, _sample(text)).alias("sample"))).alias("x"),
+    ).select("row", "doc_id", "text_hash", "repository", "owner", "x.*")
 
 
-def ownership(found: DataFrame) -> DataFrame:
-    """(secret, repositories, owners) over the whole corpus. Every step adds up before it shuffles, so a key that
-    stands in a third of all texts is no heavier than others. A null owner counts as one owner of its own."""
+def origins(found: DataFrame, folder: str) -> DataFrame:
+    """(secret, origins): owners with documents of their own that hold a secret, counted up to ``COPIED_OWNERS``.
+
+    One document of each secret is taken, and with it go its copies and all else of its owner. What is left belongs to
+    further owners, so this is repeated until the count is full.
+    """
+    left = materialize(found.select(F.explode("found.secret").alias("secret"), F.coalesce("owner", F.lit("")).alias("owner"),
+                                    "sample").distinct(), f"{folder}/held")
+    held = left.select("secret").distinct()
+    for i in range(1, COPIED_OWNERS):
+        first = left.groupBy("secret").agg(F.min(F.struct("owner", "sample")).alias("first"))
+        others = left.join(first, "secret").filter(
+            (F.col("owner") != F.col("first.owner")) & ~_are_copies(F.col("sample"), F.col("first.sample")))
+        # Written before it is grouped again, so that Spark may split a key that many texts hold.
+        left = materialize(others.select("secret", "owner", "sample"), f"{folder}/held_{i}")
+        held = held.union(left.select("secret").distinct())
+    return held.groupBy("secret").agg(F.count(F.lit(1)).alias("origins"))
+
+
+def ownership(found: DataFrame, folder: str) -> DataFrame:
+    """(secret, repositories, owners, origins) over the whole corpus. Every step adds up before it shuffles, so a key
+    that stands in a third of all texts is no heavier than others. A null owner counts as one owner of its own."""
     held = found.select("repository", F.coalesce("owner", F.lit("")).alias("owner"),
                         F.explode("found.secret").alias("secret"))
     by_owner = held.distinct().groupBy("secret", "owner").agg(F.count(F.lit(1)).alias("repositories"))
-    return by_owner.groupBy("secret").agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"))
+    counts = by_owner.groupBy("secret").agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"))
+    return counts.join(origins(found, folder), "secret")
 
 
 def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
-    """(doc_id, text_hash, spans) for every row; spans have start, rank in KINDS, end, secret, repositories and owners.
+    """(doc_id, text_hash, spans) for every row; spans have start, rank in KINDS, end, secret, repositories, owners and
+    origins.
 
-    Spans of the base kinds always stay; a bare identifier stays only if a single owner has it. Positions count
-    characters from 0, the end being exclusive. Null and empty texts have no spans; repeated rows stay repeated.
+    ``origins`` are the owners when copies of a document count once, up to ``COPIED_OWNERS``. Spans of the base kinds
+    always stay; a bare identifier goes if it has that many origins. Positions count characters from 0, the end being
+    exclusive. Null and empty texts have no spans; repeated rows stay repeated.
     """
     folder = new_work_dir(docs.sparkSession, "secrets")
     found = materialize(candidates(docs, repository, owner), f"{folder}/candidates")
     some = found.filter(F.size("found") > 0)
     # The join only adds columns, so Spark may split a key that many texts hold.
-    rated = materialize(some.select("row", F.inline("found")).join(ownership(some), "secret"), f"{folder}/rated")
-    spans = (rated.filter((F.col("rank") < len(BASE)) | (F.col("owners") == 1)).groupBy("row")
-             .agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end", "secret", "repositories", "owners")))
+    rated = materialize(some.select("row", F.inline("found")).join(ownership(some, folder), "secret"), f"{folder}/rated")
+    spans = (rated.filter((F.col("rank") < len(BASE)) | (F.col("origins") < COPIED_OWNERS)).groupBy("row")
+             .agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end", "secret", "repositories", "owners", "origins")))
                   .alias("spans")))
     empty = F.array().cast(spans.schema["spans"].dataType)
     return found.select("row", "doc_id", "text_hash").join(spans, "row", "left").select(
@@ -109,7 +155,8 @@ def _written(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document by kind, with all spans as text and a digest of the base ones.
 
-    ``n_live`` and ``n_copied`` are the spans whose secret a single owner has, and those that ``COPIED_OWNERS`` have.
+    ``n_live`` and ``n_copied`` are the spans whose secret a single owner has, and those that ``COPIED_OWNERS`` have;
+    copies of one document count as a single owner.
     """
     return summarize(find_secrets(read_documents(spark, folder)))
 
@@ -124,5 +171,5 @@ def summarize(found: DataFrame) -> DataFrame:
     counts = [of_kind(rank).alias(f"n_{kind}") for rank, kind in enumerate(BASE)]
     base = F.filter("spans", lambda s: s["rank"] < len(BASE))
     return found.select("doc_id", *counts, F.sha2(_written(base), 256).alias("base_sha256"),
-                        _written(F.col("spans")).alias("spans"), number(lambda s: s["owners"] == 1).alias("n_live"),
-                        number(lambda s: s["owners"] >= COPIED_OWNERS).alias("n_copied"))
+                        _written(F.col("spans")).alias("spans"), number(lambda s: s["origins"] == 1).alias("n_live"),
+                        number(lambda s: s["origins"] >= COPIED_OWNERS).alias("n_copied"))

@@ -45,3 +45,19 @@ def test_ownership_separates_examples_from_live_keys(spark):
     assert rows[0].spans == "" and rows[5].spans == "bare:8:32" and rows[6].n_live == 1
     assert rows[7].n_assign == 1 and rows[7].n_copied == 1 and rows[7].n_live == 0 and rows[8].spans == ""
     assert credentials.find_secrets(documents(spark, [])).count() == 0
+
+
+def test_copies_of_a_document_count_as_one_owner(spark):
+    r = random.Random(3)
+
+    def text(key):
+        return " ".join(r.choices("abcdefghijklmnop", k=3) + [f"w{r.randrange(10**6)}" for _ in range(100)] + [key])
+
+    copied, shared, example = "Qw3eRt6yUi9oPa2sDf5gHj8k", "Mn4bVc7xZl1kJh3gFd6sAp9o", "Tg5bNh8mJu2kIl4oPq7wEr1t"  # made-up keys
+    original = text(copied)
+    texts = [original] * 4 + [original.replace(" w", f" edit{i} w", 5) for i in range(4)]
+    texts += [text(shared) for _ in range(2)] + [text(example) for _ in range(3)]
+    sources = [*"abcdefgh", *"ab", *"abc"]
+    got = credentials.summarize(credentials.find_secrets(documents(spark, texts, source=sources))).collect()
+    rows = {x.doc_id: (x.spans.count("bare"), x.n_live, x.n_copied) for x in got}
+    assert [rows[i] for i in range(13)] == [(1, 1, 0)] * 8 + [(1, 0, 0)] * 2 + [(0, 0, 0)] * 3
