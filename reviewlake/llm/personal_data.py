@@ -31,24 +31,29 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ADDRESS = re.compile(r"[^\s<>\"']+")
 #: Addresses that name a person: a login before the host, or a home or profile folder.
-_PERSONAL = re.compile(r"//[^/@\s]+@|/(?:~|@|users?/|people/|profiles?/|in/)[^/\s]|^mailto:[^@\s]+@")
-_ACCOUNT = re.compile(r"(?:[ \t]*(?:no\.?|number|nr\.?|id))?[ \t]*[:#=]?[ \t]*([A-Z]{0,4}[0-9](?:[ -]?[A-Z0-9]){4,33})(?![A-Za-z0-9])")
+_PERSONAL = re.compile(r"//[^/@\s]+@|/(?:~|@|users?/|people/|profiles?/|in/)[^/\s]|^(?i:mailto):[^@\s]+@")
+_ACCOUNT = re.compile(r"(?:[ \t]*(?i:no\.?|number|nr\.?|id))?[ \t]*[:#=]?[ \t]*([A-Z]{0,4}[0-9](?:[ -]?[A-Z0-9]){4,33})(?![A-Za-z0-9])")
 
 
 @functools.cache
 def anchors() -> ahocorasick.Automaton:
+    """What to look for in a text in lower case."""
     automaton = ahocorasick.Automaton()
     for sign, kind in (("@", "email"), ("+", "phone"), *((d, "digits") for d in "0123456789")):
         automaton.add_word(sign, (kind, 1))
     for word in _SCHEMES:
         automaton.add_word(word, ("address", len(word)))
     for cue in _CUES:
-        for word in {cue, cue.capitalize(), cue.upper()}:
-            automaton.add_word(word, ("account", len(word)))
+        automaton.add_word(cue, ("account", len(cue)))
     automaton.make_automaton()
     return automaton
 
 
+def _lowered(text: str) -> str:
+    """The text in lower case, every character in its place; only the dotted capital I would become two."""
+    return text.replace("\u0130", "i").lower()
+
+
 def luhn(digits: str) -> bool:
     odd, even = digits[-1::-2], digits[-2::-2]
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
@@ -62,7 +67,7 @@ def spans(text: str) -> Iterator[tuple[int, int, int]]:
     """(start, place in KINDS, end) of every datum, in the order of its anchor."""
     # Where the search for each kind goes on; what was read once is not read again.
     after = dict.fromkeys(("email", "phone", "digits", "address", "account"), 0)
-    for last, (anchor, size) in anchors().iter(text):
+    for last, (anchor, size) in anchors().iter(_lowered(text)):
         at = last - size + 1
         if at < after[anchor]:
             continue

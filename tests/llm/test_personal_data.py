@@ -49,6 +49,13 @@ def test_addresses_and_accounts(spark):
         ("address", "https://ana:pw@files.example.org/x"), ("account", "1234-5678-90")]
 
 
+def test_cues_in_any_letter_case():
+    # Invented numbers.
+    for cue in ["Customer ID: ", "User ID: ", "user Id ", "Account Number: ", "Account No. ", "ACCOUNT NR. ", "iBan ", "\u0130\u0130 Konto "]:
+        text = f"{cue}12345678 was closed"
+        assert [(text[s:e], personal_data.KINDS[k]) for s, k, e in personal_data.spans(text)] == [("12345678", "account")], cue
+
+
 def test_every_document_gets_its_digest(spark, tmp_path):
     mail = "mail a.b@c.de or 10.0.0.1"
     texts = [*ODD_TEXTS, mail, mail, "@" * 50_000, "1" * 60_000, "a" * 60_000 + "@b"]
