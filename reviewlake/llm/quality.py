@@ -1,8 +1,8 @@
 """Quality rules for texts: length, repetition, and how far a text's make-up is from that of its language.
 
-The make-up is two histograms: kinds of characters, and common words. Each is compared with references, one for each
-language, by Jensen-Shannon distance. The references are the histograms of the whole corpus, so nothing has to be
-known beforehand but the common words. Everything runs inside Spark.
+The make-up is two histograms: kinds of characters, and common words. Both are compared with references, one pair for
+each language, by Jensen-Shannon distance. The common words and the references are counted over the whole corpus, so
+nothing has to be known about a language beforehand. Everything runs inside Spark.
 """
 
 from __future__ import annotations
@@ -14,15 +14,11 @@ from reviewlake.llm.expressions import let, words_of
 from reviewlake.llm.texts import read_documents
 from reviewlake.session import materialize, new_work_dir
 
-#: The most common words of each language.
-COMMON_WORDS = {
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "ist"],
-    "en": ["the", "of", "and", "to", "in", "is", "that", "for", "it", "was"],
-    "es": ["de", "la", "que", "el", "en", "y", "los", "del", "se", "las"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "que"],
-}
-#: Character kinds: lower case, upper case, numbers and blanks; what is left are signs.
-CHARACTERS = [r"\p{Ll}+", r"\p{Lu}+", r"\p{N}+", r"\s+"]
+#: So many of the most common words of a language make its histogram.
+COMMON_WORDS = 10
+#: Character kinds: lower case, upper case, numbers, blanks, and letters without case with their marks; what is left are
+#: signs.
+CHARACTERS = [r"\p{Ll}+", r"\p{Lu}+", r"\p{N}+", r"\s+", r"[\p{L}\p{M}]+"]
 #: Fewer words say nothing certain about repetition or make-up.
 LEAST_WORDS = 50
 #: Words are fewer than characters, so their histogram is steady only from so many words on.
@@ -61,22 +57,32 @@ def _character_counts(text: Column, kinds: list[str] = CHARACTERS) -> Column:
     return let(rest, lambda r: F.concat(F.array(F.length(text) - F.length(r)), _character_counts(r, kinds[1:])))
 
 
-def _common_counts(words: Column) -> Column:
-    """Occurrences of each common word, then of all other words."""
-    common = sorted({w for words in COMMON_WORDS.values() for w in words})
-    lowered = F.transform(F.filter(words, lambda w: F.length(w) <= 4), F.lower)
-    found = F.filter(lowered, lambda w: w.isin(common))
+def common_words(docs: DataFrame) -> dict[str, list[str]]:
+    """The most common words of each language in ``lang``, twice as many as needed.
+
+    The counts behind this order are estimates, too high by a few in 10,000 words at most. So the final choice is left
+    to ``references``, which counts exactly.
+    """
+    words = let(words_of(F.lower("text")), lambda x: F.when(F.size(x) >= LEAST_WORDS, x))
+    top = (docs.filter("lang is not null").select("lang", F.explode(words).alias("word"))
+           .groupBy("lang").agg(F.expr("approx_top_k(word, 100, 20000)").alias("top")))
+    spelled = F.filter(F.col("top.item"), lambda w: w.rlike(r"^[\p{L}\p{M}'\u2019]+$"))
+    return {row["lang"]: row["words"] for row in top.select("lang", F.slice(spelled, 1, 2 * COMMON_WORDS).alias("words")).collect()}
 
-    def each(found: Column) -> Column:
-        def times(word: str) -> Column:
-            return F.size(F.filter(found, lambda w: w == word))
 
-        return F.array(*(times(w) for w in common), F.size(words) - F.size(found))
+def _common_counts(words: Column, common: list[str]) -> Column:
+    """Occurrences of each common word that is there."""
+    longest = max(map(len, common), default=0)
+    lowered = F.transform(F.filter(words, lambda w: F.length(w) <= longest), F.lower)
+
+    def each(found: Column) -> Column:
+        return F.map_from_entries(F.transform(F.array_distinct(found), lambda word: F.struct(
+            word, F.size(F.filter(found, lambda w: w == word)))))
 
-    return let(found, each)
+    return let(F.filter(lowered, lambda w: w.isin(common)), each)
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, common: list[str]) -> DataFrame:
     """Counts that the rules need, one row for each document; the texts are left behind."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -84,7 +90,7 @@ def measure(docs: DataFrame) -> DataFrame:
     def counts(words: Column) -> Column:
         return F.struct(F.size(words).cast("long").alias("n_words"),
                         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-                        _repeated_words(words).alias("n_repeat_words"), _common_counts(words).alias("common"))
+                        _repeated_words(words).alias("n_repeat_words"), _common_counts(words, common).alias("common"))
 
     return docs.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), F.col("lang").alias("language"), let(words_of(text), counts).alias("w"),
@@ -94,16 +100,25 @@ def measure(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "text_hash", "language", "w.*", "n_symbols", "n_dup_lines", "characters")
 
 
-def references(measured: DataFrame) -> dict[str, list[list[float]]]:
-    """Corpus histograms of each language, as shares: a few hundred numbers, however large the corpus."""
-    known = measured.filter(F.col("language").isin(list(COMMON_WORDS)) & (F.col("n_words") >= LEAST_WORDS))
-
-    def sums(name: str, size: int) -> Column:
-        return F.array(*(F.sum(F.get(name, F.lit(i)).cast("double")) for i in range(size))).alias(name)
-
-    n_common = len({w for words in COMMON_WORDS.values() for w in words}) + 1
-    rows = known.groupBy("language").agg(sums("characters", len(CHARACTERS) + 1), sums("common", n_common)).collect()
-    return {name: [[x / (sum(row[name]) or 1) for x in row[name]] for row in rows] for name in ("characters", "common")}
+def references(measured: DataFrame, common: dict[str, list[str]]) -> list[tuple[list[float], list[str], list[float]]]:
+    """(shares of character kinds, common words, their shares and that of all others) of each language in the corpus: a
+    few dozen numbers for each, however large the corpus."""
+    if not common:
+        return []
+    known = measured.filter(F.col("language").isNotNull() & (F.col("n_words") >= LEAST_WORDS))
+    kinds = F.array(*(F.sum(F.get("characters", F.lit(i)).cast("double")) for i in range(len(CHARACTERS) + 1)))
+    totals = known.groupBy("language").agg(kinds.alias("characters"), F.sum("n_words").alias("n_words")).collect()
+    own = F.create_map(*(F.lit(x) for pair in common.items() for x in pair))
+    counted = (known.select("language", F.explode("common").alias("word", "n"))
+               .filter(F.array_contains(F.try_element_at(own, F.col("language")), F.col("word")))
+               .groupBy("language", "word").agg(F.sum("n").alias("n")).collect())
+    found = []
+    for row in totals:
+        most = sorted((-x["n"], x["word"]) for x in counted if x["language"] == row["language"])[:COMMON_WORDS]
+        shares = [-n / row["n_words"] for n, _ in most]
+        found.append(([x / sum(row["characters"]) for x in row["characters"]], [word for _, word in most],
+                      [*shares, 1 - sum(shares)]))
+    return found
 
 
 def _shares(counts: Column) -> Column:
@@ -129,25 +144,37 @@ def judge(docs: DataFrame) -> DataFrame:
     """Counts, distances and verdict of every document.
 
     ``base_failed``: fewer than 50 words, or more than half of them in repeated runs of three. ``kept``: not failed,
-    and close enough to some language in both histograms. The language column only sorts texts into references; it
-    does not decide about a text, so it may be wrong or null. Without any reference no text is too far. Null and
-    empty texts have no words and fail; repeated rows stay repeated.
+    and close enough to some language in both histograms. The distances are those to the language that suits best. The
+    language column only sorts texts into references; it does not decide about a text, so it may be wrong or null.
+    Without any reference no text is too far. Null and empty texts have no words and fail; repeated rows stay repeated.
     """
-    measured = materialize(measure(docs), new_work_dir(docs.sparkSession, "quality"))
-    known = references(measured)
-
-    def nearest(name: str) -> Column:
-        if not known[name]:
-            return F.lit(0.0)
-        return let(_shares(F.col(name).cast("array<double>")), lambda own: F.array_min(F.array(
-            *(distance(own, F.array(*map(F.lit, shares))) for shares in known[name]))))
-
+    common = common_words(docs)
+    every = sorted({word for words in common.values() for word in words})
+    measured = materialize(measure(docs, every), new_work_dir(docs.sparkSession, "quality"))
+    known = references(measured, common)
+    most_word_distance = _most_word_distance(F.col("n_words"))
+
+    def compared(own: Column) -> Column:
+        def with_language(language: Column) -> Column:
+            counts = F.transform(language["words"], lambda w: F.coalesce(F.try_element_at("common", w), F.lit(0)).cast("double"))
+            others = let(counts, lambda x: F.concat(x, F.array(F.col("n_words") - F.aggregate(x, F.lit(0.0), lambda a, n: a + n))))
+            both = F.struct(distance(own, language["characters"]).alias("characters"),
+                            distance(_shares(others), language["shares"]).alias("words"))
+            return let(both, lambda d: F.struct(
+                F.greatest(d["characters"] / MOST_CHARACTER_DISTANCE, d["words"] / most_word_distance).alias("worst"),
+                d["characters"].alias("characters"), d["words"].alias("words")))
+
+        languages = F.array(*(F.struct(F.lit(characters).alias("characters"), F.lit(words).cast("array<string>").alias("words"),
+                                       F.lit(shares).alias("shares")) for characters, words, shares in known))
+        return F.array_min(F.transform(languages, with_language))
+
+    nearest = let(_shares(F.col("characters").cast("array<double>")), compared) if known else F.struct(
+        F.lit(0.0).alias("worst"), F.lit(0.0).alias("characters"), F.lit(0.0).alias("words"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    near = (F.col("character_distance") <= MOST_CHARACTER_DISTANCE) & (
-        F.col("word_distance") <= _most_word_distance(F.col("n_words")))
-    return (measured.withColumn("character_distance", nearest("characters")).withColumn("word_distance", nearest("common"))
+    return (measured.withColumn("nearest", nearest)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    failed.alias("base_failed"), (~failed & near).alias("kept"), "character_distance", "word_distance",
+                    failed.alias("base_failed"), (~failed & (F.col("nearest.worst") <= 1)).alias("kept"),
+                    F.col("nearest.characters").alias("character_distance"), F.col("nearest.words").alias("word_distance"),
                     "text_hash"))
 
 

@@ -63,6 +63,22 @@ def test_short_tables_are_not_kept(spark):
     assert all(kept[i] for i in range(len(prose)))
 
 
+def test_every_language_of_the_corpus_has_a_reference(spark):
+    r = random.Random(10)
+
+    def prose(common, letters, n):
+        return " ".join(r.choice(common) if r.random() < 0.2 else "".join(r.choices(letters, k=6)) for _ in range(n))
+
+    # Invented words between real common ones.
+    languages = {"en": (["the", "of", "and", "to", "in"], "aeiounrst"), "fi": (["ja", "on", "ei", "joka", "mutta"], "aeiouklst"),
+                 "hi": (["के", "में", "है", "और", "से"], "कखगचजतदनपबमरलस")}
+    langs = [name for name in languages for _ in range(20)]
+    texts = [prose(*languages[name], 300) for name in langs]
+    table = " | ".join("".join(r.choices("aeiounrst", k=6)) for _ in range(200))
+    judged = quality.judge(documents(spark, [*texts, table], lang=[*langs, "en"])).collect()
+    assert {x.doc_id for x in judged if not x.kept} == {len(texts)}
+
+
 def test_unknown_languages_and_empty_table(spark):
     text = " ".join(f"word{i}" for i in range(60))
     assert quality.judge(documents(spark, [text], lang=[None])).first().kept
