@@ -1,10 +1,10 @@
 """Near-duplicate documents: HyperMinHash sketches propose links, full sets of word shingles decide on them.
 
-Documents with the same set of shingles are one class, represented by its smallest id. A class is sketched as 128
+Documents with the same set of shingles are one class, named by a hash of that set. A class is sketched as 128
 minima of random hash functions, each stored as its number of leading zeros and ten bits after them. Classes that
 agree in a band of four such registers meet in a bucket. Two steps then find all links without making all pairs:
 
-1. Each class is compared with one hub, the smallest id it meets in any bucket. This joins most copies.
+1. Each class is compared with one hub, the smallest name it meets in any bucket. This joins most copies.
 2. Buckets that still hold several components compare only classes of different ones, in blocks of bounded size.
    The sketches estimate the similarity, corrected for registers that are equal by chance; distances to a shared
    hub rule out more pairs, as Jaccard distance obeys the triangle inequality. A larger sketch, made only for
@@ -114,6 +114,10 @@ def chance(sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
     return zeros(sizes) @ zeros(others).T / (1 << MANTISSA_BITS)
 
 
+def _digest(hashes: np.ndarray) -> bytes | None:
+    return hashlib.blake2b(hashes.tobytes(), digest_size=16).digest() if len(hashes) else None
+
+
 def sketch(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, same: digest of the set, registers, keys: one for each band); null for an empty set."""
 
@@ -132,8 +136,7 @@ def sketch(docs: DataFrame) -> DataFrame:
                         found[i], keys[i] = row.tobytes(), key
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                              pa.binary()),
+                     pa.array([_digest(s) for s in sets], pa.binary()),
                      pa.array(found, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
                     names=["doc_id", "n_shingles", "same", "registers", "keys"])
 
@@ -146,14 +149,15 @@ def _full_sets(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                sets = [shingles(text.as_py() or "") for text in part.column(1)]
+                sets = [shingles(text.as_py() or "") for text in part.column(0)]
                 some = [s if len(s) else np.zeros(1, np.uint64) for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).cast(pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
+                    [pa.array([_digest(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary()),
                      pa.array([r.tobytes() for r in fine_registers(some)], pa.binary())],
-                    names=["id", "hashes", "fine"])
+                    names=["same", "hashes", "fine"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "id long, hashes binary, fine binary")
+    found = docs.select("text").mapInArrow(run, "same binary, hashes binary, fine binary")
+    return found.filter("same is not null").select(F.xxhash64("same").alias("id"), "hashes", "fine")
 
 
 def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -272,18 +276,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near_duplicates")
     sketches = materialize(sketch(docs), f"{folder}/sketches")
-    named = sketches.filter("doc_id is not null and same is not null")
-    classes = materialize(named.groupBy("same").agg(F.min("doc_id").alias("id")), f"{folder}/classes")
-    # Of the rows with a class's smallest id, those of other texts belong to other classes.
-    heads = named.join(classes, (named["same"] == classes["same"]) & (named["doc_id"] == classes["id"]), "left_semi")
-    heads = heads.select(F.col("doc_id").alias("id"), "n_shingles", "registers", "keys").dropDuplicates(["id"])
+    named = sketches.filter("doc_id is not null and same is not null").withColumn("id", F.xxhash64("same"))
+    classes = materialize(named.groupBy("id").agg(F.min("doc_id").alias("doc_id")), f"{folder}/classes")
+    heads = named.join(classes, ["id", "doc_id"], "left_semi").select("id", "n_shingles", "registers", "keys").dropDuplicates(["id"])
     met = heads.select("id", F.posexplode("keys").alias("band", "key"))
     hubs = met.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub < last").drop("last")
     buckets = materialize(met.join(hubs, "key"), f"{folder}/buckets")
 
     first = buckets.groupBy("id").agg(F.min("hub").alias("other"))
     first = materialize(first, f"{folder}/hubs")
-    needed = first.select(F.col("id").alias("doc_id"))
+    needed = classes.join(first, "id", "left_semi").select("doc_id").distinct()
     sets = _full_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")).dropDuplicates(["id"])
     sets = materialize(sets, f"{folder}/sets")
     measured = materialize(_similarities(first.filter("id > other"), sets), f"{folder}/hub_links")
@@ -298,11 +300,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .join(joined, "id").withColumnRenamed("component", "src")
             .join(joined.select(F.col("id").alias("other"), F.col("component").alias("dst")), "other")
             .select("src", "dst"))
-    merged = connected_components(joined.select(F.col("component").alias("id")).distinct(), more, f"{folder}/merged")
-    final = (joined.join(merged.select(F.col("id").alias("component"), F.col("component").alias("merged")), "component")
-             .select("id", "merged"))
-    labelled = classes.join(final, "id", "left").select("same", F.coalesce("merged", "id").alias("component_id"))
-    return (sketches.select("doc_id", "n_shingles", "same").join(labelled, "same", "left")
+    # The texts of one document belong together.
+    several = named.groupBy("doc_id").agg(F.min("id").alias("one"), F.max("id").alias("last")).filter("one < last")
+    texts = named.select("doc_id", "id").join(several.select("doc_id", "one"), "doc_id").select("id", "one").distinct()
+    component = joined.select("id", "component")
+    own = (texts.join(component, "id", "left").join(component.select(F.col("id").alias("one"), F.col("component").alias("dst")), "one", "left")
+           .select(F.coalesce("component", "id").alias("src"), F.coalesce("dst", "one").alias("dst")))
+    own = materialize(own, f"{folder}/own_links")
+    parts = joined.select(F.col("component").alias("id")).union(own.select("src")).distinct()
+    merged = connected_components(parts, more.union(own.filter("src <> dst")), f"{folder}/merged")
+    merged = merged.select(F.col("id").alias("component"), F.col("component").alias("merged"))
+    placed = (classes.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
+              .join(merged, "component", "left").select("id", "doc_id", F.coalesce("merged", "component").alias("merged")))
+    placed = materialize(placed, f"{folder}/placed")
+    least = placed.groupBy("merged").agg(F.min("doc_id").alias("component_id"))
+    labelled = placed.join(least, "merged").select("id", "component_id")
+    return (sketches.select("doc_id", "n_shingles", F.when(F.col("same").isNotNull(), F.xxhash64("same")).alias("id"))
+            .join(labelled, "id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.col("component_id")))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

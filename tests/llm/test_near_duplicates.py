@@ -77,3 +77,12 @@ def test_null_ids_repeated_rows_and_empty_table(spark, tmp_path):
     got = sorted(map(tuple, nd.near_duplicates(docs).collect()), key=str)
     assert got == sorted([(None, 3, None, True), (4, 3, 4, True), (4, 3, 4, True), (None, 1, None, True)], key=str)
     assert nd.near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_every_text_of_a_document_has_its_links(spark):
+    r = random.Random(7)
+    bases = [[f"w{r.randrange(10**6)}" for _ in range(100)] for _ in range(6)]
+    texts = [" ".join(words) for words in bases] + [edited(r, words, 1) for words in bases]
+    got = nd.near_duplicates(documents(spark, texts, doc_id=[5] * 6 + [*range(6, 11), 2])).collect()
+    assert len(got) == 12 and {x.component_id for x in got} == {2}
+    assert [x.doc_id for x in got if x.kept] == [2]
