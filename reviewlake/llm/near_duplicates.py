@@ -4,13 +4,14 @@ Documents with the same set of shingles are one class, named by a hash of that s
 minima of random hash functions, each stored as its number of leading zeros and ten bits after them. Classes that
 agree in a band of four such registers meet in a bucket. Two steps then find all links without making all pairs:
 
-1. Each class is compared with one hub, the smallest name it meets in any bucket. This joins most copies.
+1. Each class is compared with one hub, the one of the smallest document id that it meets in any bucket. This joins most copies.
 2. Buckets that still hold several components compare only classes of different ones, in blocks of bounded size.
    The sketches estimate the similarity, corrected for registers that are equal by chance; distances to a shared
    hub rule out more pairs, as Jaccard distance obeys the triangle inequality. A larger sketch, made only for
    classes that met another, settles most of the rest.
 
-Whatever passes is confirmed on full sets. At a similarity of 0.75, five pairs in a million share no band.
+Whatever passes is confirmed on full sets. Of a million pairs with a similarity of just 0.75, all steps together lose
+seven at most: five share no band, and the estimates drop two.
 """
 
 from __future__ import annotations
@@ -34,11 +35,11 @@ REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 #: Similarity of a link, in hundredths.
 LINKED = 75
-#: An estimate may fall short by this much: four standard deviations at the similarity of a link.
-SLACK = 4 * (0.75 * 0.25 / REGISTERS) ** 0.5
+#: An estimate may fall short by this much: five standard deviations at the similarity of a link.
+SLACK = 5 * (0.75 * 0.25 / REGISTERS) ** 0.5
 #: Registers of one byte each that classes with a bucket get in addition: they tell 0.70 from 0.75.
 FINE = 1024
-FINE_SLACK = 4 * (0.75 * 0.25 / FINE) ** 0.5
+FINE_SLACK = 5 * (0.75 * 0.25 / FINE) ** 0.5
 #: Classes of a bucket that are compared with as many others in one go.
 BLOCK = 1000
 
@@ -278,17 +279,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = materialize(sketch(docs), f"{folder}/sketches")
     named = sketches.filter("doc_id is not null and same is not null").withColumn("id", F.xxhash64("same"))
     classes = materialize(named.groupBy("id").agg(F.min("doc_id").alias("doc_id")), f"{folder}/classes")
-    heads = named.join(classes, ["id", "doc_id"], "left_semi").select("id", "n_shingles", "registers", "keys").dropDuplicates(["id"])
-    met = heads.select("id", F.posexplode("keys").alias("band", "key"))
-    hubs = met.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub < last").drop("last")
-    buckets = materialize(met.join(hubs, "key"), f"{folder}/buckets")
+    heads = named.join(classes, ["id", "doc_id"], "left_semi").select("id", "doc_id", "n_shingles", "registers", "keys").dropDuplicates(["id"])
+    met = heads.select("id", F.struct("doc_id", "id").alias("order"), F.posexplode("keys").alias("band", "key"))
+    hubs = met.groupBy("key").agg(F.min("order").alias("hub"), F.max("order").alias("last")).filter("hub < last").drop("last")
+    buckets = materialize(met.drop("order").join(hubs, "key"), f"{folder}/buckets")
 
-    first = buckets.groupBy("id").agg(F.min("hub").alias("other"))
+    first = buckets.groupBy("id").agg(F.min("hub")["id"].alias("other"))
     first = materialize(first, f"{folder}/hubs")
     needed = classes.join(first, "id", "left_semi").select("doc_id").distinct()
     sets = _full_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")).dropDuplicates(["id"])
     sets = materialize(sets, f"{folder}/sets")
-    measured = materialize(_similarities(first.filter("id > other"), sets), f"{folder}/hub_links")
+    measured = materialize(_similarities(first.filter("id <> other"), sets), f"{folder}/hub_links")
     links = measured.filter(_is_link()).select(F.col("id").alias("src"), F.col("other").alias("dst"))
     joined = materialize(connected_components(first.select("id"), links, f"{folder}/stars"), f"{folder}/joined")
 

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 
@@ -86,3 +87,13 @@ def test_every_text_of_a_document_has_its_links(spark):
     got = nd.near_duplicates(documents(spark, texts, doc_id=[5] * 6 + [*range(6, 11), 2])).collect()
     assert len(got) == 12 and {x.component_id for x in got} == {2}
     assert [x.doc_id for x in got if x.kept] == [2]
+
+
+def test_all_steps_together_lose_few_links():
+    def dropped(registers, slack):
+        """How likely an estimate of so many registers falls short by more, at a similarity of 0.75."""
+        least = math.ceil((0.75 - slack) * registers)
+        return sum(math.comb(registers, i) * 3**i for i in range(least)) / 4**registers
+
+    no_band = (1 - 0.75**nd.ROWS) ** nd.BANDS
+    assert no_band + dropped(nd.REGISTERS, nd.SLACK) + dropped(nd.FINE, nd.FINE_SLACK) < 1e-5
