@@ -1,64 +1,36 @@
 """Ingest files dropped into a landing folder as a stream of line events.
 
-The file source remembers every path it has read in its checkpoint, so a
-file delivered again under the same path adds nothing, and a restarted query
-continues where it stopped. Outputs written from ``foreachBatch`` go to one
-folder per batch id and overwrite it, so a batch replayed after a failure
-replaces its own earlier output instead of adding to it.
+Every path is read once: a file delivered again under the same path adds nothing, and a restarted query continues
+where it stopped (``sources/landing.py``). Outputs written from ``foreachBatch`` go to one folder per batch id and
+overwrite it, so a batch replayed after a failure replaces its own earlier output instead of adding to it. Files that
+are not UTF-8 give no lines; each job writes their ``(path, size)`` to a rejects folder.
 """
 
 from __future__ import annotations
 
 import math
+import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewlake.operators.compaction import file_lines
-from reviewlake.sources.filetree import is_visible, list_files, qualified
-
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# How long the source remembers a path. Files are compared by modification
-# time, so a redelivery within this window is recognised as already read, and
-# older files are skipped. Two centuries reach back before 1970: no file is too old.
-DEFAULT_MAX_FILE_AGE = "73000d"
+from reviewlake.operators.positions import latest_position, readings
+from reviewlake.session import path_exists
+from reviewlake.sources.landing import landed_files
+from reviewlake.sources.lines import lines_and_rejects, read_lines, whole_file_lines
 
 ROLL_BYTES = 134_217_728
 ROLL_SECONDS = 3600
 
 
-def stream_files(spark: SparkSession, watch_dir: str, max_bytes_per_trigger: int | None = None,
-                 max_file_age: str = DEFAULT_MAX_FILE_AGE) -> DataFrame:
-    """Streaming ``(path, content, length)`` of new files below ``watch_dir``; path relative to it.
+def stream_lines(spark: SparkSession, watch_dir: str, checkpoint: str) -> DataFrame:
+    """Streaming lines of new files below ``watch_dir``, and a row without a line for each that is not UTF-8."""
+    return whole_file_lines(spark, watch_dir, landed_files(spark, watch_dir, f"{checkpoint}/landed"))
 
-    Files whose own names start with ``_`` or ``.`` are skipped. Spark's file
-    source cannot see some others; ``unseen_files`` reports them.
-    """
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("recursiveFileLookup", True).option("maxFileAge", max_file_age))
-    if max_bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
-    base = qualified(spark, watch_dir)
-    files = reader.load(watch_dir).select(F.expr(f"substring(path, {len(base) + 2})").alias("path"),
-                                          "content", "length")
-    return files.filter(is_visible(F.col("path")))
-
-
-def unseen_files(spark: SparkSession, watch_dir: str) -> DataFrame:
-    """``(path, size)`` of files that should be ingested but that Spark's file source hides.
-
-    It hides folders whose names start with ``_`` or ``.`` (unless they look
-    like partitions, ``_a=b``) and files still named ``._COPYING_``. Whoever
-    runs a stream should rename what this returns.
-    """
-    path = F.col("path")
-    hidden = path.rlike(r"(^|/)(\.|_[^/=]*/)") | path.endswith("._COPYING_")
-    return list_files(spark, watch_dir).filter(is_visible(path) & hidden)
 
-
-def _trigger(writer, trigger: dict | None, default_seconds: int | None = None):
+def _trigger(writer, trigger: dict | None, default_seconds: float | None = None):
     if trigger:
         return writer.trigger(**trigger)
     if default_seconds:
@@ -66,21 +38,26 @@ def _trigger(writer, trigger: dict | None, default_seconds: int | None = None):
     return writer
 
 
+def _start(rows: DataFrame, write_batch, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Run ``write_batch(lines, rejects, batch_id)`` for each micro-batch; its files are read once for both."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            write_batch(*lines_and_rejects(batch), batch_id)
+        finally:
+            batch.unpersist()
+
+    return _trigger(rows.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), trigger).start()
+
+
 def start_line_ingest(spark: SparkSession, watch_dir: str, sink_dir: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Ingest lines ``(path, line_no, value)`` into ``sink_dir/lines``; non-UTF-8 files into ``sink_dir/rejects``."""
-    def write_batch(files: DataFrame, batch_id: int) -> None:
-        files.persist()
-        try:
-            lines, rejects = file_lines(files)
-            lines.write.mode("overwrite").parquet(f"{sink_dir}/lines/batch_id={batch_id}")
-            rejects.write.mode("overwrite").parquet(f"{sink_dir}/rejects/batch_id={batch_id}")
-        finally:
-            files.unpersist()
+    def write_batch(lines: DataFrame, rejects: DataFrame, batch_id: int) -> None:
+        lines.drop("offset").write.mode("overwrite").parquet(f"{sink_dir}/lines/batch_id={batch_id}")
+        rejects.write.mode("overwrite").parquet(f"{sink_dir}/rejects/batch_id={batch_id}")
 
-    writer = stream_files(spark, watch_dir).writeStream.foreachBatch(write_batch) \
-        .option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return _start(stream_lines(spark, watch_dir, checkpoint), write_batch, checkpoint, trigger)
 
 
 def read_ingested_lines(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -88,30 +65,39 @@ def read_ingested_lines(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def start_compaction(spark: SparkSession, watch_dir: str, out_dir: str, checkpoint: str,
-                     roll_bytes: int = ROLL_BYTES, roll_seconds: int = ROLL_SECONDS, poll_seconds: int = 60,
+                     roll_bytes: int = ROLL_BYTES, roll_seconds: float = ROLL_SECONDS, poll_seconds: float = 60,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Write newly arrived lines as plain text files of at most about ``roll_bytes`` each.
+    """Write newly arrived lines as plain text files of about ``roll_bytes`` each.
 
-    A micro-batch takes at most ``roll_bytes`` of new files and starts as soon
-    as there are any, so output rolls by size when much arrives; its lines are
-    split into ``ceil(batch bytes / roll_bytes)`` files. The folder is looked
-    at every ``poll_seconds``, which may not exceed ``roll_seconds``: no line
-    waits longer than that.
+    The folder is looked at every ``poll_seconds``. New files wait, over as many micro-batches as it takes, until
+    together they hold ``roll_bytes`` or the first of them has waited for ``roll_seconds``; then the lines of all
+    waiting files are written. The list of waiting files is kept in the checkpoint folder, one version per batch. To
+    write what waits at the end of a stream, run it once more with ``roll_seconds=0``.
     """
+    waiting_dir, schema = f"{checkpoint}/waiting", "path string, size long, since double"
+
     def write_batch(files: DataFrame, batch_id: int) -> None:
-        files.persist()
+        waiting = files.select("path", "size", F.lit(time.time()).alias("since"))
+        if path_exists(spark, f"{waiting_dir}/{batch_id - 1}"):
+            waiting = waiting.union(spark.read.schema(schema).parquet(f"{waiting_dir}/{batch_id - 1}"))
+        now = f"{waiting_dir}/{batch_id}"
+        total, since = waiting.agg(F.sum("size"), F.min("since")).first()
+        if total is None or (total < roll_bytes and time.time() - since < roll_seconds):
+            waiting.coalesce(1).write.mode("overwrite").parquet(now)
+            return
+        rows = read_lines(spark, watch_dir, waiting.select("path", "size")).persist(StorageLevel.DISK_ONLY)
         try:
-            total = files.agg(F.sum("length")).first()[0] or 0
-            lines, _rejects = file_lines(files)
-            parts = max(1, math.ceil(total / roll_bytes))
-            (lines.select("value").repartition(parts).write.mode("overwrite")
+            lines, rejects = lines_and_rejects(rows)
+            (lines.select("value").repartition(max(1, math.ceil(total / roll_bytes))).write.mode("overwrite")
              .text(f"{out_dir}/batch_id={batch_id}"))
+            rejects.write.mode("overwrite").parquet(f"{out_dir}_rejects/batch_id={batch_id}")
         finally:
-            files.unpersist()
+            rows.unpersist()
+        waiting.limit(0).write.mode("overwrite").parquet(now)
 
-    writer = stream_files(spark, watch_dir, max_bytes_per_trigger=roll_bytes).writeStream.foreachBatch(write_batch) \
-        .option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger, min(poll_seconds, roll_seconds)).start()
+    files = landed_files(spark, watch_dir, f"{checkpoint}/landed", wake_after=roll_seconds)
+    writer = files.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger, min(poll_seconds, roll_seconds or poll_seconds)).start()
 
 
 def read_compacted(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -125,16 +111,17 @@ def cell_key(path: F.Column, line_no: F.Column) -> F.Column:
 
 def start_cell_ingest(spark: SparkSession, watch_dir: str, store: str, checkpoint: str,
                       family: str = "main", qualifier: str = "event", trigger: dict | None = None) -> StreamingQuery:
-    """Store each line event as a cell ``(row_key, family, qualifier, value)`` in the cell table at ``store``."""
-    def write_batch(files: DataFrame, batch_id: int) -> None:
-        lines, _rejects = file_lines(files)
+    """Store each line event as a cell ``(row_key, family, qualifier, value)`` in the cell table at ``store``.
+
+    Files that are not UTF-8 are listed in ``<store>_rejects``.
+    """
+    def write_batch(lines: DataFrame, rejects: DataFrame, batch_id: int) -> None:
         cells = lines.select(cell_key(F.col("path"), F.col("line_no")).alias("row_key"),
                              F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"), "value")
         cells.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+        rejects.write.mode("overwrite").parquet(f"{store}_rejects/batch_id={batch_id}")
 
-    writer = stream_files(spark, watch_dir).writeStream.foreachBatch(write_batch) \
-        .option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return _start(stream_lines(spark, watch_dir, checkpoint), write_batch, checkpoint, trigger)
 
 
 def read_stream_cells(spark: SparkSession, store: str) -> DataFrame:
@@ -147,20 +134,46 @@ def read_stream_cells(spark: SparkSession, store: str) -> DataFrame:
 def start_fan_out(spark: SparkSession, watch_dir: str, files_out: str, topic: str, topic_out: str,
                   checkpoint_root: str, trigger: dict | None = None,
                   kafka_servers: str | None = None) -> list[StreamingQuery]:
-    """Copy the line stream to plain text files and to a message topic, each sink with its own checkpoint.
+    """Copy the line stream both to plain text files and to a message topic, each sink with its own checkpoint.
 
     With ``kafka_servers`` the topic is a Kafka topic (``key`` = file path,
     ``value`` = line); without, the topic is an append-only Parquet log of
     ``(key, value, topic)`` records at ``topic_out``. Both sinks commit
     through their checkpoints, so each restarts without loss or repeats.
+    A third query lists files that are not UTF-8 in ``<files_out>_rejects``.
     """
-    lines, _rejects = file_lines(stream_files(spark, watch_dir))
-    to_files = lines.select("value").writeStream.format("text").option("path", files_out) \
+    def stream_of(sink: str) -> tuple[DataFrame, DataFrame]:
+        return lines_and_rejects(stream_lines(spark, watch_dir, f"{checkpoint_root}/{sink}"))
+
+    to_files = stream_of("files")[0].select("value").writeStream.format("text").option("path", files_out) \
         .option("checkpointLocation", f"{checkpoint_root}/files")
-    records = lines.select(F.col("path").alias("key"), "value", F.lit(topic).alias("topic"))
+    records = stream_of("topic")[0].select(F.col("path").alias("key"), "value", F.lit(topic).alias("topic"))
     if kafka_servers:
         to_topic = records.writeStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
     else:
         to_topic = records.writeStream.format("parquet").option("path", topic_out)
     to_topic = to_topic.option("checkpointLocation", f"{checkpoint_root}/topic")
-    return [_trigger(to_files, trigger).start(), _trigger(to_topic, trigger).start()]
+    to_rejects = stream_of("rejects")[1].writeStream.format("parquet").option("path", f"{files_out}_rejects") \
+        .option("checkpointLocation", f"{checkpoint_root}/rejects")
+    return [_trigger(to_files, trigger).start(), _trigger(to_topic, trigger).start(), _trigger(to_rejects, trigger).start()]
+
+
+def start_positions(spark: SparkSession, watch_dir: str, table: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Keep the latest known position of each vehicle, as changes in the table folder ``table``.
+
+    The greatest reading of each vehicle is kept as state without a time limit, so a file may come however late: it
+    changes a position only if its reading is the newest. Each micro-batch writes the vehicles that it changed.
+    """
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    lines, _rejects = lines_and_rejects(stream_lines(spark, watch_dir, checkpoint))
+    latest = latest_position(readings(lines))
+    writer = latest.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
+def read_positions(spark: SparkSession, table: str) -> DataFrame:
+    """``(vehicle_id, seen_at, x, y)``: the current position of each vehicle."""
+    return latest_position(spark.read.parquet(table))

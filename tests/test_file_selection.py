@@ -30,10 +30,19 @@ def test_compaction_reads_files_with_visible_names(spark, tmp_path):
     assert [r.path for r in rejects.collect()] == ["bin.dat"]
 
 
-def test_streams_take_old_files_and_report_what_they_cannot_see(spark, tmp_path):
+def test_streams_read_every_visible_file_once(spark, tmp_path):
     root = landing(tmp_path / "in")
-    directory.start_compaction(spark, root, str(tmp_path / "out"), str(tmp_path / "log"), roll_bytes=4,
-                               trigger={"availableNow": True}).awaitTermination()
-    assert sorted(r.value for r in directory.read_compacted(spark, str(tmp_path / "out")).collect()) == ["last\r", "one\rtwo"]
-    assert sorted(r.path for r in directory.unseen_files(spark, root).collect()) == ["_d/a.txt", "x._COPYING_"]
-    assert len(os.listdir(tmp_path / "out")) > 1  # rolled by size
+
+    def ingest() -> list[tuple]:
+        directory.start_line_ingest(spark, root, str(tmp_path / "sink"), str(tmp_path / "log"),
+                                    {"availableNow": True}).awaitTermination()
+        return sorted(tuple(r) for r in directory.read_ingested_lines(spark, str(tmp_path / "sink")).collect())
+
+    first = [("_d/a.txt", 1, "in folder"), ("b.txt", 1, "one\rtwo"), ("b.txt", 2, "last\r"), ("x._COPYING_", 1, "copying")]
+    assert ingest() == first
+    with open(f"{root}/_d/a.txt", "ab") as f:
+        f.write(b"delivered again\n")
+    with open(f"{root}/_d/c.txt", "wb") as f:
+        f.write(b"later\n")
+    assert ingest() == sorted([*first, ("_d/c.txt", 1, "later")])
+    assert [r.path for r in spark.read.parquet(str(tmp_path / "sink/rejects")).collect()] == ["bin.dat"]

@@ -21,25 +21,11 @@ def test_dense_ids_follow_code_point_order(spark, tmp_path_factory, names, parts
     assert got == {n: i + 1 for i, n in enumerate(ordered)}
 
 
-def _py_lines(b: bytes):
-    text = b.decode("utf-8")
-    if text == "":
-        return []
-    if text.endswith("\n"):
-        text = text[:-1]
-    return [x[:-1] if x.endswith("\r") else x for x in text.split("\n")]
-
-
-@SETTINGS
-@given(files=st.lists(st.lists(st.sampled_from(["a", "b,1", "", "\r", "é", "x,y,z", "\n", "\r\n"]), max_size=8)
-                      .map(lambda parts: "".join(parts).encode("utf-8")), min_size=1, max_size=20))
-def test_file_lines_match_python(spark, files):
-    from reviewlake.operators.compaction import file_lines
-    df = spark.createDataFrame([(f"f{i}", f) for i, f in enumerate(files)], "path string, content binary")
-    lines, rejects = file_lines(df)
-    got = sorted((r.path, r.line_no, r.value) for r in lines.collect())
-    exp = sorted((f"f{i}", n + 1, v) for i, f in enumerate(files) for n, v in enumerate(_py_lines(f)))
-    assert got == exp and rejects.count() == 0
+@given(text=st.lists(st.sampled_from(["a", "b,1", "", "\r", "é", "x,y,z", "\n", "\r\n"]), max_size=8).map("".join))
+def test_file_lines_match_python(text):
+    from reviewlake.sources.lines import split_lines
+    *ended, last = text.split("\n")
+    assert split_lines(text.encode()) == [x.removesuffix("\r") for x in ended] + ([last] if last else [])
 
 
 def _py_hours(text):

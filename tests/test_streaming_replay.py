@@ -40,7 +40,7 @@ def test_replayed_batches_leave_outputs_unchanged(spark, tmp_path):
     def run_all():
         _run(sd.start_line_ingest(spark, watch, lines_out, ck["lines"], ONCE))
         _run(sd.start_cell_ingest(spark, watch, cells_out, ck["cells"], trigger=ONCE))
-        _run(sd.start_compaction(spark, watch, text_out, ck["text"], trigger=ONCE))
+        _run(sd.start_compaction(spark, watch, text_out, ck["text"], roll_seconds=0, trigger=ONCE))
 
     run_all()
     _drop(watch, "b/v3.csv", b"v3,2024-01-02 09:00:00,0,0\n")
