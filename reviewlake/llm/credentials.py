@@ -8,6 +8,8 @@ their words. Everything runs inside Spark; texts are read once and never shuffle
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,11 @@ KINDS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
-    "bare": (r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])(?=[^A-Z]{0,40}[A-Z])(?=[^a-z]{0,40}[a-z])[A-Za-z0-9_-]{24,}", 0, 24),
+    "bare": (r"[A-Za-z0-9_-]{24,}", 0, 24),
 }
 BASE = ("assign", "access", "hex")
+#: What a bare key holds, each at least once.
+BARE_SIGNS = ("[0-9]", "[A-Z]", "[a-z]")
 #: A candidate that so many owners have in documents of their own is an example.
 COPIED_OWNERS = 3
 #: Distinct words that are kept of a text, those of the lowest hashes. Two texts that share half of them are copies.
@@ -31,9 +35,25 @@ SAMPLED_WORDS = 64
 #: Texts of fewer distinct words may be alike by chance, so they are nobody's copies.
 LEAST_WORDS = 5
 
+#: Matches of a text that are handled together. Arrays and texts grow by copying, which this keeps short.
+BLOCK = 256
+
 _FOUND = "array<struct<start:int,rank:int,end:int,secret:binary>>"
 
 
+def _blocks(values: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` elements."""
+    starts = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int"))
+    return F.when(F.size(values) > 0, F.transform(starts, lambda i: F.slice(values, i * BLOCK + 1, BLOCK))).otherwise(F.array())
+
+
+def _running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """(before: what stood before each value, all: what there is in the end), starting from 0."""
+    start = F.struct(F.lit(0).alias("all"), F.array().cast("array<int>").alias("before"))
+    return F.aggregate(values, start, lambda s, x: F.struct(
+        add(s["all"], x).alias("all"), F.concat(s["before"], F.array(s["all"])).alias("before")))
+
+
 def _matches(text: Column, kind: str) -> Column:
     """(start, rank, end, hash of the secret) of a kind's matches. Positions follow from the lengths of the pieces
     between matches, which ``split`` gives."""
@@ -48,12 +68,24 @@ def _matches(text: Column, kind: str) -> Column:
         found = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                                  F.unhex(F.sha2(part["secret"], 256)).alias("secret")))
         good = F.length(part["secret"]) >= least  # null for the piece after the last match
+        if kind == "bare":
+            for sign in BARE_SIGNS:
+                good = good & part["secret"].rlike(sign)
         return F.struct(F.coalesce(end, start).alias("at"),
                         F.when(good, F.concat(state["found"], found)).otherwise(state["found"]).alias("found"))
 
     none = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, none, step, lambda s: s["found"])).otherwise(
-        F.array().cast(_FOUND))
+
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(block["found"], lambda f: F.struct(
+            (f["start"] + by).alias("start"), f["rank"], (f["end"] + by).alias("end"), f["secret"]))
+
+    def joined(blocks: Column) -> Column:
+        before = _running(F.transform(blocks, lambda b: b["at"]), lambda total, n: total + n)["before"]
+        return F.flatten(F.zip_with(blocks, before, moved))
+
+    blocks = F.transform(let(parts, _blocks), lambda b: F.aggregate(b, none, step))
+    return F.when(text.rlike(pattern), let(blocks, joined)).otherwise(F.array().cast(_FOUND))
 
 
 def _sample(text: Column) -> Column:
@@ -136,14 +168,27 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
 
 def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """The text with every span replaced; spans that overlap are replaced together."""
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.when(span["start"] < state["at"], F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"), state["text"].alias("text"))).otherwise(
-            F.struct(span["end"].alias("at"), F.concat(state["text"], before, F.lit(mask)).alias("text")))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    return F.aggregate(spans, start, step, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
+    def masked_part(part: Column, block: Column, begin: Column) -> Column:
+        def step(state: Column, span: Column) -> Column:
+            start, end = span["start"] - begin, span["end"] - begin
+            before = F.substring(part, state["at"] + 1, start - state["at"])
+            return F.when(start < state["at"], F.struct(
+                F.greatest(state["at"], end).alias("at"), state["text"].alias("text"))).otherwise(
+                F.struct(end.alias("at"), F.concat(state["text"], before, F.lit(mask)).alias("text")))
+
+        return F.aggregate(block, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step, lambda s: s["text"])
+
+    def up_to_its_last_end(block: Column, begin: Column) -> Column:
+        last = F.array_max(F.transform(block, lambda s: s["end"]))
+        return let(F.substring(text, begin + 1, F.greatest(last - begin, F.lit(0))), lambda part: masked_part(part, block, begin))
+
+    def joined(blocks: Column) -> Column:
+        ends = F.transform(blocks, lambda b: F.array_max(F.transform(b, lambda s: s["end"])))
+        return let(_running(ends, F.greatest), lambda done: F.concat(
+            F.array_join(F.zip_with(blocks, done["before"], up_to_its_last_end), ""),
+            F.substring(text, done["all"] + 1, F.length(text))))
+
+    return F.when(F.size(spans) > 0, let(_blocks(spans), joined)).otherwise(text)
 
 
 def _written(spans: Column) -> Column:

@@ -36,23 +36,28 @@ _TEXTS = 2000
 
 
 @functools.cache
-def _letters() -> tuple[np.ndarray, np.ndarray]:
-    """(lower case, or 0 for what is no letter; place of the script in _NAMES) of every code point."""
-    lower, script = np.zeros(0x110000, np.uint32), np.zeros(0x110000, np.uint8)
+def _letters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(lower case, or 0 for what is no letter; place of the script in _NAMES; whether it marks a letter) by code point."""
+    lower, script, marks = np.zeros(0x110000, np.uint32), np.zeros(0x110000, np.uint8), np.zeros(0x110000, bool)
     for (first, name), (end, _) in zip(SCRIPTS, [*SCRIPTS[1:], (0x110000, "")], strict=True):
         script[first:end] = _NAMES.index(name)
     for i, c in enumerate(map(chr, range(0x110000))):
         if unicodedata.category(c)[0] in "LM":
             lower[i] = ord(small) if len(small := c.lower()) == 1 else i
-    return lower, script
+            marks[i] = unicodedata.category(c)[0] == "M"
+    return lower, script, marks
 
 
 def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(starts of words, ends of words, their scripts, cell of each letter's triple)."""
-    lower, script = _letters()
+    lower, script, marks = _letters()
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     signs = np.zeros(len(codes) + 2, np.uint32)
     signs[1:-1] = lower[codes]
+    marked = marks[codes]
+    if marked.any():  # emoji carry marks too, and those belong to no word
+        bases = np.maximum.accumulate(np.where(marked, 0, np.arange(len(codes))))
+        signs[1:-1][marked & ((signs[1:-1][bases] == 0) | marked[bases])] = 0
     edges = np.flatnonzero((signs[1:] > 0) != (signs[:-1] > 0))
     starts, ends = edges[::2], edges[1::2]
     mixed = signs[:-2] * np.uint32(0x9E3779B1) + signs[1:-1] * np.uint32(0x85EBCA6B) + signs[2:] * np.uint32(0xC2B2AE35)

@@ -34,6 +34,10 @@ _ADDRESS = re.compile(r"[^\s<>\"']+")
 _PERSONAL = re.compile(r"//[^/@\s]+@|/(?:~|@|users?/|people/|profiles?/|in/)[^/\s]|^(?i:mailto):[^@\s]+@")
 _ACCOUNT = re.compile(r"(?:[ \t]*(?i:no\.?|number|nr\.?|id))?[ \t]*[:#=]?[ \t]*([A-Z]{0,4}[0-9](?:[ -]?[A-Z0-9]){4,33})(?![A-Za-z0-9])")
 
+#: Country, check digits and account; the whole is 1 modulo 97.
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
+_YEARS = re.compile(r"(?:19|20)[0-9]{2}(?:[ -](?:19|20)[0-9]{2})*")
+
 
 @functools.cache
 def anchors() -> ahocorasick.Automaton:
@@ -63,6 +67,13 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if c in "0123456789")
 
 
+def _is_account(number: str, named: bool) -> bool:
+    """Whether it can be an account's. ``named``: a sign or a word like "number" led to it; else it may be years."""
+    if _IBAN.fullmatch(joined := number.replace(" ", "")):
+        return int("".join(str(int(c, 36)) for c in joined[4:] + joined[:4])) % 97 == 1
+    return len(_digits(number)) >= 5 and (named or not _YEARS.fullmatch(number))
+
+
 def spans(text: str) -> Iterator[tuple[int, int, int]]:
     """(start, place in KINDS, end) of every datum, in the order of its anchor."""
     # Where the search for each kind goes on; what was read once is not read again.
@@ -102,7 +113,8 @@ def spans(text: str) -> Iterator[tuple[int, int, int]]:
             address = m[0].rstrip(".,;:!?)]}")
             if _PERSONAL.search(address):
                 yield at, 4, at + len(address)
-        elif (m := _ACCOUNT.match(text, last + 1)) and len(_digits(m[1])) >= 5:
+        elif not (at and text[at - 1].isalnum()) and (m := _ACCOUNT.match(text, last + 1)) and _is_account(
+                m[1], named=bool(text[last + 1:m.start(1)].strip())):
             after["account"] = m.end()
             yield m.start(1), 5, m.end(1)
 

@@ -2,6 +2,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from reviewlake.llm import credentials
 from tests.llm.rows import ODD_TEXTS, documents, saved
 
@@ -61,3 +63,30 @@ def test_copies_of_a_document_count_as_one_owner(spark):
     got = credentials.summarize(credentials.find_secrets(documents(spark, texts, source=sources))).collect()
     rows = {x.doc_id: (x.spans.count("bare"), x.n_live, x.n_copied) for x in got}
     assert [rows[i] for i in range(13)] == [(1, 1, 0)] * 8 + [(1, 0, 0)] * 2 + [(0, 0, 0)] * 3
+
+
+def test_bare_keys_are_judged_by_their_own_letters(spark):
+    key = "x" * 45 + "7Q"  # a made-up key whose digit comes late
+    texts = ["id 550e8400-e29b-41d4-a716-446655440000. Then", "see how-to-install-python-3-on-ubuntu by Canonical", f"Key {key} here"]
+    found = credentials.summarize(credentials.find_secrets(documents(spark, texts))).collect()
+    assert sorted((r.doc_id, r.spans) for r in found) == [(0, ""), (1, ""), (2, "bare:4:51")]
+
+
+def test_long_lists_of_secrets(spark, tmp_path):
+    r = random.Random(6)
+    # Made-up checksums and tokens, some of them next to or inside each other, over several blocks of matches.
+    parts = ["".join(r.choices("0123456789abcdef", k=40)) for _ in range(1500)] + ["token=" + "é".join(["ab12cd34" * 4] * 2)] * 300
+    r.shuffle(parts)
+    text = "".join(p + r.choice([" ", "\n", " é ", "; token="]) for p in parts)
+    docs = documents(spark, [text, "nothing", None, "all=secret:" + "f" * 30])
+    found = credentials.find_secrets(docs)
+    rows = docs.join(found, "doc_id").select("doc_id", "text", "spans", credentials.masked(F.col("text"), F.col("spans")).alias("masked"))
+    for row in rows.collect():
+        written = ",".join(f"{list(credentials.KINDS)[s.rank]}:{s.start}:{s.end}" for s in row.spans if s.rank < 3)
+        assert written == plain(row.text or "")
+        want, at = [], 0
+        for s in row.spans:
+            if s.start >= at:
+                want += [row.text[at:s.start], "[secret]"]
+            at = max(at, s.end)
+        assert row.masked == (None if row.text is None else "".join(want) + row.text[at:])

@@ -37,3 +37,11 @@ def test_mixed_scripts_and_odd_rows(spark):
         assert (got[i].lang_pred == "und") == (not any(c.isalpha() for c in text or ""))
     assert languages.learn(documents(spark, [])) is None
     assert languages.identify(documents(spark, ["a"]), None).first().lang_pred == "und"
+
+
+def test_marks_make_no_word(spark):
+    # Invented training texts.
+    scores = languages.learn(documents(spark, ["the cat and the dog"] * 5, lang=["en"] * 5))
+    texts = ["\u2764\ufe0f 123", "\u0301\u0302", "caf\u0065\u0301 \u2764\ufe0f", "\ufe0fa"]
+    found = {r.doc_id: r.lang_pred for r in languages.identify(documents(spark, texts), scores).collect()}
+    assert found == {0: languages.UNKNOWN, 1: languages.UNKNOWN, 2: "en", 3: "en"}

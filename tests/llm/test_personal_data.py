@@ -56,6 +56,16 @@ def test_cues_in_any_letter_case():
         assert [(text[s:e], personal_data.KINDS[k]) for s, k, e in personal_data.spans(text)] == [("12345678", "account")], cue
 
 
+def test_years_and_parts_of_words_are_no_accounts():
+    # GB82 WEST 1234 5698 7654 32 is the usual example of the format; the other numbers are invented.
+    for text, accounts in [("the Taliban 2001-2021 war", []), ("On account 2019 2020 figures", []),
+                           ("Account: 2019 2020 was closed", ["2019 2020"]), ("account 2019-3344 was closed", ["2019-3344"]),
+                           ("IBAN GB82 WEST 1234 5698 7654 32, thanks", ["GB82 WEST 1234 5698 7654 32"]),
+                           ("IBAN GB83 WEST 1234 5698 7654 32, thanks", [])]:
+        found = [text[s:e] for s, k, e in personal_data.spans(text) if personal_data.KINDS[k] == "account"]
+        assert found == accounts, text
+
+
 def test_every_document_gets_its_digest(spark, tmp_path):
     mail = "mail a.b@c.de or 10.0.0.1"
     texts = [*ODD_TEXTS, mail, mail, "@" * 50_000, "1" * 60_000, "a" * 60_000 + "@b"]
