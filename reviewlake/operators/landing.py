@@ -77,6 +77,6 @@ def split_delimited_safe(df: DataFrame, text_cols: list[str]) -> tuple[DataFrame
 
 
 def to_delimited_lines(df: DataFrame, sep: str = "\x01", null_text: str = "\\N") -> DataFrame:
-    """Each row as one delimited text line, NULL written as ``null_text``."""
-    return df.select(F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit(null_text))
+    r"""Each row as one delimited text line, NULL written as ``null_text`` and a backslash as two."""
+    return df.select(F.concat_ws(sep, *[F.coalesce(F.replace(F.col(c).cast("string"), F.lit("\\"), F.lit("\\\\")), F.lit(null_text))
                                         for c in df.columns]).alias("value"))

@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Spark trims what it writes as CSV unless told otherwise, and keys may begin or end with blanks.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def export_graph(nodes: DataFrame, relationships: DataFrame, target: str, mode: str = "errorifexists") -> None:
     """Write node and relationship tables below ``target``."""
-    nodes.select("label", "key").write.mode(mode).option("header", True).csv(f"{target}/nodes")
+    nodes.select("label", "key").write.mode(mode).options(**CSV_OPTIONS).csv(f"{target}/nodes")
     (relationships.select("type", "src_label", "src_key", "dst_label", "dst_key")
-     .write.mode(mode).option("header", True).csv(f"{target}/relationships"))
+     .write.mode(mode).options(**CSV_OPTIONS).csv(f"{target}/relationships"))
 
 
 def friend_graph_tables(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -72,14 +72,14 @@ def scan_delimited(spark: SparkSession, path: str, schema: T.StructType,
                    sep: str = HIVE_FIELD_SEPARATOR, null_value: str = HIVE_NULL) -> DataFrame:
     """Read a delimited text table through a declared schema.
 
-    Fields are split at ``sep`` with no quoting and ``null_value`` reads as NULL,
-    like a Hive text table. Lines are split on executors; files split by size.
+    Fields are split at ``sep`` with no quoting, ``null_value`` reads as NULL and
+    two backslashes as one, like a Hive text table. Lines are split on executors; files split by size.
     """
     parts = F.split(F.col("value"), f"\\Q{sep}\\E", -1)
     cols = []
     for i, field in enumerate(schema.fields):
         raw = F.get(parts, i)
-        value = F.when(raw == F.lit(null_value), F.lit(None)).otherwise(raw)
+        value = F.when(raw == F.lit(null_value), F.lit(None)).otherwise(F.replace(raw, F.lit("\\\\"), F.lit("\\")))
         cols.append(value.try_cast(field.dataType).alias(field.name))
     return spark.read.text(path).select(*cols)
 

@@ -114,3 +114,24 @@ def test_publish_external_table_and_scan(spark, tmp_path):
     write_parquet(df, str(tmp_path / "two"), files=2)
     assert len([f for f in os.listdir(tmp_path / "two") if f.endswith(".parquet")]) == 2
     assert scan_parquet(spark, str(tmp_path / "two")).count() == 30
+
+
+def test_delimited_text_tells_null_from_its_sign(spark, tmp_path):
+    from reviewlake.operators.landing import to_delimited_lines
+    from reviewlake.sources.files import scan_delimited
+    rows = [("a", None), ("b", "\\N"), ("c", ""), ("d", "back\\slash\\\\"), (None, "N")]
+    df = spark.createDataFrame(rows, "k string, v string")
+    to_delimited_lines(df).write.text(str(tmp_path / "t"))
+    assert sorted(map(str, scan_delimited(spark, str(tmp_path / "t"), df.schema).collect())) == sorted(map(str, df.collect()))
+
+
+def test_exported_keys_keep_their_blanks(spark, tmp_path):
+    from reviewlake.sinks.graph import export_graph
+    from reviewlake.sources.graph import load_graph
+    keys = ["a", " a", "a ", 'q"\\,']
+    nodes = spark.createDataFrame([("User", k) for k in keys], "label string, key string")
+    rels = spark.createDataFrame([("FRIEND", "User", k, "User", "a") for k in keys],
+                                 "type string, src_label string, src_key string, dst_label string, dst_key string")
+    export_graph(nodes, rels, str(tmp_path / "g"))
+    loaded = load_graph(spark, str(tmp_path / "g"), "User", ["FRIEND"], "User")
+    assert sorted(r.src_key for r in loaded.collect()) == sorted(keys)
