@@ -308,6 +308,14 @@ def run_import(spark: SparkSession, kind: str, input_dir: str, database: str) ->
     return _count_report(spark, database, tables)
 
 
+def category_sizes(spark: SparkSession, database: str) -> DataFrame:
+    """``(id, description, num_businesses)`` of each category in a database that earlier runs may have filled."""
+    open_database(spark, database)
+    sizes = spark.table(f"`{database}`.business_category").groupBy(F.col("category_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("num_businesses"))
+    return spark.table(f"`{database}`.categories").join(sizes, "id").select("id", "description", "num_businesses")
+
+
 def import_businesses(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     db = _database(spark, database, "warehouse")
     load_businesses(spark, source_dir, db)
