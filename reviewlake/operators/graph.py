@@ -9,7 +9,7 @@ executor costs at most one round.
 
 from __future__ import annotations
 
-import itertools
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -173,112 +173,124 @@ def connected_components(vertex_ids: DataFrame, edges: DataFrame, work_dir: str,
     raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 
-def _fixpoint(state: DataFrame, step, work_dir: str, tag: str, max_rounds: int) -> DataFrame:
-    """Apply ``step`` to ``state`` (which carries a boolean ``changed``) until no row changes.
+def _spread_min(labels: DataFrame, edges: DataFrame, folder: str, steps: int, max_rounds: int) -> DataFrame:
+    """``(id, label)`` after the smallest label has spread along all ``(src, dst)`` edges.
 
-    Every round is written to the shared checkpoint folder and read back: the
-    step reads the state twice, so an unwritten chain of rounds would double
-    the plan each round, and a lost executor recomputes at most one round.
+    Each round takes ``steps`` steps and is written to the shared folder, so a lost executor costs one round.
     """
-    spark = state.sparkSession
-    previous = f"{work_dir}/{tag}-0"
-    state = materialize(state, previous)
+    # With an edge to itself each vertex keeps its label, and a step reads the labels only once.
+    loops = labels.select(F.col("id").alias("src"), F.col("id").alias("dst"))
+    edges = materialize(edges.select("src", "dst").unionByName(loops), f"{folder}/edges")
+    labels = materialize(labels, f"{folder}/0")
     for i in range(1, max_rounds + 1):
-        current = f"{work_dir}/{tag}-{i}"
-        state = materialize(step(state), current)
-        remove_own_path(spark, previous)
-        previous = current
-        if state.filter("changed").isEmpty():
-            return state.drop("changed")
-    raise RuntimeError(f"{tag}: iteration did not settle within {max_rounds} rounds")
+        new = labels
+        for _ in range(steps):
+            new = edges.join(new.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
+                F.min("label").alias("label"))
+        new = materialize(new, f"{folder}/{i}")
+        if new.join(labels.withColumnRenamed("label", "before"), "id").filter("label < before").isEmpty():
+            return new
+        labels = new
+    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
+
+
+def _mark_removable(edges: DataFrame, turn: int) -> DataFrame:
+    """``(src, dst, src_goes, dst_goes)``: which ends a round of ``_contract`` takes out of the graph.
+
+    These are all vertices without an incoming or without an outgoing edge, and of those with a single one as many as
+    have no neighbour that goes as well. A hash that changes with each turn decides between neighbours.
+    """
+    ends = edges.select(F.col("src").alias("id"), F.col("dst").alias("other"), F.lit(0).alias("into"), F.lit(1).alias("out")).unionByName(
+        edges.select(F.col("dst").alias("id"), F.col("src").alias("other"), F.lit(1).alias("into"), F.lit(0).alias("out")))
+    fewest = F.least(F.sum("into"), F.sum("out"))
+    draw = F.when(fewest == 0, -1).when(fewest == 1, F.shiftrightunsigned(F.xxhash64("id", F.lit(turn)), 1))
+    draws = ends.groupBy("id").agg(draw.alias("draw")).filter("draw is not null")
+    lowest = ends.select("id", "other").join(draws.select(F.col("id").alias("other"), F.col("draw").alias("others")), "other").groupBy(
+        "id").agg(F.min("others").alias("others"))
+    going = draws.join(lowest, "id", "left").filter("draw = -1 or others is null or draw < others").select("id")
+
+    def goes(end: str) -> DataFrame:
+        return going.select(F.col("id").alias(end), F.lit(True).alias(f"{end}_goes"))
 
+    return edges.join(goes("src"), "src", "left").join(goes("dst"), "dst", "left").select(
+        "src", "dst", F.coalesce("src_goes", F.lit(False)).alias("src_goes"), F.coalesce("dst_goes", F.lit(False)).alias("dst_goes"))
 
-def _propagate_min(labels: DataFrame, edges: DataFrame, work_dir: str, tag: str, max_rounds: int) -> DataFrame:
-    """Spread the smallest label along directed ``(src, dst)`` edges until nothing changes.
 
-    ``labels`` is ``(id, label)``; only vertices whose label changed in the
-    last round send messages, so late rounds touch few rows.
+def _contract(edges: DataFrame, folder: str) -> tuple[DataFrame, list[DataFrame]]:
+    """The graph without its thin parts, and the marked edges of each round, from which they are put back.
+
+    Edges that led through a vertex are joined, so all others reach each other as before. A third of a path goes in
+    each round, whatever its length. What is left has two edges or more in and out of every vertex.
+    """
+    rounds: list[DataFrame] = []
+    while True:
+        marked = materialize(_mark_removable(edges, len(rounds)), f"{folder}/marked-{len(rounds)}")
+        if marked.filter("src_goes or dst_goes").isEmpty():
+            return edges, rounds
+        rounds.append(marked)
+        into = marked.filter("dst_goes").select("src", F.col("dst").alias("via"))
+        out = marked.filter("src_goes").select(F.col("src").alias("via"), "dst")
+        joined = into.join(out, "via").filter("src <> dst").select("src", "dst")
+        edges = materialize(marked.filter("not src_goes and not dst_goes").select("src", "dst").union(joined).distinct(),
+                            f"{folder}/edges-{len(rounds)}")
+
+
+def _put_back(marked: DataFrame, components: DataFrame) -> DataFrame:
+    """``(id, component)`` of vertices taken out in one round that lie on a cycle.
+
+    Such a vertex has a neighbour before it and one after it in the same component, and belongs there too.
     """
-    def step(state: DataFrame) -> DataFrame:
-        frontier = state.filter("changed").select(F.col("id").alias("src"), "label")
-        offers = (frontier.join(edges, "src").groupBy(F.col("dst").alias("id"))
-                  .agg(F.min("label").alias("offer")))
-        return (state.join(offers, "id", "left")
-                .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                        F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed")))
-    return _fixpoint(labels.withColumn("changed", F.lit(True)), step, work_dir, tag, max_rounds)
-
-
-def _trim(live: DataFrame, edges: DataFrame) -> DataFrame:
-    """Vertices with no incoming or no outgoing live edge: each is a strong component of its own."""
-    with_in = edges.select(F.col("dst").alias("id")).distinct()
-    with_out = edges.select(F.col("src").alias("id")).distinct()
-    on_cycle_candidates = live.join(with_in, "id", "left_semi").join(with_out, "id", "left_semi")
-    return live.join(on_cycle_candidates, "id", "left_anti")
-
-
-def strong_components(vertex_ids: DataFrame, edges: DataFrame, work_dir: str,
-                                  max_rounds: int = 10_000) -> DataFrame:
+    near = marked.filter("dst_goes").select(F.col("dst").alias("id"), F.col("src").alias("other"), F.lit(1).alias("into")).union(
+        marked.filter("src_goes").select(F.col("src").alias("id"), F.col("dst").alias("other"), F.lit(0).alias("into")))
+    known = components.select(F.col("id").alias("other"), "component")
+    return near.join(known, "other", "left").groupBy("id", F.coalesce("component", "other").alias("component")).agg(
+        F.min("into").alias("out"), F.max("into").alias("into")).filter("into = 1 and out = 0").select("id", "component")
+
+
+def strong_components(vertex_ids: DataFrame, edges: DataFrame, work_dir: str, steps: int = 4,
+                      max_rounds: int = 10_000) -> DataFrame:
     """``(id, component)``: component = smallest vertex id of the strongly connected component.
 
-    Forward-backward colouring (Orzan 2004): the smallest id that reaches a
-    vertex is its colour; the vertex whose id equals a colour reaches back to
-    exactly its own component inside that colour. Found components are
-    removed and the rest is coloured again. Before each colouring, vertices
-    that cannot lie on a cycle are trimmed until none is left. The method is
-    the same for every size. Raises if it does not settle.
+    Thin parts of the graph are contracted first, in a number of rounds that
+    grows with the logarithm of a path's length. The rest is coloured (Orzan
+    2004): the smallest id that reaches a vertex is its colour, and the vertices
+    of a colour that reach the vertex of that id are its component. Found
+    components are removed, and what is left is contracted and coloured again.
+    At the end the contracted vertices are put back, the last ones first. The
+    method is the same for every size. Raises if it does not settle.
     """
-    live_edges = materialize(edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct(),
-                             f"{work_dir}/edges-0")
-    live = materialize(vertex_ids.select("id"), f"{work_dir}/live-0")
-    found = None
-    for it in range(1, max_rounds + 1):
-        for turn in itertools.count():
-            # Vertices that cannot lie on a cycle are their own components; without them others may follow.
-            trimmed = materialize(_trim(live, live_edges).select("id", F.col("id").alias("component")),
-                                  f"{work_dir}/trimmed-{it}-{turn}")
-            found = trimmed if found is None else found.unionByName(trimmed)
-            if trimmed.isEmpty():
-                break
-            live = materialize(live.join(trimmed, "id", "left_anti"), f"{work_dir}/untrimmed-{it}-{turn}")
-            live_edges = materialize(
-                live_edges.join(trimmed.select(F.col("id").alias("src")), "src", "left_anti")
-                .join(trimmed.select(F.col("id").alias("dst")), "dst", "left_anti"),
-                f"{work_dir}/untrimmed-edges-{it}-{turn}")
-        if live.isEmpty():
-            return found
-        colours = _propagate_min(live.select("id", F.col("id").alias("label")), live_edges, work_dir,
-                                 f"fwd{it}", max_rounds)
-        # Keep only edges inside one colour; components never cross colours.
-        coloured = (live_edges.join(colours.select(F.col("id").alias("src"), F.col("label").alias("c1")), "src")
-                    .join(colours.select(F.col("id").alias("dst"), F.col("label").alias("c2")), "dst")
-                    .filter(F.col("c1") == F.col("c2")).select("src", "dst", F.col("c1").alias("colour")))
-        coloured = materialize(coloured, f"{work_dir}/coloured-{it}")
-        # Backward search from each root (id == colour) along reversed edges, inside its colour.
-        seeds = colours.select("id", F.when(F.col("id") == F.col("label"), F.col("label")).alias("root"))
-        reached = _propagate_reach(seeds, coloured, work_dir, f"bwd{it}", max_rounds)
-        done = reached.filter(F.col("root").isNotNull()).select("id", F.col("root").alias("component"))
-        done = materialize(done, f"{work_dir}/done-{it}")
-        found = found.unionByName(done)
-        live = materialize(live.join(done, "id", "left_anti"), f"{work_dir}/live-{it}")
-        if live.isEmpty():
-            return found
-        live_edges = materialize(
-            coloured.join(done.select(F.col("id").alias("src")), "src", "left_anti")
-            .join(done.select(F.col("id").alias("dst")), "dst", "left_anti").select("src", "dst"),
-            f"{work_dir}/edges-{it}")
-    raise RuntimeError(f"strong components did not settle within {max_rounds} rounds")
-
-
-def _propagate_reach(seeds: DataFrame, coloured: DataFrame, work_dir: str, tag: str, max_rounds: int) -> DataFrame:
-    """Mark every vertex that reaches its colour's root, walking edges backwards within the colour."""
-    back = coloured.select(F.col("dst").alias("id"), F.col("src").alias("prev"), "colour")
-
-    def step(state: DataFrame) -> DataFrame:
-        frontier = state.filter("changed").select("id", "root")
-        offers = (frontier.join(back, "id").filter(F.col("colour") == F.col("root"))
-                  .select(F.col("prev").alias("id"), F.col("root").alias("offer")).distinct())
-        return (state.join(offers, "id", "left")
-                .select("id", F.coalesce("root", "offer").alias("root"),
-                        (F.col("root").isNull() & F.col("offer").isNotNull()).alias("changed")))
-    return _fixpoint(seeds.withColumn("changed", F.col("root").isNotNull()), step, work_dir, tag, max_rounds)
+    spark = vertex_ids.sparkSession
+    left = materialize(edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct(), f"{work_dir}/edges")
+    contracted: list[DataFrame] = []
+    found = [materialize(spark.createDataFrame([], "id long, component long"), f"{work_dir}/found")]
+
+    def all_found() -> DataFrame:
+        return functools.reduce(DataFrame.unionByName, found)
+
+    for turn in range(max_rounds):
+        left, rounds = _contract(left, f"{work_dir}/contract-{turn}")
+        contracted += rounds
+        if left.isEmpty():
+            break
+        ids = left.select(F.col("src").alias("id")).distinct()
+        colours = _spread_min(ids.select("id", F.col("id").alias("label")), left, f"{work_dir}/colour-{turn}", steps, max_rounds)
+        # Components never cross colours.
+        inside = materialize(
+            left.join(colours.select(F.col("id").alias("src"), F.col("label").alias("colour")), "src")
+            .join(colours.select(F.col("id").alias("dst"), F.col("label").alias("other")), "dst")
+            .filter("colour = other").select("src", "dst"), f"{work_dir}/inside-{turn}")
+        start = colours.select("id", (F.col("id") != F.col("label")).cast("int").alias("label"))
+        back = inside.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        reaching = _spread_min(start, back, f"{work_dir}/back-{turn}", steps, max_rounds).filter("label = 0").select("id")
+        done = materialize(colours.join(reaching, "id").select("id", F.col("label").alias("component")), f"{work_dir}/done-{turn}")
+        found.append(done)
+        left = materialize(inside.join(done.select(F.col("id").alias("src")), "src", "left_anti")
+                           .join(done.select(F.col("id").alias("dst")), "dst", "left_anti"), f"{work_dir}/left-{turn}")
+    else:
+        raise RuntimeError(f"strong components did not settle within {max_rounds} rounds")
+    for i, marked in enumerate(reversed(contracted)):
+        found.append(materialize(_put_back(marked, all_found()), f"{work_dir}/back-{i}-found"))
+    labelled = materialize(vertex_ids.select("id").join(all_found(), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("label")), f"{work_dir}/labels")
+    smallest = labelled.groupBy("label").agg(F.min("id").alias("component"))
+    return labelled.join(smallest, "label").select("id", "component")

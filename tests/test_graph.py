@@ -100,3 +100,14 @@ def test_strong_components_match_tarjan(spark, tmp_path, seed):
     out = strong_components(v, e, str(tmp_path))
     got = {r.id: r.component for r in out.collect()}
     assert got == _tarjan_min(n, edges)
+
+
+def test_long_path_and_long_cycle_settle_in_few_rounds(spark, tmp_path):
+    from reviewlake.operators.graph import strong_components
+    n = 10_000
+    path = [(i, i + 1) for i in range(1, n)]
+    cycle = [(n + i, n + (i + 7) % n) for i in range(n)]  # 7 and 10,000 have no common divisor, so all lie on one cycle
+    e = spark.createDataFrame([*path, *cycle], "src long, dst long")
+    got = strong_components(spark.range(1, 2 * n), e, str(tmp_path)).filter("component <> id").groupBy("component").count().collect()
+    assert [tuple(r) for r in got] == [(n, n - 1)]
+    assert sum(1 for p in (tmp_path / "contract-0").iterdir() if p.name.startswith("marked")) < 40
