@@ -173,6 +173,10 @@ def connected_components(vertex_ids: DataFrame, edges: DataFrame, work_dir: str,
     raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 
+#: Rounds of a contraction that are undone before the result is written.
+PUT_BACK = 3
+
+
 def _spread_min(labels: DataFrame, edges: DataFrame, folder: str, steps: int, max_rounds: int) -> DataFrame:
     """``(id, label)`` after the smallest label has spread along all ``(src, dst)`` edges.
 
@@ -216,16 +220,18 @@ def _mark_removable(edges: DataFrame, turn: int) -> DataFrame:
         "src", "dst", F.coalesce("src_goes", F.lit(False)).alias("src_goes"), F.coalesce("dst_goes", F.lit(False)).alias("dst_goes"))
 
 
-def _contract(edges: DataFrame, folder: str) -> tuple[DataFrame, list[DataFrame]]:
+def _contract(edges: DataFrame, folder: str, worth: float = 0.03) -> tuple[DataFrame, list[DataFrame]]:
     """The graph without its thin parts, and the marked edges of each round, from which they are put back.
 
     Edges that led through a vertex are joined, so all others reach each other as before. A third of a path goes in
-    each round, whatever its length. What is left has two edges or more in and out of every vertex.
+    each round, whatever its length. The last round is one that touches a smaller share of the edges than ``worth``;
+    thin parts that are left come up again once the components of the rest are out of the way.
     """
     rounds: list[DataFrame] = []
     while True:
         marked = materialize(_mark_removable(edges, len(rounds)), f"{folder}/marked-{len(rounds)}")
-        if marked.filter("src_goes or dst_goes").isEmpty():
+        touched, total = marked.agg(F.count_if(F.col("src_goes") | F.col("dst_goes")), F.count("*")).first()
+        if touched <= worth * total:
             return edges, rounds
         rounds.append(marked)
         into = marked.filter("dst_goes").select("src", F.col("dst").alias("via"))
@@ -288,8 +294,12 @@ def strong_components(vertex_ids: DataFrame, edges: DataFrame, work_dir: str, st
                            .join(done.select(F.col("id").alias("dst")), "dst", "left_anti"), f"{work_dir}/left-{turn}")
     else:
         raise RuntimeError(f"strong components did not settle within {max_rounds} rounds")
-    for i, marked in enumerate(reversed(contracted)):
-        found.append(materialize(_put_back(marked, all_found()), f"{work_dir}/back-{i}-found"))
+    while contracted:
+        known, last = all_found(), []
+        for marked in reversed(contracted[-PUT_BACK:]):
+            last.append(_put_back(marked, functools.reduce(DataFrame.unionByName, last, known)))
+        found.append(materialize(functools.reduce(DataFrame.unionByName, last), f"{work_dir}/put-back-{len(contracted)}"))
+        del contracted[-PUT_BACK:]
     labelled = materialize(vertex_ids.select("id").join(all_found(), "id", "left").select(
         "id", F.coalesce("component", "id").alias("label")), f"{work_dir}/labels")
     smallest = labelled.groupBy("label").agg(F.min("id").alias("component"))
