@@ -52,10 +52,11 @@ def count_words(docs: DataFrame, least_length: int = 7, least_count: int = 2) ->
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
+        long_enough = re.compile(f"{LETTERS.pattern[:-1]}{{{least_length},}}")
         for batch in batches:
             for text in batch.column(0):
                 lowered = (text.as_py() or "").encode().lower().decode()  # bytes know only the letters A to Z
-                counts.update(w for w in map(re.Match.group, LETTERS.finditer(lowered)) if len(w) >= least_length)
+                counts.update(map(re.Match.group, long_enough.finditer(lowered)))
                 if len(counts) > COUNTED:
                     yield batch_of(counts)
                     counts.clear()
