@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.operators import analytics as an
-from reviewlake.operators import recommendations
+from reviewlake.operators import bursts, recommendations, triangles
 from reviewlake.operators.warehouse import explode_checkins, warehouse_tips
 from reviewlake.plans.graph import USER_COMMUNITIES_SQL, communities
 from reviewlake.plans.warehouse import EXPLODE_CHECKINS_SQL
@@ -194,3 +194,35 @@ SELECT b.business_id, b.name, b.city, b.state, coalesce(r.reviews, 0) AS reviews
 FROM jl_business b LEFT JOIN r ON r.business_id = b.business_id LEFT JOIN t ON t.business_id = b.business_id
 LEFT JOIN c ON c.business_id = b.business_id
 """
+
+
+def friend_triangles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return triangles.friend_triangles(read_raw(spark, source_dir, "jl_user"), new_work_dir(spark, "triangles"))
+
+
+FRIEND_TRIANGLES_SQL = """
+WITH listed AS (SELECT user_id AS a, unnest(friends) AS b FROM jl_user),
+known AS (SELECT a, b FROM listed WHERE a <> b AND b IN (SELECT user_id FROM jl_user)),
+pairs AS (SELECT a, b FROM known UNION SELECT b, a FROM known),
+friends AS (SELECT a, count(*) AS friends FROM pairs GROUP BY a),
+found AS (SELECT x.a, count(*) AS triangles FROM pairs x JOIN pairs y ON x.a = y.a AND x.b < y.b
+          JOIN pairs z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT u.user_id, coalesce(f.friends, 0) AS friends, coalesce(t.triangles, 0) AS triangles,
+       CASE WHEN f.friends > 1 THEN coalesce(t.triangles, 0) / (f.friends * (f.friends - 1) / 2) END AS clustering
+FROM jl_user u LEFT JOIN friends f ON f.a = u.user_id LEFT JOIN found t ON t.a = u.user_id
+"""
+
+
+def review_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bursts.review_bursts(read_raw(spark, source_dir, "db_review"), new_work_dir(spark, "bursts"))
+
+
+REVIEW_BURSTS_SQL = """
+WITH ordered AS (SELECT *, date - lag(date) OVER (PARTITION BY business_id ORDER BY date) AS pause
+                 FROM db_review WHERE date IS NOT NULL),
+runs AS (SELECT *, count(*) FILTER (WHERE pause IS NULL OR pause > 2592000000)
+                   OVER (PARTITION BY business_id ORDER BY date) AS run FROM ordered)
+SELECT business_id, min(date) AS first_date, max(date) AS last_date, count(*) AS reviews,
+       count(DISTINCT user_id) AS users, avg(stars) AS avg_stars
+FROM runs GROUP BY business_id, run HAVING count(*) >= 3
+"""

@@ -19,6 +19,8 @@ CASES = [
     (AN.review_reference_check, AN.REVIEW_REFERENCE_CHECK_SQL),
     (AN.business_activity_summary, AN.BUSINESS_ACTIVITY_SUMMARY_SQL),
     (AN.recommend_from_friends, AN.RECOMMEND_FROM_FRIENDS_SQL),
+    (AN.friend_triangles, AN.FRIEND_TRIANGLES_SQL),
+    (AN.review_bursts, AN.REVIEW_BURSTS_SQL),
 ]
 
 
@@ -85,3 +87,36 @@ def test_sample_users(spark, dataset):
 def test_community_review_summary(spark, dataset):
     sql = AN.COMMUNITY_REVIEW_SUMMARY_SQL
     assert_same(AN.community_review_summary(spark, dataset), dataset, sql)
+
+
+def test_bursts_of_a_busy_business_span_tasks(spark, tmp_path):
+    import random
+    from reviewlake.operators.bursts import review_bursts
+    r = random.Random(9)
+    rows = [(r.choice("aaaab"), r.choice([None, *range(0, 4000, 3)]), r.choice("uvwxyz"), r.choice([None, 1, 2, 5])) for _ in range(900)]
+    want, runs = {}, {}
+    for business, date, user, stars in sorted((x for x in rows if x[1] is not None), key=lambda x: x[:2]):
+        first, last = runs.get(business, (None, None))
+        runs[business] = first, last = (date if last is None or date - last > 12 else first), date
+        want.setdefault((business, first), []).append((date, user, stars))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that small ranges are not merged
+    try:
+        table = spark.createDataFrame(rows, "business_id string, date long, user_id string, stars long").repartition(5)
+        got = {(b.business_id, b.first_date): b for b in review_bursts(table, str(tmp_path), 12, 3).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    want = {k: x for k, x in want.items() if len(x) >= 3}
+    assert got.keys() == want.keys() and len(want) > 20
+    for key, run in want.items():
+        stars = [s for _, _, s in run if s is not None]
+        b = got[key]
+        assert (b.last_date, b.reviews, b.users) == (run[-1][0], len(run), len({u for _, u, _ in run}))
+        assert b.avg_stars is None if not stars else math.isclose(b.avg_stars, sum(stars) / len(stars))
+
+
+def test_triangles_of_a_small_graph(spark, tmp_path):
+    from reviewlake.operators.triangles import friend_triangles
+    rows = [("a", ["b", "c", "b", None, "a", "nobody"]), ("b", ["c"]), ("c", None), ("d", ["a"]), ("e", [])]
+    got = friend_triangles(spark.createDataFrame(rows, "user_id string, friends array<string>"), str(tmp_path)).collect()
+    assert sorted(map(tuple, got), key=lambda x: x[0]) == [
+        ("a", 3, 1, 1 / 3), ("b", 2, 1, 1.0), ("c", 2, 1, 1.0), ("d", 1, 0, None), ("e", 0, 0, None)]
