@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.calendar import int_slice
 from reviewlake.operators import incremental as inc
+from reviewlake.operators.history import first_history, next_history
 from reviewlake.operators.warehouse import flatten_reviews
-from reviewlake.session import materialize, new_work_dir, remove_own_path
-from reviewlake.sinks.tables import append_table, reload_snapshot
+from reviewlake.plans.warehouse import load_reviews, load_tips, load_users
+from reviewlake.session import materialize, new_database, new_work_dir, remove_own_path
+from reviewlake.sinks.tables import append_table, reload_snapshot, save_managed_table, table_exists
 from reviewlake.sources.files import read_raw
 
 
@@ -129,3 +132,53 @@ def reload_business_snapshot(spark: SparkSession, snapshot: DataFrame, table: st
     """Replace ``table`` by a complete business snapshot, widening its schema as needed."""
     reload_snapshot(snapshot, table)
     return spark.table(table)
+
+
+def load_snapshot(spark: SparkSession, snapshot: DataFrame, table: str, key: str, date: datetime.date) -> DataFrame:
+    """Load a complete snapshot into the history table ``table``, which is created when absent, and return the table."""
+    if table_exists(spark, table):
+        reload_snapshot(next_history(spark.table(table), snapshot, key, date), table)
+    else:
+        save_managed_table(first_history(snapshot, date), table)
+    return spark.table(table)
+
+
+#: Warehouse tables with their columns that name users.
+USER_COLUMNS = {"user": ["user_id"], "user_friends": ["user_id", "friend_id"], "review": ["user_id"], "tip": ["user_id"]}
+
+
+def erase_users(spark: SparkSession, ids: DataFrame, database: str) -> DataFrame:
+    """Remove every row that names one of the users in ``ids`` (column ``user_id``) from the warehouse tables.
+
+    Each table is written anew without them and swapped in, so no data file
+    still holds an erased id. Returns ``(table_name, erased, kept)``.
+    """
+    ids, report = ids.select("user_id").distinct(), []
+    for name, columns in USER_COLUMNS.items():
+        table = f"`{database}`.`{name}`"
+        before, left = spark.table(table).count(), spark.table(table)
+        for c in columns:
+            left = left.join(ids.withColumnRenamed("user_id", c), c, "left_anti").select(*left.columns)
+        reload_snapshot(left, table)
+        kept = spark.table(table).count()
+        report.append((name, before - kept, kept))
+    return spark.createDataFrame(report, "table_name string, erased long, kept long")
+
+
+def erase_inactive_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill the warehouse, then erase all users without reviews to their name."""
+    database = new_database(spark, "warehouse")
+    for load in (load_users, load_reviews, load_tips):
+        load(spark, source_dir, database)
+    return erase_users(spark, read_raw(spark, source_dir, "jl_user").filter("review_count = 0"), database)
+
+
+ERASE_INACTIVE_USERS_SQL = """
+WITH ids AS (SELECT user_id FROM jl_user WHERE review_count = 0),
+friends AS (SELECT user_id, unnest(friends) AS friend_id FROM jl_user),
+named AS (SELECT 'user' AS table_name, user_id IN (FROM ids) AS gone FROM jl_user
+          UNION ALL SELECT 'user_friends', user_id IN (FROM ids) OR friend_id IN (FROM ids) FROM friends WHERE friend_id IS NOT NULL
+          UNION ALL SELECT 'review', user_id IN (FROM ids) FROM jl_review
+          UNION ALL SELECT 'tip', user_id IN (FROM ids) FROM jl_tip)
+SELECT table_name, count(*) FILTER (WHERE gone) AS erased, count(*) FILTER (WHERE NOT gone) AS kept FROM named GROUP BY ALL
+"""
