@@ -1,4 +1,4 @@
-"""Recommendations of businesses from what a user's friends liked."""
+"""Recommendations of businesses: what a user's friends liked, and what reviewers of a business also went to."""
 
 from __future__ import annotations
 
@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.operators.graph import friend_entries
+from reviewlake.session import materialize
+
+#: Businesses of one user that are paired with as many others in one go.
+BLOCK = 1000
 
 
 def recommend_from_friends(users: DataFrame, reviews: DataFrame, businesses: DataFrame, k: int = 10,
@@ -28,3 +32,35 @@ def recommend_from_friends(users: DataFrame, reviews: DataFrame, businesses: Dat
     best = unseen.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return (best.join(businesses.select("business_id", "name"), "business_id")
             .select("user_id", "rank", "business_id", "name", "friends"))
+
+
+def similar_businesses(businesses: DataFrame, reviews: DataFrame, work_dir: str, k: int = 10, min_common: int = 2) -> DataFrame:
+    """``(business_id, rank, similar_id, common, similarity)``: the ``k`` businesses that share most of a business's reviewers.
+
+    ``common`` counts users who reviewed both, and ``similarity`` divides it by those who reviewed either; ties go to
+    the smaller id, and pairs with fewer than ``min_common`` are left out. Businesses with fewer reviewers than that
+    and users of one business are dropped before pairs are made. What a very active user reviewed is paired in
+    blocks, so that no task gets all of it.
+    """
+    visits = (reviews.select("business_id", "user_id").dropna().distinct()
+              .join(businesses.select("business_id"), "business_id", "left_semi"))
+    visits = materialize(visits, f"{work_dir}/visits")
+    sizes = materialize(visits.groupBy("business_id").agg(F.count("*").alias("reviewers")).filter(
+        F.col("reviewers") >= min_common), f"{work_dir}/sizes")
+    useful = visits.join(sizes, "business_id", "left_semi")
+    users = useful.groupBy("user_id").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n")).filter("n > 1")
+    dealt = useful.join(users.drop("n"), "user_id").withColumn("own", F.pmod(F.xxhash64("business_id"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    left = dealt.select("user_id", "business_id", F.col("own").alias("i"), every.alias("j"))
+    right = dealt.select("user_id", F.col("business_id").alias("similar_id"), F.col("own").alias("j"), every.alias("i"))
+    pairs = (left.join(right, ["user_id", "i", "j"]).filter(F.col("business_id") < F.col("similar_id"))
+             .groupBy("business_id", "similar_id").agg(F.count("*").alias("common")).filter(F.col("common") >= min_common))
+    either = F.col("reviewers") + F.col("others") - F.col("common")
+    rated = (pairs.join(sizes, "business_id")
+             .join(sizes.select(F.col("business_id").alias("similar_id"), F.col("reviewers").alias("others")), "similar_id")
+             .withColumn("similarity", F.col("common") / either))
+    both = rated.select(F.explode(F.array(F.struct("business_id", "similar_id"), F.struct(
+        F.col("similar_id").alias("business_id"), F.col("business_id").alias("similar_id")))).alias("pair"), "common", "similarity")
+    order = Window.partitionBy("business_id").orderBy(F.col("similarity").desc(), "similar_id")
+    return (both.select("pair.*", "common", "similarity").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+            .select("business_id", "rank", "similar_id", "common", "similarity"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.operators import analytics as an
-from reviewlake.operators import bursts, recommendations, triangles
+from reviewlake.operators import bursts, ratings, recommendations, triangles
 from reviewlake.operators.warehouse import explode_checkins, warehouse_tips
 from reviewlake.plans.graph import USER_COMMUNITIES_SQL, communities
 from reviewlake.plans.warehouse import EXPLODE_CHECKINS_SQL
@@ -226,3 +228,27 @@ SELECT business_id, min(date) AS first_date, max(date) AS last_date, count(*) AS
        count(DISTINCT user_id) AS users, avg(stars) AS avg_stars
 FROM runs GROUP BY business_id, run HAVING count(*) >= 3
 """
+
+
+def similar_businesses(spark: SparkSession, source_dir: str, k: int = 10, min_common: int = 2) -> DataFrame:
+    """For each business, those that share most of its reviewers."""
+    return recommendations.similar_businesses(read_raw(spark, source_dir, "jl_business"), latest_reviews(spark, source_dir),
+                                              new_work_dir(spark, "similar"), k, min_common)
+
+
+SIMILAR_BUSINESSES_SQL = f"""
+WITH r AS (SELECT DISTINCT business_id, user_id FROM ({MERGE_REVIEWS_LATEST_SQL})
+           WHERE user_id IS NOT NULL AND business_id IN (SELECT business_id FROM jl_business)),
+n AS (SELECT business_id, count(*) AS n FROM r GROUP BY 1),
+c AS (SELECT x.business_id, y.business_id AS similar_id, count(*) AS common
+      FROM r x JOIN r y ON x.user_id = y.user_id AND x.business_id <> y.business_id GROUP BY 1, 2 HAVING count(*) >= 2),
+s AS (SELECT c.*, c.common / (a.n + b.n - c.common) AS similarity
+      FROM c JOIN n a ON a.business_id = c.business_id JOIN n b ON b.business_id = c.similar_id)
+SELECT business_id, CAST(row_number() OVER w AS INTEGER) AS rank, similar_id, common, similarity FROM s
+WINDOW w AS (PARTITION BY business_id ORDER BY similarity DESC, similar_id) QUALIFY row_number() OVER w <= 10
+"""
+
+
+def predict_ratings(spark: SparkSession, source_dir: str, split: datetime.date = datetime.date(2016, 1, 1)) -> DataFrame:
+    """Stars of reviews from ``split`` on, estimated from those before it."""
+    return ratings.predict_ratings(latest_reviews(spark, source_dir), split)

@@ -21,6 +21,7 @@ CASES = [
     (AN.recommend_from_friends, AN.RECOMMEND_FROM_FRIENDS_SQL),
     (AN.friend_triangles, AN.FRIEND_TRIANGLES_SQL),
     (AN.review_bursts, AN.REVIEW_BURSTS_SQL),
+    (AN.similar_businesses, AN.SIMILAR_BUSINESSES_SQL),
 ]
 
 
@@ -120,3 +121,45 @@ def test_triangles_of_a_small_graph(spark, tmp_path):
     got = friend_triangles(spark.createDataFrame(rows, "user_id string, friends array<string>"), str(tmp_path)).collect()
     assert sorted(map(tuple, got), key=lambda x: x[0]) == [
         ("a", 3, 1, 1 / 3), ("b", 2, 1, 1.0), ("c", 2, 1, 1.0), ("d", 1, 0, None), ("e", 0, 0, None)]
+
+
+def test_similar_businesses_of_active_users_are_paired_in_blocks(spark, dataset, monkeypatch):
+    from reviewlake.operators import recommendations
+    monkeypatch.setattr(recommendations, "BLOCK", 2)
+    assert_same(AN.similar_businesses(spark, dataset), dataset, AN.SIMILAR_BUSINESSES_SQL)
+
+
+def test_ratings_are_learned_from_earlier_reviews_only(spark):
+    import datetime
+    import random
+    from reviewlake.operators.ratings import predict_ratings
+    r = random.Random(2)
+    kind = {f"u{i}": r.uniform(-1, 1) for i in range(30)} | {f"b{i}": r.uniform(-1.5, 1.5) for i in range(30)}
+    rows = []
+    for i in range(3000):
+        user, business = f"u{r.randrange(30)}", f"b{r.randrange(30)}"
+        stars = min(5, max(1, round(3 + kind[user] + kind[business] + r.gauss(0, 0.5))))
+        rows.append((f"r{i}", user, business, stars, r.choice(["2015-03-04", "2016-01-01"])))
+    rows += [("x", "new", "new", 1, "2017-01-01"), ("y", None, None, 5, "2017-01-01"), ("z", "u1", "b1", None, "2017-01-01"),
+             ("bad", "u1", "b1", 3, "2017-02-30")]
+
+    def predicted(rows):
+        table = spark.createDataFrame(rows, "review_id string, user_id string, business_id string, stars long, date string")
+        return {p.review_id: p for p in predict_ratings(table, datetime.date(2016, 1, 1)).collect()}
+
+    got = predicted(rows)
+    later = {x[0]: x for x in rows if x[4] >= "2016" and x[0] not in ("z", "bad")}
+    assert got.keys() == later.keys() and all(tuple(got[k])[:4] == x[:4] for k, x in later.items())
+    early = [x[3] for x in rows if x[4] < "2016"]
+    mean = sum(early) / len(early)
+    assert got["x"].predicted == pytest.approx(mean) and got["y"].predicted == pytest.approx(mean)
+    error = sum((p.predicted - p.stars) ** 2 for p in got.values())
+    assert error < 0.4 * sum((mean - p.stars) ** 2 for p in got.values())
+    assert all(1 <= p.predicted <= 5 for p in got.values())
+    changed = predicted([(*x[:3], 5 if x[4] >= "2016" and x[3] else x[3], x[4]) for x in rows])
+    assert all(changed[k].predicted == pytest.approx(p.predicted) for k, p in got.items())
+
+
+def test_ratings_of_the_tables(spark, dataset):
+    got = AN.predict_ratings(spark, dataset).collect()
+    assert got and all(1 <= p.predicted <= 5 for p in got)
