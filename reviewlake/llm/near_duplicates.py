@@ -188,23 +188,27 @@ def _is_link():
 def _blocks(members: DataFrame) -> DataFrame:
     """The members of buckets with several components, dealt to the groups in which they are compared.
 
-    Members of the hub's component need no comparison with each other, so they meet the others only.
+    Members of the hub's component need no comparison with each other, so they meet the others only. Both sides are
+    cut into blocks of their own, and a member is copied once for each block of the other side: a few others in a
+    large bucket leave one copy of each of its members.
     """
     own = F.col("component") == F.col("main")
-    buckets = (members.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("last"),
-                                          F.count(F.lit(1)).alias("size")).filter("main < last"))
+    buckets = (members.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("last"))
+               .filter("main < last").drop("last"))
     sized = members.join(buckets, "key")
-    n = F.ceil(F.col("size") / BLOCK)
-    block = F.pmod(F.xxhash64("id"), n)
-    every = F.sequence(F.lit(0).cast("long"), n - 1)
-    with_main = F.transform(every, lambda k: F.struct(
-        F.lit(True).alias("with_main"), F.when(own, k).otherwise(block).alias("i"),
-        F.when(own, block).otherwise(k).alias("j")))
+    sizes = sized.groupBy("key").agg(F.ceil(F.count_if(own) / BLOCK).alias("main_blocks"),
+                                     F.ceil(F.count_if(~own) / BLOCK).alias("other_blocks"))
+    block = F.pmod(F.xxhash64("id"), F.when(own, F.col("main_blocks")).otherwise(F.col("other_blocks")))
+    mains = F.sequence(F.lit(0).cast("long"), F.col("main_blocks") - 1)
+    others = F.sequence(F.lit(0).cast("long"), F.col("other_blocks") - 1)
+    with_main = F.when(own, F.transform(others, lambda k: F.struct(F.lit(True).alias("with_main"), k.alias("i"), block.alias("j")))).otherwise(
+        F.transform(mains, lambda k: F.struct(F.lit(True).alias("with_main"), block.alias("i"), k.alias("j"))))
     among_others = F.when(own, F.array().cast("array<struct<with_main:boolean,i:bigint,j:bigint>>")).otherwise(
-        F.transform(every, lambda k: F.struct(F.lit(False).alias("with_main"), F.least(k, block).alias("i"),
-                                              F.greatest(k, block).alias("j"))))
-    return sized.select("key", "band", "id", "component", "hub", "distance", "n_shingles", "registers", "fine",
-                        own.alias("own"), F.explode(F.concat(with_main, among_others)).alias("group"))
+        F.transform(others, lambda k: F.struct(F.lit(False).alias("with_main"), F.least(k, block).alias("i"),
+                                               F.greatest(k, block).alias("j"))))
+    return sized.join(sizes, "key").select(
+        "key", "band", "id", "component", "hub", "distance", "n_shingles", "registers", "fine",
+        own.alias("own"), F.explode(F.concat(with_main, among_others)).alias("group"))
 
 
 def _likely_pairs(blocks: DataFrame) -> DataFrame:

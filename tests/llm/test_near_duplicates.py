@@ -97,3 +97,23 @@ def test_all_steps_together_lose_few_links():
 
     no_band = (1 - 0.75**nd.ROWS) ** nd.BANDS
     assert no_band + dropped(nd.REGISTERS, nd.SLACK) + dropped(nd.FINE, nd.FINE_SLACK) < 1e-5
+
+
+def test_one_outlier_leaves_one_copy_of_each_member(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 10)
+
+    def dealt(size, outliers):
+        rows = [(7, 0, i, 0 if i >= outliers else 10_000 + i, 0, 0.0, 9, b"", b"") for i in range(size)]
+        members = spark.createDataFrame(rows, "key long, band int, id long, component long, hub long, distance double, "
+                                              "n_shingles long, registers binary, fine binary")
+        return nd._blocks(members).select("id", "own", "group").collect()
+
+    for size in (100, 200, 400):
+        # one copy of each main member; the outlier meets each of their blocks, and itself
+        assert len(dealt(size, 1)) == size - 1 + -(-(size - 1) // 10) + 1
+    found = dealt(60, 25)
+    groups = {}
+    for x in found:
+        groups.setdefault(x.group, set()).add(x.id)
+    together = {(a, b) for ids in groups.values() for a in ids for b in ids}
+    assert all((a, b) in together for a in range(25) for b in range(60))
