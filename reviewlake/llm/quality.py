@@ -16,7 +16,8 @@ from reviewlake.session import materialize, new_work_dir
 
 #: So many of the most common words of a language make its histogram.
 COMMON_WORDS = 10
-#: Word counts of a language are merged in so many parts first, since every task has some for every language.
+#: Word counts of a language are merged in so many parts first, since every task has some for every language. All counts
+#: of a task go to one part, so that it holds one table for each language.
 PARTS = 128
 #: Character kinds: lower case, upper case, numbers, blanks, and letters without case with their marks; what is left are
 #: signs.
@@ -66,7 +67,7 @@ def common_words(docs: DataFrame) -> dict[str, list[str]]:
     to ``references``, which counts exactly.
     """
     words = let(words_of(F.lower("text")), lambda x: F.when(F.size(x) >= LEAST_WORDS, x))
-    parts = (docs.filter("lang is not null").select("lang", F.pmod(F.xxhash64("doc_id", "text"), F.lit(PARTS)).alias("part"),
+    parts = (docs.filter("lang is not null").select("lang", (F.spark_partition_id() % PARTS).alias("part"),
                                                     F.explode(words).alias("word"))
              .groupBy("lang", "part").agg(F.expr("approx_top_k_accumulate(word, 20000)").alias("counts")))
     top = parts.groupBy("lang").agg(F.expr("approx_top_k_estimate(approx_top_k_combine(counts, 20000), 100)").alias("top"))
