@@ -1,8 +1,9 @@
 """Near-duplicate documents: HyperMinHash sketches propose links, full sets of word shingles decide on them.
 
-Documents with the same set of shingles are one class, named by a hash of that set. A class is sketched as 128
-minima of random hash functions, each stored as its number of leading zeros and ten bits after them. Classes that
-agree in a band of four such registers meet in a bucket. Two steps then find all links without making all pairs:
+Documents with the same set of shingles are one class, told by a 128-bit digest of that set and numbered. A class is
+sketched as 128 minima of random hash functions, each stored as its number of leading zeros and ten bits after them.
+Classes that agree in a band of four such registers meet in a bucket. Two steps then find all links without making all
+pairs:
 
 1. Each class is compared with one hub, the one of the smallest document id that it meets in any bucket. This joins most copies.
 2. Buckets that still hold several components compare only classes of different ones, in blocks of bounded size.
@@ -158,7 +159,7 @@ def _full_sets(docs: DataFrame) -> DataFrame:
                     names=["same", "hashes", "fine"])
 
     found = docs.select("text").mapInArrow(run, "same binary, hashes binary, fine binary")
-    return found.filter("same is not null").select(F.xxhash64("same").alias("id"), "hashes", "fine")
+    return found.filter("same is not null").dropDuplicates(["same"])
 
 
 def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -281,9 +282,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near_duplicates")
     sketches = materialize(sketch(docs), f"{folder}/sketches")
-    named = sketches.filter("doc_id is not null and same is not null").withColumn("id", F.xxhash64("same"))
-    classes = materialize(named.groupBy("id").agg(F.min("doc_id").alias("doc_id")), f"{folder}/classes")
-    heads = named.join(classes, ["id", "doc_id"], "left_semi").select("id", "doc_id", "n_shingles", "registers", "keys").dropDuplicates(["id"])
+    named = sketches.filter("doc_id is not null and same is not null")
+    # The written numbers are used from here on, so a task that runs again cannot change them.
+    classes = materialize(named.groupBy("same").agg(F.min("doc_id").alias("doc_id"))
+                          .withColumn("id", F.monotonically_increasing_id()), f"{folder}/classes")
+    heads = (named.join(classes, ["same", "doc_id"]).select("id", "doc_id", "n_shingles", "registers", "keys")
+             .dropDuplicates(["id"]))
     met = heads.select("id", F.struct("doc_id", "id").alias("order"), F.posexplode("keys").alias("band", "key"))
     hubs = met.groupBy("key").agg(F.min("order").alias("hub"), F.max("order").alias("last")).filter("hub < last").drop("last")
     buckets = materialize(met.drop("order").join(hubs, "key"), f"{folder}/buckets")
@@ -291,8 +295,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = buckets.groupBy("id").agg(F.min("hub")["id"].alias("other"))
     first = materialize(first, f"{folder}/hubs")
     needed = classes.join(first, "id", "left_semi").select("doc_id").distinct()
-    sets = _full_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")).dropDuplicates(["id"])
-    sets = materialize(sets, f"{folder}/sets")
+    sets = _full_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"))
+    sets = materialize(sets.join(classes.select("same", "id"), "same").drop("same"), f"{folder}/sets")
     measured = materialize(_similarities(first.filter("id <> other"), sets), f"{folder}/hub_links")
     links = measured.filter(_is_link()).select(F.col("id").alias("src"), F.col("other").alias("dst"))
     joined = materialize(connected_components(first.select("id"), links, f"{folder}/stars"), f"{folder}/joined")
@@ -306,8 +310,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .join(joined.select(F.col("id").alias("other"), F.col("component").alias("dst")), "other")
             .select("src", "dst"))
     # The texts of one document belong together.
-    several = named.groupBy("doc_id").agg(F.min("id").alias("one"), F.max("id").alias("last")).filter("one < last")
-    texts = named.select("doc_id", "id").join(several.select("doc_id", "one"), "doc_id").select("id", "one").distinct()
+    several = (named.groupBy("doc_id").agg(F.min(F.xxhash64("same")).alias("first"), F.max(F.xxhash64("same")).alias("last"))
+               .filter("first < last").select("doc_id"))
+    texts = (named.select("doc_id", "same").join(several, "doc_id", "left_semi").distinct()
+             .join(classes.select("same", "id"), "same").select("doc_id", "id"))
+    texts = texts.join(texts.groupBy("doc_id").agg(F.min("id").alias("one")), "doc_id").select("id", "one").distinct()
     component = joined.select("id", "component")
     own = (texts.join(component, "id", "left").join(component.select(F.col("id").alias("one"), F.col("component").alias("dst")), "one", "left")
            .select(F.coalesce("component", "id").alias("src"), F.coalesce("dst", "one").alias("dst")))
@@ -316,12 +323,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     merged = connected_components(parts, more.union(own.filter("src <> dst")), f"{folder}/merged")
     merged = merged.select(F.col("id").alias("component"), F.col("component").alias("merged"))
     placed = (classes.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
-              .join(merged, "component", "left").select("id", "doc_id", F.coalesce("merged", "component").alias("merged")))
+              .join(merged, "component", "left").select("same", "doc_id", F.coalesce("merged", "component").alias("merged")))
     placed = materialize(placed, f"{folder}/placed")
     least = placed.groupBy("merged").agg(F.min("doc_id").alias("component_id"))
-    labelled = placed.join(least, "merged").select("id", "component_id")
-    return (sketches.select("doc_id", "n_shingles", F.when(F.col("same").isNotNull(), F.xxhash64("same")).alias("id"))
-            .join(labelled, "id", "left")
+    labelled = placed.join(least, "merged").select("same", "component_id")
+    return (sketches.select("doc_id", "n_shingles", "same").join(labelled, "same", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.col("component_id")))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
