@@ -2,7 +2,7 @@
 
 Chat services log a conversation again after every turn. A rolling hash over the turns gives every beginning of a
 conversation a value; one whose whole value is the beginning of another is a snapshot and goes. Only hashes are
-compared, so texts are shuffled once, for the conversations that stay.
+compared. Texts are shuffled to drop repeated turns, and again to join the turns of a conversation.
 """
 
 from __future__ import annotations
