@@ -10,23 +10,50 @@ from reviewlake.session import materialize
 
 #: Businesses of one user that are paired with as many others in one go.
 BLOCK = 1000
+#: A friend who likes more businesses than this is counted once for all users with the same such friends.
+MANY = 100
 
 
-def recommend_from_friends(users: DataFrame, reviews: DataFrame, businesses: DataFrame, k: int = 10,
+def recommend_from_friends(users: DataFrame, reviews: DataFrame, businesses: DataFrame, work_dir: str, k: int = 10,
                            min_stars: int = 4) -> DataFrame:
     """``(user_id, rank, business_id, name, friends)``: the ``k`` businesses that most friends of a user liked.
 
     A friend likes a business with a review of ``min_stars`` or more. Businesses
     that the user has reviewed are left out, and ties go to the smaller id.
-    Reviews and lists are reduced to distinct pairs before they meet, and names
-    are joined to the kept rows only.
+
+    What a friend liked is counted for each user, unless it is more than
+    ``MANY`` businesses. Users with the same friends of that kind share one
+    ranking of what those liked. Each takes ``k`` businesses from its top, and
+    one more for each that the user reviewed or that another friend liked.
     """
-    friends = friend_entries(users).filter(F.col("user_id") != F.col("friend_id")).distinct()
-    reviewed = reviews.groupBy("user_id", "business_id").agg(F.max("stars").alias("best"))
+    friends = materialize(friend_entries(users).filter(F.col("user_id") != F.col("friend_id")).distinct(), f"{work_dir}/friends")
+    reviewed = materialize(reviews.groupBy("user_id", "business_id").agg(F.max("stars").alias("best")), f"{work_dir}/reviewed")
     liked = (reviewed.filter(F.col("best") >= min_stars)
              .join(businesses.select("business_id"), "business_id", "left_semi")
              .select(F.col("user_id").alias("friend_id"), "business_id"))
-    counts = friends.join(liked, "friend_id").groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("friends"))
+    keen = materialize(liked.groupBy("friend_id").agg(F.count("*").alias("n")).filter(F.col("n") > MANY).select("friend_id"),
+                       f"{work_dir}/keen")
+    counts = materialize(friends.join(keen, "friend_id", "left_anti").join(liked, "friend_id")
+                         .groupBy("user_id", "business_id").agg(F.count("*").alias("friends")), f"{work_dir}/counts")
+
+    followers = materialize(friends.join(keen, "friend_id").groupBy("user_id").agg(
+        F.sort_array(F.collect_list("friend_id")).alias("keen")).withColumn("circle", F.md5(F.to_json("keen"))), f"{work_dir}/followers")
+    shared = (followers.dropDuplicates(["circle"]).select("circle", F.explode("keen").alias("friend_id"))
+              .join(liked, "friend_id").groupBy("circle", "business_id").agg(F.count("*").alias("keen_friends")))
+    order = Window.partitionBy("circle").orderBy(F.col("keen_friends").desc(), "business_id")
+    shared = materialize(shared.withColumn("place", F.row_number().over(order).cast("long")), f"{work_dir}/shared")
+    followers = followers.select("user_id", "circle")
+    passed = (counts.select("user_id").unionAll(reviewed.select("user_id")).join(followers, "user_id", "left_semi")
+              .groupBy("user_id").agg(F.count("*").alias("passed")))
+    depth = F.least("last", F.coalesce("passed", F.lit(0)) + k)
+    top = (followers.join(passed, "user_id", "left").join(shared.groupBy("circle").agg(F.max("place").alias("last")), "circle")
+           .select("user_id", "circle", F.explode(F.sequence(F.lit(1).cast("long"), depth)).alias("place"))
+           .join(shared, ["circle", "place"]).select("user_id", "business_id", F.col("keen_friends").alias("friends")))
+    both = (counts.join(followers, "user_id").join(shared, ["circle", "business_id"])
+            .select("user_id", "business_id", (F.col("friends") + F.col("keen_friends")).alias("friends")))
+    # A business may come from all three; the sum is the greatest.
+    counts = counts.unionAll(top).unionAll(both).groupBy("user_id", "business_id").agg(F.max("friends").alias("friends"))
+
     unseen = counts.join(reviewed.select("user_id", "business_id"), ["user_id", "business_id"], "left_anti")
     order = Window.partitionBy("user_id").orderBy(F.col("friends").desc(), "business_id")
     best = unseen.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

@@ -161,7 +161,7 @@ def recommend_from_friends(spark: SparkSession, source_dir: str, k: int = 10, mi
     """The businesses that most of each user's friends liked and the user has not reviewed."""
     return recommendations.recommend_from_friends(
         read_raw(spark, source_dir, "jl_user"), latest_reviews(spark, source_dir),
-        read_raw(spark, source_dir, "jl_business"), k, min_stars)
+        read_raw(spark, source_dir, "jl_business"), new_work_dir(spark, "recommend"), k, min_stars)
 
 
 RECOMMEND_FROM_FRIENDS_SQL = f"""

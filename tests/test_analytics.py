@@ -129,6 +129,13 @@ def test_similar_businesses_of_active_users_are_paired_in_blocks(spark, dataset,
     assert_same(AN.similar_businesses(spark, dataset), dataset, AN.SIMILAR_BUSINESSES_SQL)
 
 
+@pytest.mark.parametrize("many", [0, 1, 3])
+def test_friends_who_like_many_businesses_are_counted_with_the_others(spark, dataset, monkeypatch, many):
+    from reviewlake.operators import recommendations
+    monkeypatch.setattr(recommendations, "MANY", many)
+    assert_same(AN.recommend_from_friends(spark, dataset), dataset, AN.RECOMMEND_FROM_FRIENDS_SQL)
+
+
 def test_ratings_are_learned_from_earlier_reviews_only(spark):
     import datetime
     import random
