@@ -61,13 +61,37 @@ def recommend_from_friends(users: DataFrame, reviews: DataFrame, businesses: Dat
             .select("user_id", "rank", "business_id", "name", "friends"))
 
 
+def _pairs_in_blocks(visits: DataFrame) -> DataFrame:
+    """``(business_id, similar_id)`` for each two businesses of a user, the smaller id first."""
+    users = visits.groupBy("user_id").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = visits.join(users, "user_id").withColumn("own", F.pmod(F.xxhash64("business_id"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    left = dealt.select("user_id", "business_id", F.col("own").alias("i"), every.alias("j"))
+    right = dealt.select("user_id", F.col("business_id").alias("similar_id"), F.col("own").alias("j"), every.alias("i"))
+    return (left.join(right, ["user_id", "i", "j"]).filter(F.col("business_id") < F.col("similar_id"))
+            .select("business_id", "similar_id"))
+
+
+def _looked_up(pairs: DataFrame, active: DataFrame) -> DataFrame:
+    """Those of ``pairs`` with an active reviewer in common, once for each, unless both businesses are ``paired``."""
+    few = active.filter("not paired").select(F.col("business_id").alias("one"), "user_id")
+    ends = pairs.select(F.explode(F.array(F.struct(F.col("business_id").alias("one"), F.col("similar_id").alias("other")),
+                                          F.struct(F.col("similar_id").alias("one"), F.col("business_id").alias("other")))).alias("end"))
+    others = active.select(F.col("business_id").alias("other"), "user_id", "paired")
+    found = ends.select("end.*").join(few, "one").join(others, ["other", "user_id"]).filter(F.col("paired") | (F.col("one") < F.col("other")))
+    return found.select(F.least("one", "other").alias("business_id"), F.greatest("one", "other").alias("similar_id"))
+
+
 def similar_businesses(businesses: DataFrame, reviews: DataFrame, work_dir: str, k: int = 10, min_common: int = 2) -> DataFrame:
     """``(business_id, rank, similar_id, common, similarity)``: the ``k`` businesses that share most of a business's reviewers.
 
     ``common`` counts users who reviewed both, and ``similarity`` divides it by those who reviewed either; ties go to
     the smaller id, and pairs with fewer than ``min_common`` are left out. Businesses with fewer reviewers than that
-    and users of one business are dropped before pairs are made. What a very active user reviewed is paired in
-    blocks, so that no task gets all of it.
+    and users of one business are dropped before pairs are made.
+
+    A user of more than ``BLOCK`` businesses is active. Two businesses whose common reviewers are all active have
+    ``min_common`` active ones each, so active users make pairs of such businesses only, in blocks, so that no task
+    gets all of them. Other active reviewers are looked up for the pairs that the remaining users make.
     """
     visits = (reviews.select("business_id", "user_id").dropna().distinct()
               .join(businesses.select("business_id"), "business_id", "left_semi"))
@@ -75,13 +99,20 @@ def similar_businesses(businesses: DataFrame, reviews: DataFrame, work_dir: str,
     sizes = materialize(visits.groupBy("business_id").agg(F.count("*").alias("reviewers")).filter(
         F.col("reviewers") >= min_common), f"{work_dir}/sizes")
     useful = visits.join(sizes, "business_id", "left_semi")
-    users = useful.groupBy("user_id").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n")).filter("n > 1")
-    dealt = useful.join(users.drop("n"), "user_id").withColumn("own", F.pmod(F.xxhash64("business_id"), "blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    left = dealt.select("user_id", "business_id", F.col("own").alias("i"), every.alias("j"))
-    right = dealt.select("user_id", F.col("business_id").alias("similar_id"), F.col("own").alias("j"), every.alias("i"))
-    pairs = (left.join(right, ["user_id", "i", "j"]).filter(F.col("business_id") < F.col("similar_id"))
-             .groupBy("business_id", "similar_id").agg(F.count("*").alias("common")).filter(F.col("common") >= min_common))
+    users = materialize(useful.groupBy("user_id").agg(F.count("*").alias("n")).filter("n > 1"), f"{work_dir}/users")
+    usual = useful.join(users.filter(F.col("n") <= BLOCK), "user_id", "left_semi")
+    pairs = (usual.join(usual.withColumnRenamed("business_id", "similar_id"), "user_id")
+             .filter(F.col("business_id") < F.col("similar_id"))
+             .groupBy("business_id", "similar_id").agg(F.count("*").alias("common")))
+    pairs = materialize(pairs, f"{work_dir}/pairs")
+
+    active = useful.join(users.filter(F.col("n") > BLOCK).select("user_id"), "user_id")
+    met = active.groupBy("business_id").agg((F.count("*") >= min_common).alias("paired"))
+    active = materialize(active.join(met, "business_id"), f"{work_dir}/active")
+    parts = pairs.unionAll(_pairs_in_blocks(active.filter("paired")).withColumn("common", F.lit(1).cast("long")))
+    parts = parts.unionAll(_looked_up(pairs, active).withColumn("common", F.lit(1).cast("long")))
+    pairs = (parts.groupBy("business_id", "similar_id").agg(F.sum("common").alias("common"))
+             .filter(F.col("common") >= min_common))
     either = F.col("reviewers") + F.col("others") - F.col("common")
     rated = (pairs.join(sizes, "business_id")
              .join(sizes.select(F.col("business_id").alias("similar_id"), F.col("reviewers").alias("others")), "similar_id")

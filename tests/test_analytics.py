@@ -129,6 +129,18 @@ def test_similar_businesses_of_active_users_are_paired_in_blocks(spark, dataset,
     assert_same(AN.similar_businesses(spark, dataset), dataset, AN.SIMILAR_BUSINESSES_SQL)
 
 
+def test_one_active_user_makes_no_pairs_of_similar_businesses(spark, tmp_path, monkeypatch):
+    from reviewlake.operators import recommendations
+    monkeypatch.setattr(recommendations, "BLOCK", 10)
+    rows = [("busy", f"b{i:02}") for i in range(40)] + [(u, b) for u in ("u", "v") for b in ("b00", "b01")] + [
+        ("w", "b02"), ("w", "b03"), ("x", "b04"), ("x", "z"), ("y", "z")]
+    reviews = spark.createDataFrame([*rows, *((f"only{i}", f"b{i:02}") for i in range(40))], "user_id string, business_id string")
+    got = recommendations.similar_businesses(reviews.select("business_id").distinct(), reviews, str(tmp_path)).collect()
+    assert sorted(map(tuple, got)) == [("b00", 1, "b01", 3, 3 / 5), ("b01", 1, "b00", 3, 3 / 5),
+                                       ("b02", 1, "b03", 2, 2 / 4), ("b03", 1, "b02", 2, 2 / 4)]
+    assert spark.read.parquet(f"{tmp_path}/pairs").count() == 3
+
+
 @pytest.mark.parametrize("many", [0, 1, 3])
 def test_friends_who_like_many_businesses_are_counted_with_the_others(spark, dataset, monkeypatch, many):
     from reviewlake.operators import recommendations
