@@ -21,6 +21,13 @@ from reviewlake.session import new_work_dir
 
 _ENCODED = "doc_id long, task int, before long, n long, ids binary"
 
+#: Words whose ids a Python worker keeps; few of the rarer ones come again.
+KEPT_WORDS = 200_000
+
+
+def bounded_words(spec: str) -> Words:
+    return Words(spec, KEPT_WORDS)
+
 
 def encode_in_tasks(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     """Ids of each document (little-endian 32-bit, ``end_id`` last), with its task and the ids before it there."""
@@ -28,7 +35,7 @@ def encode_in_tasks(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     end = struct.pack("<I", end_id)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, task, before = once_per_worker(shared, Words), TaskContext.get().partitionId(), 0
+        words, task, before = once_per_worker(shared, bounded_words), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_OUT // 4):
                 part = batch.slice(at, ROWS_OUT // 4)

@@ -93,3 +93,15 @@ def test_corpus_sample_equals_the_library(spark):
     got = chunk_encoding.document_encoding_digests(spark, folder).collect()
     expected = sorted((r.doc_id or -1, len(library.encode(r.text or "", add_special_tokens=False).ids)) for r in rows)
     assert sorted((g.doc_id or -1, g.n_tokens) for g in got) == expected
+
+
+def test_packing_keeps_a_bounded_number_of_words():
+    path = vocabulary_path("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        words = packing.bounded_words(f.read())
+    library = Tokenizer.from_file(path)
+    for at in range(0, packing.KEPT_WORDS + 50_000, 10_000):
+        text = " ".join("".join("abcdefghij"[int(d)] for d in str(n)) for n in range(at, at + 10_000))
+        ids = words.encode(text)
+        assert len(words) <= packing.KEPT_WORDS
+    assert ids == struct.pack(f"<{len(ids) // 4}I", *library.encode(text, add_special_tokens=False).ids)
