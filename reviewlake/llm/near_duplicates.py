@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.llm.texts import read_documents
 from reviewlake.operators.graph import connected_components
-from reviewlake.session import materialize, new_work_dir
+from reviewlake.session import materialize, new_work_dir, remove_own_path
 
 SHINGLE = 5
 BANDS, ROWS = 32, 4
@@ -43,6 +43,8 @@ FINE = 1024
 FINE_SLACK = 5 * (0.75 * 0.25 / FINE) ** 0.5
 #: Classes of a bucket that are compared with as many others in one go.
 BLOCK = 1000
+#: Bits of the map that tells which rows a join can need: 8 MB, however many there are.
+MAP_BITS = 1 << 26
 
 _random = np.random.default_rng(20_240_501)
 _SIGN_KEYS = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -146,6 +148,22 @@ def sketch(docs: DataFrame) -> DataFrame:
         run, "doc_id long, n_shingles long, same binary, registers binary, keys array<long>")
 
 
+def _possible(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is among the only column of ``wanted``, and a few others.
+
+    Each wanted number sets one bit of a map that all tasks get, so a join that follows shuffles few rows in vain.
+    """
+    def place(name: str):
+        return F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(MAP_BITS))
+
+    bits = (wanted.select(place(wanted.columns[0]).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("map_part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("map_bits")))
+    at = F.bitmap_bit_position(place(column))
+    byte = F.conv(F.hex(F.substring("map_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (at % 8).cast("int")) == 1
+    return rows.join(F.broadcast(bits), (F.bitmap_bucket_number(place(column)) == F.col("map_part")) & is_set, "left_semi")
+
+
 def _full_sets(docs: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,7 +181,7 @@ def _full_sets(docs: DataFrame) -> DataFrame:
 
 
 def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(id, other, shared, united): sizes of intersection and union of the full sets."""
+    """(id, other, shared, united): sizes of intersection and union of the full sets; pairs hold the ``hashes`` of id."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,7 +196,7 @@ def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 names=["id", "other", "shared", "united"])
 
     right = sets.select(F.col("id").alias("other"), F.col("hashes").alias("other_hashes"))
-    both = pairs.join(sets.select("id", "hashes"), "id").join(right, "other").select("id", "other", "hashes", "other_hashes")
+    both = pairs.join(right, "other").select("id", "other", "hashes", "other_hashes")
     return both.mapInArrow(run, "id long, other long, shared long, united long")
 
 
@@ -208,8 +226,7 @@ def _blocks(members: DataFrame) -> DataFrame:
         F.transform(others, lambda k: F.struct(F.lit(False).alias("with_main"), F.least(k, block).alias("i"),
                                                F.greatest(k, block).alias("j"))))
     return sized.join(sizes, "key").select(
-        "key", "band", "id", "component", "hub", "distance", "n_shingles", "registers", "fine",
-        own.alias("own"), F.explode(F.concat(with_main, among_others)).alias("group"))
+        "key", "band", "id", "component", own.alias("own"), F.explode(F.concat(with_main, among_others)).alias("group"))
 
 
 def _likely_pairs(blocks: DataFrame) -> DataFrame:
@@ -283,29 +300,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     folder = new_work_dir(spark, "near_duplicates")
     sketches = materialize(sketch(docs), f"{folder}/sketches")
     named = sketches.filter("doc_id is not null and same is not null")
-    # The written numbers are used from here on, so a task that runs again cannot change them.
-    classes = materialize(named.groupBy("same").agg(F.min("doc_id").alias("doc_id"))
+    # Texts of one set have one sketch. The written numbers are used from here on, so a task that runs again cannot change them.
+    classes = materialize(named.groupBy("same").agg(F.min("doc_id").alias("doc_id"),
+                                                    *(F.first(c).alias(c) for c in ("n_shingles", "registers", "keys")))
                           .withColumn("id", F.monotonically_increasing_id()), f"{folder}/classes")
-    heads = (named.join(classes, ["same", "doc_id"]).select("id", "doc_id", "n_shingles", "registers", "keys")
-             .dropDuplicates(["id"]))
-    met = heads.select("id", F.struct("doc_id", "id").alias("order"), F.posexplode("keys").alias("band", "key"))
-    hubs = met.groupBy("key").agg(F.min("order").alias("hub"), F.max("order").alias("last")).filter("hub < last").drop("last")
-    buckets = materialize(met.drop("order").join(hubs, "key"), f"{folder}/buckets")
-
-    first = buckets.groupBy("id").agg(F.min("hub")["id"].alias("other"))
-    first = materialize(first, f"{folder}/hubs")
-    needed = classes.join(first, "id", "left_semi").select("doc_id").distinct()
-    sets = _full_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"))
-    sets = materialize(sets.join(classes.select("same", "id"), "same").drop("same"), f"{folder}/sets")
-    measured = materialize(_similarities(first.filter("id <> other"), sets), f"{folder}/hub_links")
+    sketches = materialize(sketches.select("doc_id", "n_shingles", "same"), f"{folder}/documents")
+    named = sketches.filter("doc_id is not null and same is not null")
+    remove_own_path(spark, f"{folder}/sketches")
+
+    # Few keys are shared, so only those of several classes are joined with what else is known of a class.
+    met = classes.select("id", "doc_id", F.posexplode("keys").alias("band", "key"))
+    keys = materialize(met.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key"), f"{folder}/keys")
+    buckets = materialize(_possible(met, "key", keys).join(keys, "key"), f"{folder}/buckets")
+    hubs = buckets.groupBy("key").agg(F.min(F.struct("doc_id", "id")).alias("hub"))
+    first = materialize(buckets.join(hubs, "key").groupBy("id").agg(F.min("hub")["id"].alias("hub")), f"{folder}/hubs")
+
+    compared = materialize(classes.drop("keys").join(first, "id"), f"{folder}/compared")
+    sets = _full_sets(_possible(docs.select("doc_id", "text"), "doc_id", compared.select("doc_id")))
+    sets = materialize(sets.join(compared.drop("doc_id"), "same").drop("same"), f"{folder}/sets")
+    measured = materialize(_similarities(sets.filter("id <> hub").select("id", F.col("hub").alias("other"), "hashes"),
+                                         _possible(sets, "id", first.select("hub"))), f"{folder}/hub_links")
     links = measured.filter(_is_link()).select(F.col("id").alias("src"), F.col("other").alias("dst"))
     joined = materialize(connected_components(first.select("id"), links, f"{folder}/stars"), f"{folder}/joined")
 
-    placed = (joined.join(first.withColumnRenamed("other", "hub"), "id")
-              .join(measured.select("id", (1 - F.col("shared") / F.col("united")).alias("distance")), "id", "left")
-              .join(heads.select("id", "n_shingles", "registers"), "id").join(sets.select("id", "fine"), "id").fillna({"distance": 0.0}))
-    likely = _likely_pairs(_blocks(buckets.select("key", "band", "id").join(placed, "id")))
-    more = (materialize(_similarities(likely, sets), f"{folder}/other_links").filter(_is_link())
+    blocks = materialize(_blocks(buckets.select("key", "band", "id").join(joined, "id")), f"{folder}/blocks")
+    distances = measured.select("id", (1 - F.col("shared") / F.col("united")).alias("distance"))
+    details = (_possible(sets.drop("hashes"), "id", blocks.select("id")).join(distances, "id", "left").fillna({"distance": 0.0}))
+    likely = materialize(_likely_pairs(blocks.join(details, "id")), f"{folder}/likely")
+    left = likely.join(_possible(sets.select("id", "hashes"), "id", likely.select("id")), "id")
+    right = _possible(sets, "id", likely.select("other"))
+    more = (materialize(_similarities(left, right), f"{folder}/other_links").filter(_is_link())
             .join(joined, "id").withColumnRenamed("component", "src")
             .join(joined.select(F.col("id").alias("other"), F.col("component").alias("dst")), "other")
             .select("src", "dst"))

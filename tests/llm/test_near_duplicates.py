@@ -3,6 +3,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from reviewlake.llm import near_duplicates as nd
 from tests.llm.rows import ODD_TEXTS, documents, saved
@@ -117,3 +118,31 @@ def test_one_outlier_leaves_one_copy_of_each_member(spark, monkeypatch):
         groups.setdefault(x.group, set()).add(x.id)
     together = {(a, b) for ids in groups.values() for a in ids for b in ids}
     assert all((a, b) in together for a in range(25) for b in range(60))
+
+
+def test_only_possible_rows_are_joined(spark):
+    rows, wanted = spark.range(50_000), spark.range(0, 50_000, 10).select((F.col("id") - 20).alias("number"))
+    found = {r.id for r in nd._possible(rows, "id", wanted).collect()}
+    assert set(range(0, 49_980, 10)) <= found
+    assert len(found) < 5_100
+
+
+def test_texts_stay_where_they_are_read(spark, monkeypatch, capsys):
+    """However many documents have to be looked at again, their texts are not sorted and joined by id."""
+    plans, full_sets = [], nd._full_sets
+
+    def explained(docs):
+        capsys.readouterr()
+        docs.explain()
+        plans.append(capsys.readouterr().out)
+        return full_sets(docs)
+
+    monkeypatch.setattr(nd, "_full_sets", explained)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        nd.near_duplicates(documents(spark, ["a b c d e f g", "a b c d e f g h", "x"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 1
+    assert "SortMergeJoin" not in plans[0] and "BroadcastHashJoin" in plans[0]
