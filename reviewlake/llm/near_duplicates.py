op10_near_duplicates: compare the sketches of a bucket in one step

Symptom: Comparing the members of shared buckets took as long as reading and sketching all texts.
Evidence: Most buckets hold two or three members, yet each cost 128 numpy calls, one a register: 84 of 263 task seconds over 0.51 GB, for 287,000 rows.
Fix: All registers of a few members and their counterparts are compared in one numpy call. Members are taken 16 at a time instead of 64, so the larger intermediate array does not raise a task's memory. The pairs found are the same, which a new test holds against a walk pair by pair; it guards the results and passes with the old loop too.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 765 -> 576 s, shuffle 1.34 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.49 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 151 -> 102 MB; at 6 GB of input CPU 4700 -> 2656 s, shuffle 15.54 -> 12.80 GB, spill 0.00 -> 0.00 GB, read 25.04 -> 25.09 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 1254 -> 1166 s, shuffle 2.61 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.38 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -241,11 +241,9 @@ def _likely_pairs(blocks: DataFrame) -> DataFrame:
         fine = np.frombuffer(b"".join(fine), np.uint8).reshape(len(ids), FINE)
         left = np.flatnonzero(~own)
         right = np.flatnonzero(own) if with_main else left
-        for at in range(0, len(left), 64):
-            some = left[at:at + 64]
-            equal = np.zeros((len(some), len(right)), np.int16)
-            for k in range(REGISTERS):
-                equal += found[some, k][:, None] == found[right, k]
+        for at in range(0, len(left), 16):
+            some = left[at:at + 16]
+            equal = (found[some][:, None] == found[right]).sum(2, dtype=np.int16)
             by_chance = chance(sizes[some], sizes[right])
             estimate = (equal / REGISTERS - by_chance) / (1 - by_chance)
             keep = (estimate >= LINKED / 100 - SLACK) & (parts[some][:, None] != parts[right])

@@ -120,6 +120,30 @@ def test_one_outlier_leaves_one_copy_of_each_member(spark, monkeypatch):
     assert all((a, b) in together for a in range(25) for b in range(60))
 
 
+def test_likely_pairs_equal_a_plain_walk(spark):
+    """Groups of one, two and many classes: the pairs are those whose sketches allow a link, one by one."""
+    r = random.Random(8)
+    rows, expected = [], set()
+    for key, size in enumerate((1, 2, 2, 3, 45)):
+        base = [f"w{r.randrange(10**6)}" for _ in range(120)]
+        sets = [nd.shingles(edited(r, base, r.choice([1, 3, 6, 12]))) for _ in range(size)]
+        found, fine = nd.registers(sets), nd.fine_registers(sets)
+        for i in range(size):
+            rows.append((key, (False, 0, 0), 0, 100 * key + i, i % 7, i, 0.0, len(sets[i]), found[i].tobytes(), fine[i].tobytes(), False))
+            for j in range(i):
+                by_chance = nd.chance(np.array([len(sets[i])]), np.array([len(sets[j])]))[0, 0]
+                estimate = ((found[i] == found[j]).mean() - by_chance) / (1 - by_chance)
+                closer = ((fine[i] == fine[j]).mean() - 1 / 256) / (1 - 1 / 256)
+                agree = (found[i] == found[j]).reshape(nd.BANDS, nd.ROWS).all(1)
+                if i % 7 != j % 7 and estimate >= 0.75 - nd.SLACK and closer >= 0.75 - nd.FINE_SLACK and agree.argmax() == 0:
+                    expected.add((100 * key + j, 100 * key + i))
+    blocks = spark.createDataFrame(rows, "key long, group struct<with_main: boolean, i: long, j: long>, band int, id long, "
+                                         "component long, hub long, distance double, n_shingles long, registers binary, "
+                                         "fine binary, own boolean")
+    got = [tuple(x) for x in nd._likely_pairs(blocks).collect()]
+    assert expected and len(got) == len(set(got)) and set(got) == expected
+
+
 def test_only_possible_rows_are_joined(spark):
     rows, wanted = spark.range(50_000), spark.range(0, 50_000, 10).select((F.col("id") - 20).alias("number"))
     found = {r.id for r in nd._possible(rows, "id", wanted).collect()}
