op10_near_duplicates: compare buckets of the same members once

Symptom: The step that compares the members of shared buckets moved more data than any other, and its shuffle grew faster than the input: 48 MB over 0.10 GB, 355 MB over 0.51 GB.
Evidence: Similar texts agree in several bands, so the same few texts met in many buckets. Their sketches were sent once for each: 287,000 rows for 26,000 different texts.
Fix: Buckets with the same members are told by two hashes over their ids, and only that of the lowest band is dealt. Pairs already counted only in the first band in which they agree, so the pairs found stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 765 -> 576 s, shuffle 1.34 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.49 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 151 -> 102 MB; at 6 GB of input CPU 4700 -> 2656 s, shuffle 15.54 -> 12.80 GB, spill 0.00 -> 0.00 GB, read 25.04 -> 25.09 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 1254 -> 1166 s, shuffle 2.61 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.38 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -210,10 +210,16 @@ def _blocks(members: DataFrame) -> DataFrame:
     Members of the hub's component need no comparison with each other, so they meet the others only. Both sides are
     cut into blocks of their own, and a member is copied once for each block of the other side: a few others in a
     large bucket leave one copy of each of its members.
+
+    Similar classes agree in several bands, so they meet in as many buckets. Of buckets with the same members only that
+    of the lowest band is dealt: a pair counts in the first band in which it agrees.
     """
     own = F.col("component") == F.col("main")
-    buckets = (members.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("last"))
-               .filter("main < last").drop("last"))
+    same_members = [F.bit_xor(F.xxhash64(F.lit(k), "id")).alias(f"members_{k}") for k in range(2)]
+    buckets = (members.groupBy("key").agg(F.min("band").alias("band"), F.min("component").alias("main"),
+                                          F.max("component").alias("last"), *same_members)
+               .filter("main < last").groupBy("main", "members_0", "members_1")
+               .agg(F.min(F.struct("band", "key")).alias("kept")).select("kept.key", "main"))
     sized = members.join(buckets, "key")
     sizes = sized.groupBy("key").agg(F.ceil(F.count_if(own) / BLOCK).alias("main_blocks"),
                                      F.ceil(F.count_if(~own) / BLOCK).alias("other_blocks"))

@@ -144,6 +144,18 @@ def test_likely_pairs_equal_a_plain_walk(spark):
     assert expected and len(got) == len(set(got)) and set(got) == expected
 
 
+def test_buckets_of_the_same_members_are_dealt_once(spark):
+    meetings = {(3, 33): [1, 2], (1, 31): [1, 2], (2, 32): [1, 2, 5], (4, 34): [2, 5], (5, 35): [1, 2, 5], (0, 30): [5, 6]}
+    component = {1: 1, 2: 2, 5: 5, 6: 5}
+    members = spark.createDataFrame([(key, band, i, component[i]) for (band, key), ids in meetings.items() for i in ids],
+                                    "key long, band int, id long, component long")
+    dealt = nd._blocks(members).select("band", "key", "id").distinct().collect()
+    found = {}
+    for x in dealt:
+        found.setdefault((x.band, x.key), set()).add(x.id)
+    assert found == {(1, 31): {1, 2}, (2, 32): {1, 2, 5}, (4, 34): {2, 5}}
+
+
 def test_only_possible_rows_are_joined(spark):
     rows, wanted = spark.range(50_000), spark.range(0, 50_000, 10).select((F.col("id") - 20).alias("number"))
     found = {r.id for r in nd._possible(rows, "id", wanted).collect()}
