op10_near_duplicates: join only classes that met another, and buckets once

Symptom: Two steps shuffled little over 0.10 GB but much over 0.51 GB, so the disk needed grew faster than the input: 0 and 70 MB to look up the classes to compare, 3 and 49 MB to deal the buckets.
Evidence: All classes with their sketches were shuffled to find the sixth of them that shares a bucket. Dealing the buckets names their members three times, and each time these were joined with their components anew.
Fix: The bit map already used for other joins leaves out classes without a shared bucket before the shuffle. Members with their components are written once and read from there.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 765 -> 576 s, shuffle 1.34 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.49 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 151 -> 102 MB; at 6 GB of input CPU 4700 -> 2656 s, shuffle 15.54 -> 12.80 GB, spill 0.00 -> 0.00 GB, read 25.04 -> 25.09 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 1254 -> 1166 s, shuffle 2.61 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.38 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -319,7 +319,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     hubs = buckets.groupBy("key").agg(F.min(F.struct("doc_id", "id")).alias("hub"))
     first = materialize(buckets.join(hubs, "key").groupBy("id").agg(F.min("hub")["id"].alias("hub")), f"{folder}/hubs")
 
-    compared = materialize(classes.drop("keys").join(first, "id"), f"{folder}/compared")
+    compared = materialize(_possible(classes.drop("keys"), "id", first.select("id")).join(first, "id"), f"{folder}/compared")
     sets = _full_sets(_possible(docs.select("doc_id", "text"), "doc_id", compared.select("doc_id")))
     sets = materialize(sets.join(compared.drop("doc_id"), "same").drop("same"), f"{folder}/sets")
     measured = materialize(_similarities(sets.filter("id <> hub").select("id", F.col("hub").alias("other"), "hashes"),
@@ -327,7 +327,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = measured.filter(_is_link()).select(F.col("id").alias("src"), F.col("other").alias("dst"))
     joined = materialize(connected_components(first.select("id"), links, f"{folder}/stars"), f"{folder}/joined")
 
-    blocks = materialize(_blocks(buckets.select("key", "band", "id").join(joined, "id")), f"{folder}/blocks")
+    members = materialize(buckets.select("key", "band", "id").join(joined, "id"), f"{folder}/members")
+    blocks = materialize(_blocks(members), f"{folder}/blocks")
     distances = measured.select("id", (1 - F.col("shared") / F.col("united")).alias("distance"))
     details = (_possible(sets.drop("hashes"), "id", blocks.select("id")).join(distances, "id", "left").fillna({"distance": 0.0}))
     likely = materialize(_likely_pairs(blocks.join(details, "id")), f"{folder}/likely")

@@ -156,6 +156,30 @@ def test_buckets_of_the_same_members_are_dealt_once(spark):
     assert found == {(1, 31): {1, 2}, (2, 32): {1, 2, 5}, (4, 34): {2, 5}}
 
 
+def test_joins_shuffle_little_and_run_once(spark, monkeypatch, capsys):
+    """Only classes that met another are joined by id, and buckets are joined with their components once."""
+    plans, sources, materialize = {}, {}, nd.materialize
+
+    def noted(found, path):
+        step = path.rsplit("/", 1)[1]
+        capsys.readouterr()
+        found.explain()
+        plans[step] = capsys.readouterr().out
+        sources[step] = {file.split("/")[-2] for file in found.inputFiles()}
+        return materialize(found, path)
+
+    monkeypatch.setattr(nd, "materialize", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        words = [f"w{i}" for i in range(60)]
+        nd.near_duplicates(documents(spark, [" ".join(words), " ".join(words[1:]), " ".join(words[:45]), "x"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plans["compared"] and "BroadcastHashJoin" in plans["compared"]
+    assert sources["blocks"] == {"members"}
+
+
 def test_only_possible_rows_are_joined(spark):
     rows, wanted = spark.range(50_000), spark.range(0, 50_000, 10).select((F.col("id") - 20).alias("number"))
     found = {r.id for r in nd._possible(rows, "id", wanted).collect()}
