@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.operators import dashboards as dash
 from reviewlake.operators import documents as docs
-from reviewlake.session import new_work_dir
+from reviewlake.session import materialize, new_work_dir
 from reviewlake.sinks.documents import read_search_bulk, write_search_bulk
 from reviewlake.sources.files import read_raw
 
@@ -22,8 +22,10 @@ def _biz_docs(spark: SparkSession, source_dir: str) -> DataFrame:
                                    read_raw(spark, source_dir, "db_hours"))
 
 
-def _review_docs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return docs.review_documents(read_raw(spark, source_dir, "db_review"), _biz_docs(spark, source_dir))
+def _review_docs(spark: SparkSession, source_dir: str, businesses: DataFrame | None = None) -> DataFrame:
+    """Review documents; ``businesses`` are the business documents if they exist already."""
+    return docs.review_documents(read_raw(spark, source_dir, "db_review"),
+                                 _biz_docs(spark, source_dir) if businesses is None else businesses)
 
 
 def parse_hours(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -246,8 +248,9 @@ def build_search_index(spark: SparkSession, source_dir: str, target: str,
     staged_dir = f"{target.rstrip('/')}/staging"
     stage_tables(spark, source_dir, staged_dir)
     users = docs.user_documents(read_raw(spark, staged_dir, "db_user"))
-    businesses = _biz_docs(spark, staged_dir)
-    accepted, rejected = docs.split_conformed(_review_docs(spark, staged_dir))
+    # Three document sets hold business documents, so these are built once.
+    businesses = materialize(_biz_docs(spark, staged_dir), f"{target.rstrip('/')}/business_documents")
+    accepted, rejected = docs.split_conformed(_review_docs(spark, staged_dir, businesses))
     bulk = f"{target.rstrip('/')}/bulk"
     rejects = f"{target.rstrip('/')}/rejected_reviews"
     # The three indexes and the rejects are independent: concurrent jobs write them.

@@ -77,3 +77,37 @@ def test_epoch_dates_ignore_session_time_zone(spark, dataset):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1] == results[2]
+
+
+def _small_tables(spark, folder):
+    """Made-up tables: a reviewed business, one without reviews and one with a latitude out of range; reviews of each kind."""
+    business = ("id string, name string, neighborhood string, address string, city string, state string, postal_code string, "
+                "latitude double, longitude double, stars double, review_count int, is_open boolean")
+    tables = {
+        "db_business": ([("b1", "A", "", "", "C", "S", None, 1.0, 2.0, 4.5, 2, True),
+                         ("b2", "B", "", "", None, "S", "1", None, None, 3.0, 0, False),
+                         ("b3", "D", "", "", "C", "S", "1", 95.0, 2.0, 2.0, 1, True)], business),
+        "db_category": ([(1, "b1", "Food"), (2, "b1", "Bars")], "id long, business_id string, category string"),
+        "db_hours": ([(1, "b1", "Monday|8:00-17:00")], "id long, business_id string, hours string"),
+        "db_review": ([("r1", "b1", "u1", 5, 0, "good", 0, 0, 0),
+                       ("r2", "b1", "u1", None, None, None, 1, 0, 0), ("r2", "b1", "u1", None, None, None, 1, 0, 0),
+                       ("", "b1", "u1", 3, 0, "no id", 0, 0, 0), ("r3", "b3", "u1", 3, 0, "far", 0, 0, 0),
+                       ("r4", "none", "u1", 3, 0, "lost", 0, 0, 0)],
+                      "id string, business_id string, user_id string, stars long, date long, text string, useful long, "
+                      "funny long, cool long"),
+        "db_user": ([("u1", "U", 0)], "id string, name string, member_since long"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_search_index_builds_business_documents_once(spark, tmp_path, monkeypatch):
+    built, build = [], D.docs.business_documents
+    monkeypatch.setattr(D.docs, "business_documents", lambda *tables: built.append(1) or build(*tables))
+    content, rejected = D.build_search_index(spark, _small_tables(spark, tmp_path / "in"), str(tmp_path / "out"))
+    assert len(built) == 1
+    assert sorted((r.index_name, r.doc_id) for r in content.collect()) == [
+        ("businesses", "b1"), ("businesses", "b2"), ("businesses", "b3"), ("reviews", "r1"), ("reviews", "r2"), ("users", "u1")]
+    assert sorted((r.id or "", r.name, r.reason) for r in rejected.collect()) == [
+        ("", "A", "missing_id"), ("", "B", "missing_id"), ("r3", "D", "bad_geo")]
